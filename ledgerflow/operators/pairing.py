@@ -52,18 +52,18 @@ def puid_statistics(legs: DataFrame) -> DataFrame:
     )
 
 
-def pair_legs(legs: DataFrame, strict: bool = False) -> DataFrame:
+def pair_legs(legs: DataFrame, strict: bool = False, paired_only: bool = False) -> DataFrame:
     """Pair transfer legs; returns the 23-column ledger shape.
 
     ``strict=False`` follows the classic rule: every leg of a pairable puid pairs with
     every leg of the puid on another account, so a third leg multiplies rows.
     ``strict=True`` pairs only the two counterparty-naming legs with each other; every
-    other leg appears once, unpaired.
+    other leg appears once, unpaired. ``paired_only`` returns just the paired rows.
     """
     keyed = legs.where(F.col(PUID).isNotNull())
     loose = legs.where(F.col(PUID).isNull())
     if strict:
-        return _pair_strict(keyed, loose)
+        return _pair_strict(keyed, loose, paired_only)
     stats = puid_statistics(legs)
     pairable = stats.where(
         (F.col("counterparty_legs") == 2) & (F.col("min_account") != F.col("max_account"))
@@ -78,11 +78,13 @@ def pair_legs(legs: DataFrame, strict: bool = False) -> DataFrame:
             for c in LEDGER_COLUMNS
         ]
     )
+    if paired_only:
+        return paired
     rest = flagged.where(F.col("_pairable").isNull()).drop("_pairable")
     return paired.unionByName(_unpaired(rest)).unionByName(_unpaired(loose))
 
 
-def _pair_strict(keyed: DataFrame, loose: DataFrame) -> DataFrame:
+def _pair_strict(keyed: DataFrame, loose: DataFrame, paired_only: bool = False) -> DataFrame:
     named = F.col(COUNTERPARTY).isNotNull()
     side = F.struct(*[F.col(f"src_{f}").alias(f) for f in SIDE_FIELDS])
     partners = (
@@ -100,6 +102,8 @@ def _pair_strict(keyed: DataFrame, loose: DataFrame) -> DataFrame:
     paired = pairs.withColumn("_other", other).select(
         *[(F.col(f"_other.{c[4:]}") if c.startswith("dst_") else F.col(c)).alias(c) for c in LEDGER_COLUMNS]
     )
+    if paired_only:
+        return paired
     rest = flagged.where(~(named & F.col("_low").isNotNull())).drop("_low", "_high")
     return paired.unionByName(_unpaired(rest)).unionByName(_unpaired(loose))
 

@@ -9,6 +9,7 @@ on so that joins against lookups that grow with the data can be re-planned at ru
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,13 +35,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
     Stored tables of multi-run jobs and lineage cuts live below it, so that executors
-    lost mid-job can re-read them. Raises when the setting is absent.
+    lost mid-job can re-read them. A local-mode session without the setting gets a fresh
+    folder of its own; any other session without it is refused.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for stored tables")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for stored tables")
+        path = tempfile.mkdtemp(prefix="run-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path
 
 
