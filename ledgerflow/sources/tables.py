@@ -52,6 +52,16 @@ class Sources:
         return self._frames[name]
 
 
+class FrameSources(Sources):
+    """Sources where some tables are given as DataFrames (for example one streamed
+    micro-batch, or stored rows restricted to a few days); the rest are read from
+    ``base`` as usual."""
+
+    def __init__(self, spark: SparkSession, base: str, frames: dict[str, DataFrame]):
+        super().__init__(spark, base)
+        self._frames.update(frames)
+
+
 def found_schema(spark: SparkSession, path: str) -> T.StructType:
     """Schema stored in the Parquet footers of ``path`` (no rows are read)."""
     return spark.read.parquet(path).schema
