@@ -90,14 +90,9 @@ def change_log_run(
     kept = prior.where(storage._day_filter(affected))
     kept_days = set(storage.distinct_days(kept))
     content = storage.stage(kept.unionByName(staged.select(*kept.columns)), storage.staging_path(log_path, "rerun"))
-    if set(stale_days) <= (new_days | kept_days):
-        storage.overwrite_days(content, log_path)
-    else:
-        # A day held only rows of the abandoned attempt and gets none now: rewrite the
-        # log in full so that the day disappears.
-        untouched = prior.where(~storage._day_filter(affected))
-        full = storage.stage(untouched.unionByName(content), storage.staging_path(log_path, "full"))
-        storage.write_snapshot(full, log_path)
+    storage.overwrite_days(content, log_path)
+    emptied = set(stale_days) - (new_days | kept_days)
+    storage.clear_days(spark, log_path, sorted(d for d in emptied if d is not None))
 
 
 def stamp_rows(rows: DataFrame, run_time) -> DataFrame:

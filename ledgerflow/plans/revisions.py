@@ -117,6 +117,8 @@ def incremental_load(spark: SparkSession, source: DataFrame, target_path: str, s
     content = stage_run(spark, source, target_path, stamp, days)
     if days:
         storage.overwrite_days(content, target_path)
+        emptied = set(days) - set(storage.distinct_days(content))
+        storage.clear_days(spark, target_path, sorted(emptied))
     return storage.read_table(spark, target_path, schema)
 
 

@@ -122,6 +122,36 @@ def _day_filter(days: Sequence, partition: str = DAY) -> F.Column:
     return cond
 
 
+def clear_days(spark: SparkSession, path: str, days: Sequence, partition: str = DAY) -> None:
+    """Empty the given day partitions of the stored table at ``path``.
+
+    Dynamic overwrite only replaces days that receive rows, so a day whose rows all
+    moved elsewhere is cleared with a static ``INSERT OVERWRITE ... PARTITION`` of no
+    rows through a temporary external table over the same folder. The table entry is
+    dropped afterwards; dropping an external table leaves its files alone.
+    """
+    stored = read_table(spark, path)
+    if stored is None or not days:
+        return
+    name = f"ledgerflow_clear_{uuid.uuid4().hex[:12]}"
+    data = [f for f in stored.schema.fields if f.name != partition]
+    part = stored.schema[partition]
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data + [part])
+    empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data)
+    configure_static = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.sql(f"CREATE TABLE `{name}` ({cols}) USING parquet PARTITIONED BY (`{partition}`) LOCATION '{path}'")
+    try:
+        for day in days:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE `{name}` PARTITION (`{partition}` = DATE'{day.isoformat()}') "
+                f"SELECT {empty} WHERE false"
+            )
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", configure_static)
+
+
 def merged_rows(target: DataFrame | None, source: DataFrame, keys: Sequence[str], keep_from_target: Sequence[str] = ()) -> DataFrame:
     """Keyed upsert of ``source`` into ``target`` as rows (no write).
 
@@ -170,7 +200,9 @@ def merge_upsert(
     days = sorted(set(distinct_days(src, partition)) | set(distinct_days(matched_days, partition)), key=lambda d: (d is None, d))
     touched = target.where(_day_filter(days, partition))
     new_content = stage(merged_rows(touched, src, keys, keep_from_target), staging_path(path, "merged"))
+    emptied = set(days) - set(distinct_days(new_content, partition))
     overwrite_days(new_content, path, partition)
+    clear_days(spark, path, sorted(d for d in emptied if d is not None), partition)
 
 
 def sync_columns(stored: DataFrame, schema: T.StructType) -> DataFrame:
