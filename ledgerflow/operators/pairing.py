@@ -7,9 +7,10 @@ leg that takes part in no pair keeps its raw counterparty account and BSB.
 
 Plan shape, chosen for skew: per-puid statistics are computed with a map-side-combined
 aggregation (a puid holding a large share of the legs collapses to one row before the
-shuffle), the verdict is joined back to the legs (a hot puid on the streamed side can be
-split by adaptive skew handling), and legs without a puid, which can never pair, bypass
-both shuffles.
+shuffle), and the verdict is joined back to the legs (a hot puid on the streamed side can
+be split by adaptive skew handling). Legs without a puid, which can never pair, take a
+surrogate join key unique to the leg, so they spread evenly instead of all meeting in the
+partition of the NULL key.
 """
 
 from __future__ import annotations
@@ -52,6 +53,19 @@ def puid_statistics(legs: DataFrame) -> DataFrame:
     )
 
 
+def _join_key(legs: DataFrame) -> DataFrame:
+    """Add a shuffle key: the puid, or for legs without one a surrogate unique to the
+    leg (flagged, so it can never match a puid). Legs without a puid then spread over
+    all partitions instead of meeting in one."""
+    missing = F.col(PUID).isNull()
+    return legs.withColumns(
+        {
+            "_key": F.when(missing, F.concat_ws("|", "transaction_src", "transaction_id")).otherwise(F.col(PUID)),
+            "_surrogate": missing,
+        }
+    )
+
+
 def pair_legs(legs: DataFrame, strict: bool = False, paired_only: bool = False) -> DataFrame:
     """Pair transfer legs; returns the 23-column ledger shape.
 
@@ -59,16 +73,17 @@ def pair_legs(legs: DataFrame, strict: bool = False, paired_only: bool = False)
     every leg of the puid on another account, so a third leg multiplies rows.
     ``strict=True`` pairs only the two counterparty-naming legs with each other; every
     other leg appears once, unpaired. ``paired_only`` returns just the paired rows.
+
+    The legs are read twice: once into the per-puid statistics (combined map-side) and
+    once into the join with the verdict.
     """
-    keyed = legs.where(F.col(PUID).isNotNull())
-    loose = legs.where(F.col(PUID).isNull())
     if strict:
-        return _pair_strict(keyed, loose, paired_only)
+        return _pair_strict(legs, paired_only)
     stats = puid_statistics(legs)
     pairable = stats.where(
         (F.col("counterparty_legs") == 2) & (F.col("min_account") != F.col("max_account"))
-    ).select(PUID, F.lit(True).alias("_pairable"))
-    flagged = keyed.join(pairable, PUID, "left")
+    ).select(F.col(PUID).alias("_key"), F.lit(False).alias("_surrogate"), F.lit(True).alias("_pairable"))
+    flagged = _join_key(legs).join(pairable, ["_key", "_surrogate"], "left").drop("_key", "_surrogate")
     paired_legs = flagged.where(F.col("_pairable")).drop("_pairable")
     o = paired_legs.alias("o")
     m = paired_legs.alias("m")
@@ -81,31 +96,31 @@ def pair_legs(legs: DataFrame, strict: bool = False, paired_only: bool = False)
     if paired_only:
         return paired
     rest = flagged.where(F.col("_pairable").isNull()).drop("_pairable")
-    return paired.unionByName(_unpaired(rest)).unionByName(_unpaired(loose))
+    return paired.unionByName(_unpaired(rest))
 
 
-def _pair_strict(keyed: DataFrame, loose: DataFrame, paired_only: bool = False) -> DataFrame:
+def _pair_strict(legs: DataFrame, paired_only: bool = False) -> DataFrame:
     named = F.col(COUNTERPARTY).isNotNull()
     side = F.struct(*[F.col(f"src_{f}").alias(f) for f in SIDE_FIELDS])
     partners = (
-        keyed.where(named)
+        legs.where(named & F.col(PUID).isNotNull())
         .groupBy(PUID)
         .agg(F.min(side).alias("_low"), F.max(side).alias("_high"), F.count(F.lit(1)).alias("_n"))
         .where(
             (F.col("_n") == 2) & (F.col("_low.account_number") != F.col("_high.account_number"))
         )
-        .select(PUID, "_low", "_high")
+        .select(F.col(PUID).alias("_key"), F.lit(False).alias("_surrogate"), "_low", "_high")
     )
-    flagged = keyed.join(partners, PUID, "left")
-    pairs = flagged.where(named & F.col("_low").isNotNull())
+    flagged = _join_key(legs).join(partners, ["_key", "_surrogate"], "left").drop("_key", "_surrogate")
+    is_paired = named & F.col("_low").isNotNull()
     other = F.when(F.col(ACCOUNT) == F.col("_low.account_number"), F.col("_high")).otherwise(F.col("_low"))
-    paired = pairs.withColumn("_other", other).select(
+    paired = flagged.where(is_paired).withColumn("_other", other).select(
         *[(F.col(f"_other.{c[4:]}") if c.startswith("dst_") else F.col(c)).alias(c) for c in LEDGER_COLUMNS]
     )
     if paired_only:
         return paired
-    rest = flagged.where(~(named & F.col("_low").isNotNull())).drop("_low", "_high")
-    return paired.unionByName(_unpaired(rest)).unionByName(_unpaired(loose))
+    rest = flagged.where(~is_paired).drop("_low", "_high")
+    return paired.unionByName(_unpaired(rest))
 
 
 def transfer_leg_counts(legs: DataFrame) -> DataFrame:

@@ -93,10 +93,10 @@ def _feed_rows(batch: DataFrame, name: str) -> DataFrame:
 # Cards -------------------------------------------------------------------------------
 
 
-def stream_card_postings(spark: SparkSession, base: str, store: str) -> DataFrame:
+def stream_card_postings(spark: SparkSession, base: str, store: str, max_files: int | None = None) -> DataFrame:
     """Card postings conformed to the ledger shape as they stream in (file sink)."""
     taxonomy = lg.Lookups(Sources(spark, base)).taxonomy
-    cards = lg.conform_cards(lg.posted_card_rows(read_stream(spark, base, "card_postings")), taxonomy)
+    cards = lg.conform_cards(lg.posted_card_rows(read_stream(spark, base, "card_postings", max_files)), taxonomy)
     out = f"{store}/card_transactions"
     _run(cards.writeStream.format("parquet").option("path", out), f"{store}/_checkpoint_cards")
     return spark.read.schema(LEDGER_SCHEMA).parquet(out)
@@ -107,9 +107,9 @@ def stream_card_postings(spark: SparkSession, base: str, store: str) -> DataFram
 REVISION_COLUMNS = SOURCE_SCHEMAS["posting_revisions"].fieldNames()
 
 
-def stream_revision_dedup(spark: SparkSession, base: str, store: str) -> DataFrame:
+def stream_revision_dedup(spark: SparkSession, base: str, store: str, max_files: int | None = None) -> DataFrame:
     """Newest revision per key, maintained in the state store as revisions stream in."""
-    revisions = read_stream(spark, base, "posting_revisions")
+    revisions = read_stream(spark, base, "posting_revisions", max_files)
     ordered = [UPDATED] + [c for c in REVISION_COLUMNS if c not in (KEY, UPDATED)]
     newest = revisions.groupBy(KEY).agg(F.max(F.struct(*ordered)).alias("_r")).select(
         KEY, *[F.col(f"_r.{c}").alias(c) for c in ordered]
@@ -135,12 +135,17 @@ def _bucket(n: int) -> F.Column:
 
 
 def stream_leg_pairing(
-    spark: SparkSession, base: str, store: str, as_of=lg.DEFAULT_AS_OF, buckets: int = PAIRING_BUCKETS
+    spark: SparkSession,
+    base: str,
+    store: str,
+    as_of=lg.DEFAULT_AS_OF,
+    buckets: int = PAIRING_BUCKETS,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Pair transfer legs from both deposit feeds as they stream in."""
     legs_path = f"{store}/legs"
     out_path = f"{store}/deposit_transactions"
-    stream = envelope(spark, base, list(DEPOSIT_FEEDS))
+    stream = envelope(spark, base, list(DEPOSIT_FEEDS), max_files)
 
     def pair_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -177,11 +182,13 @@ def _puid() -> F.Column:
     return F.coalesce("transfer_puid", "payment_puid", "bpay_puid")
 
 
-def stream_daily_flows(spark: SparkSession, base: str, store: str, as_of=lg.DEFAULT_AS_OF) -> DataFrame:
+def stream_daily_flows(
+    spark: SparkSession, base: str, store: str, as_of=lg.DEFAULT_AS_OF, max_files: int | None = None
+) -> DataFrame:
     """Daily flow snapshot maintained as the four transaction feeds stream in."""
     raw_path = f"{store}/raw"
     sink = f"{store}/daily_flows_snapshot"
-    stream = envelope(spark, base, FLOW_FEEDS)
+    stream = envelope(spark, base, FLOW_FEEDS, max_files)
     cutoff = utc_instant(as_of)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
