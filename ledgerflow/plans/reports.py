@@ -20,7 +20,8 @@ from ledgerflow.sources.schemas import SOURCE_SCHEMAS, WIDE_TYPES
 from ledgerflow.sources.tables import Sources
 
 AS_OF = lg.DEFAULT_AS_OF
-ZERO = F.lit(0).cast("decimal(28,2)")
+def _zero() -> Column:
+    return F.lit(0).cast("decimal(28,2)")
 
 
 def institution(c: str | Column) -> Column:
@@ -46,7 +47,7 @@ def institution_flow_matrix(spark: SparkSession, base: str, as_of=AS_OF) -> Data
         institution("dst_fi").alias("dst_fi"),
         "flow_direction",
     ).agg(
-        F.coalesce(F.sum("transaction_amount"), ZERO).alias("amount"),
+        F.coalesce(F.sum("transaction_amount"), _zero()).alias("amount"),
         F.sum("transaction_count").cast("bigint").alias("flows"),
     )
 
@@ -57,8 +58,8 @@ def daily_net_flow_by_institution(spark: SparkSession, base: str, as_of=AS_OF) -
     amount = F.col("transaction_amount")
     is_in = F.col("flow_direction") == "IN"
     out = s.groupBy("transaction_date", institution("dst_fi").alias("dst_fi")).agg(
-        F.coalesce(F.sum(F.when(is_in, amount)), ZERO).alias("inflow"),
-        F.coalesce(F.sum(F.when(~is_in, amount)), ZERO).alias("outflow"),
+        F.coalesce(F.sum(F.when(is_in, amount)), _zero()).alias("inflow"),
+        F.coalesce(F.sum(F.when(~is_in, amount)), _zero()).alias("outflow"),
         F.sum("transaction_count").cast("bigint").alias("flows"),
     )
     return out.select(
@@ -113,8 +114,8 @@ def account_monthly_activity(spark: SparkSession, base: str, as_of=AS_OF) -> Dat
         "src_account_number",
         F.trunc(F.to_date("transaction_datetime"), "month").alias("month"),
     ).agg(
-        F.coalesce(F.sum(F.when(amount >= 0, amount)), ZERO).alias("money_in"),
-        F.coalesce(F.sum(F.when(amount < 0, amount)), ZERO).alias("money_out"),
+        F.coalesce(F.sum(F.when(amount >= 0, amount)), _zero()).alias("money_in"),
+        F.coalesce(F.sum(F.when(amount < 0, amount)), _zero()).alias("money_out"),
         F.count(F.lit(1)).alias("transactions"),
         F.countDistinct("dst_account_number").alias("counterparties"),
     )
