@@ -9,8 +9,9 @@ partitions it replaces:
 - ``merge_upsert``     keyed upsert that rewrites only the days it touches.
 - ``sync_columns``     aligns stored rows to a new schema (added, dropped, retyped).
 
-Rows are clustered by day before writing so that each day is written as few files
-rather than one file per task; ``max_records_per_file`` bounds file size for large days.
+Rows are range-partitioned by day before writing so that each day is written as few
+files rather than one file per task, while a large day is still split across tasks;
+``MAX_RECORDS_PER_FILE`` bounds file size.
 """
 
 from __future__ import annotations
@@ -31,7 +32,13 @@ MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def _clustered(df: DataFrame, partition: str) -> DataFrame:
-    return df.repartition(partition).sortWithinPartitions(partition)
+    """Range-partition rows by day, then by a hash of the whole row.
+
+    Small days share a task and are written as one file each; a large day spans several
+    ranges and is written by several tasks in parallel, so no day is funnelled through
+    one task. The hash is deterministic, so a recomputed task writes the same rows.
+    """
+    return df.repartitionByRange(F.col(partition), F.xxhash64(*[F.col(c) for c in df.columns]))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
