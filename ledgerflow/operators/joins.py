@@ -13,14 +13,18 @@ BROADCAST_ROW_LIMIT = 200_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+    """A broadcastable copy of a small lookup, or the lookup itself beyond ``max_rows``.
 
-    The check counts at most ``max_rows + 1`` rows of the (small, fixed) lookup, so it
-    costs one short job; beyond the bound the plain relation is returned and Spark
-    plans a shuffled join instead.
+    At most ``max_rows + 1`` rows are fetched in one short job. When the lookup fits,
+    its rows become a local relation marked for broadcast: the same path a broadcast
+    join takes through the driver, taken once, so every join that uses the lookup reads
+    the one copy instead of recomputing it. Beyond the bound the plain relation is
+    returned and Spark plans a shuffled join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:

@@ -56,13 +56,11 @@ def puid_statistics(legs: DataFrame) -> DataFrame:
 def _join_key(legs: DataFrame) -> DataFrame:
     """Add a shuffle key: the puid, or for legs without one a surrogate unique to the
     leg (flagged, so it can never match a puid). Legs without a puid then spread over
-    all partitions instead of meeting in one."""
-    missing = F.col(PUID).isNull()
+    all partitions instead of meeting in one. The key is never NULL."""
+    surrogate = F.concat(F.lit("~"), F.coalesce(F.col("transaction_src"), F.lit("")), F.lit("|"),
+                         F.coalesce(F.col("transaction_id"), F.lit("")))
     return legs.withColumns(
-        {
-            "_key": F.when(missing, F.concat_ws("|", "transaction_src", "transaction_id")).otherwise(F.col(PUID)),
-            "_surrogate": missing,
-        }
+        {"_key": F.coalesce(F.col(PUID), surrogate), "_surrogate": F.col(PUID).isNull()}
     )
 
 
@@ -75,7 +73,9 @@ def pair_legs(legs: DataFrame, strict: bool = False, paired_only: bool = False)
     other leg appears once, unpaired. ``paired_only`` returns just the paired rows.
 
     The legs are read twice: once into the per-puid statistics (combined map-side) and
-    once into the join with the verdict.
+    once into the join with the verdict. The pairing itself is a left self-join on the
+    same key, so it needs no further shuffle: a pairable leg meets every leg of its puid
+    on another account, any other leg meets nothing and stays unpaired.
     """
     if strict:
         return _pair_strict(legs, paired_only)
@@ -83,20 +83,30 @@ def pair_legs(legs: DataFrame, strict: bool = False, paired_only: bool = False)
     pairable = stats.where(
         (F.col("counterparty_legs") == 2) & (F.col("min_account") != F.col("max_account"))
     ).select(F.col(PUID).alias("_key"), F.lit(False).alias("_surrogate"), F.lit(True).alias("_pairable"))
-    flagged = _join_key(legs).join(pairable, ["_key", "_surrogate"], "left").drop("_key", "_surrogate")
-    paired_legs = flagged.where(F.col("_pairable")).drop("_pairable")
-    o = paired_legs.alias("o")
-    m = paired_legs.alias("m")
-    paired = o.join(m, (F.col(f"o.{PUID}") == F.col(f"m.{PUID}")) & (F.col(f"o.{ACCOUNT}") != F.col(f"m.{ACCOUNT}"))).select(
-        *[
-            (F.col(f"m.src_{c[4:]}") if c.startswith("dst_") else F.col(f"o.{c}")).alias(c)
-            for c in LEDGER_COLUMNS
-        ]
+    flagged = _join_key(legs).join(pairable, ["_key", "_surrogate"], "left")
+    o = flagged.alias("o")
+    m = flagged.select("_key", "_pairable", *[F.col(f"src_{f}").alias(f"_m_{f}") for f in SIDE_FIELDS]).alias("m")
+    joined = o.join(
+        m,
+        (F.col("o._key") == F.col("m._key"))
+        & F.col("o._pairable")
+        & F.col("m._pairable")
+        & (F.col(f"o.{ACCOUNT}") != F.col("m._m_account_number")),
+        "left",
     )
+    is_paired = F.col("m._key").isNotNull()
+    cols = []
+    for c in LEDGER_COLUMNS:
+        if not c.startswith("dst_"):
+            cols.append(F.col(f"o.{c}").alias(c))
+        elif c in ("dst_account_number", "dst_bsb_number"):
+            cols.append(F.when(is_paired, F.col(f"m._m_{c[4:]}")).otherwise(F.col(f"o.{c}")).alias(c))
+        else:
+            cols.append(F.when(is_paired, F.col(f"m._m_{c[4:]}")).alias(c))
+    out = joined.select(*cols, is_paired.alias("_paired"))
     if paired_only:
-        return paired
-    rest = flagged.where(F.col("_pairable").isNull()).drop("_pairable")
-    return paired.unionByName(_unpaired(rest))
+        out = out.where(F.col("_paired"))
+    return out.drop("_paired")
 
 
 def _pair_strict(legs: DataFrame, paired_only: bool = False) -> DataFrame:

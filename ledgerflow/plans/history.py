@@ -47,6 +47,22 @@ def _aware(t: dt.datetime | None) -> dt.datetime | None:
     return t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t
 
 
+def _log_state(log: DataFrame, stamp: F.Column) -> tuple:
+    """Newest stored run time other than this run's, and the days holding rows of an
+    earlier attempt of this run (a bounded list), from one aggregation over the log."""
+    mine = F.col(TIME) == stamp
+    row = log.agg(
+        F.unix_micros(F.max(F.when(~mine, F.col(TIME)))).alias("newest"),
+        F.collect_set(F.when(mine, F.col("transaction_date").cast("string"))).alias("days"),
+        F.max(F.when(mine & F.col("transaction_date").isNull(), F.lit(1))).alias("null_day"),
+    ).first()
+    newest = None if row["newest"] is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(
+        microseconds=row["newest"]
+    )
+    days = [as_date(d) for d in row["days"]] + ([None] if row["null_day"] else [])
+    return newest, days
+
+
 def change_log_run(
     spark: SparkSession,
     snapshot: DataFrame,
@@ -60,31 +76,32 @@ def change_log_run(
     new and restated groups (flag 0) and tombstones for live groups that vanished (flag
     1). With ``window = (first_day, last_day)`` only those days of the snapshot and of the
     live rows are compared, so groups outside the window are never withdrawn.
+
+    Rows of an earlier attempt of the same run are left out of the comparison; when
+    there are any, the days they touched are rewritten together with the new rows.
     """
     stamp = utc_instant(run_time)
     when = as_instant(run_time)
     log = storage.read_table(spark, log_path)
-    prior = log.where(F.col(TIME) != stamp) if log is not None else None
-    stale_days: list = []
+    prior, live, stale_days = None, None, []
     if log is not None:
-        newest = _aware(_newest_time(prior))
+        newest, stale_days = _log_state(log, stamp)
         if newest is not None and newest >= when:
             raise RunOrderError(f"run_time {when.isoformat()} does not follow the stored run {newest.isoformat()}")
-        stale_days = storage.distinct_days(log.where(F.col(TIME) == stamp))
+        prior = log.where(F.col(TIME) != stamp)
+        if newest is not None:
+            live = live_version(prior)
     snap = snapshot
-    live = None
-    if prior is not None and _newest_time(prior) is not None:
-        live = live_version(prior)
     if window is not None:
         first, last = as_date(window[0]), as_date(window[1])
         in_window = F.col("transaction_date").between(F.lit(first), F.lit(last))
         snap = snap.where(in_window)
         live = live.where(in_window) if live is not None else None
     changes = change_set(live, snap).withColumn(TIME, stamp)
-    staged = storage.stage(changes, storage.staging_path(log_path, "run"))
     if not stale_days:
-        storage.append_rows(staged, log_path)
+        storage.append_rows(changes, log_path)
         return
+    staged = storage.stage(changes, storage.staging_path(log_path, "run"))
     new_days = set(storage.distinct_days(staged))
     affected = sorted(set(stale_days) | new_days, key=lambda d: (d is None, d))
     kept = prior.where(storage._day_filter(affected))

@@ -9,8 +9,8 @@ partitions it replaces:
 - ``merge_upsert``     keyed upsert that rewrites only the days it touches.
 - ``sync_columns``     aligns stored rows to a new schema (added, dropped, retyped).
 
-Rows are range-partitioned by day before writing so that each day is written as few
-files rather than one file per task, while a large day is still split across tasks;
+Rows are rebalanced by day before writing so that each day is written as few files
+rather than one file per task, while a large day is still split across tasks;
 ``MAX_RECORDS_PER_FILE`` bounds file size.
 """
 
@@ -32,13 +32,13 @@ MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def _clustered(df: DataFrame, partition: str) -> DataFrame:
-    """Range-partition rows by day, then by a hash of the whole row.
+    """Cluster rows by day for writing with a rebalance by the day column.
 
-    Small days share a task and are written as one file each; a large day spans several
-    ranges and is written by several tasks in parallel, so no day is funnelled through
-    one task. The hash is deterministic, so a recomputed task writes the same rows.
+    Adaptive execution then merges small days into shared tasks (few files per day) and
+    splits a large day across several tasks, so no day is funnelled through one task,
+    without a sampling pass over the input.
     """
-    return df.repartitionByRange(F.col(partition), F.xxhash64(*[F.col(c) for c in df.columns]))
+    return df.hint("rebalance", partition)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -194,9 +194,10 @@ def merge_upsert(
     """Upsert ``source`` into the day-partitioned table at ``path``.
 
     Only the touched days are rewritten: the days of the source rows and the days of
-    the stored rows they replace (a key may move day). The new content of those days is
-    staged first, then written with dynamic partition overwrite; untouched days keep
-    their files.
+    the stored rows they replace (a key may move day). The source is staged once; the
+    new content of those days is written with dynamic partition overwrite, which stages
+    its output and swaps the days in only at commit, so a retried task still reads the
+    stored files. Untouched days keep their files.
     """
     target = read_table(spark, path)
     if target is None:
@@ -206,7 +207,7 @@ def merge_upsert(
     matched_days = target.join(src.select(*keys), null_safe_on(target, src.select(*keys), keys), "left_semi").select(partition)
     days = sorted(set(distinct_days(src, partition)) | set(distinct_days(matched_days, partition)), key=lambda d: (d is None, d))
     touched = target.where(_day_filter(days, partition))
-    new_content = stage(merged_rows(touched, src, keys, keep_from_target), staging_path(path, "merged"))
+    new_content = merged_rows(touched, src, keys, keep_from_target)
     emptied = set(days) - set(distinct_days(new_content, partition))
     overwrite_days(new_content, path, partition)
     clear_days(spark, path, sorted(d for d in emptied if d is not None), partition)
