@@ -205,10 +205,16 @@ def merge_upsert(
         return
     src = stage(source, staging_path(path, "source"))
     matched_days = target.join(src.select(*keys), null_safe_on(target, src.select(*keys), keys), "left_semi").select(partition)
-    days = sorted(set(distinct_days(src, partition)) | set(distinct_days(matched_days, partition)), key=lambda d: (d is None, d))
+    source_days = set(distinct_days(src, partition))
+    replaced_days = set(distinct_days(matched_days, partition))
+    days = sorted(source_days | replaced_days, key=lambda d: (d is None, d))
     touched = target.where(_day_filter(days, partition))
     new_content = merged_rows(touched, src, keys, keep_from_target)
-    emptied = set(days) - set(distinct_days(new_content, partition))
+    # Every source day receives rows, so a day can only empty when a replaced row sat
+    # on a day the source does not write.
+    emptied = set()
+    if not replaced_days <= source_days:
+        emptied = set(days) - set(distinct_days(new_content, partition))
     overwrite_days(new_content, path, partition)
     clear_days(spark, path, sorted(d for d in emptied if d is not None), partition)
 
