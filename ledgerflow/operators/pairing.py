@@ -85,12 +85,14 @@ def pair_legs(legs: DataFrame, strict: bool = False, paired_only: bool = False)
     ).select(F.col(PUID).alias("_key"), F.lit(False).alias("_surrogate"), F.lit(True).alias("_pairable"))
     flagged = _join_key(legs).join(pairable, ["_key", "_surrogate"], "left")
     o = flagged.alias("o")
-    m = flagged.select("_key", "_pairable", *[F.col(f"src_{f}").alias(f"_m_{f}") for f in SIDE_FIELDS]).alias("m")
+    # Pairability belongs to the puid, so a leg meeting a pairable leg on its key is
+    # pairable too; leaving the right side unfiltered keeps both sides one plan.
+    m = flagged.select("_key", "_surrogate", *[F.col(f"src_{f}").alias(f"_m_{f}") for f in SIDE_FIELDS]).alias("m")
     joined = o.join(
         m,
         (F.col("o._key") == F.col("m._key"))
+        & (F.col("o._surrogate") == F.col("m._surrogate"))
         & F.col("o._pairable")
-        & F.col("m._pairable")
         & (F.col(f"o.{ACCOUNT}") != F.col("m._m_account_number")),
         "left",
     )
