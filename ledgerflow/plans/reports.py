@@ -304,6 +304,7 @@ def approx_distinct_accounts_daily(spark: SparkSession, base: str, as_of=AS_OF,
     est = rows.groupBy(*key).agg(F.approx_count_distinct("src_account_number", 0.01).alias("_est"))
     small = est.where(F.col("_est") < exact_below).select(*key)
     exact = (
+        # At most one group per business day and feed: bounded by the calendar.
         rows.join(F.broadcast(small), key, "left_semi")
         .where(F.col("src_account_number").isNotNull())
         .select(*key, "src_account_number")
