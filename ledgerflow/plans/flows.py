@@ -68,12 +68,16 @@ WIDE_HASHED = [("interest_transaction_count" if m == "interest_transaction_amoun
 class FlowInputs:
     """Ledger and lookups of one run (``as_of``), shared by the rollups built from it."""
 
-    def __init__(self, src: Sources, as_of=DEFAULT_AS_OF):
+    def __init__(self, src: Sources, as_of=DEFAULT_AS_OF, shared: "FlowInputs | None" = None):
         self.src = src
         self.as_of = as_of
-        self.lookups = Lookups(src)
+        self.lookups = shared.lookups if shared is not None else Lookups(src)
         self._ledger = None
-        self._directory = None
+        self._directory = shared._directory if shared is not None else None
+
+    def for_run(self, as_of) -> "FlowInputs":
+        """Inputs of another run date sharing the run-independent lookups."""
+        return FlowInputs(self.src, as_of, shared=self)
 
     @property
     def ledger(self) -> DataFrame:

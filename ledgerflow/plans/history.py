@@ -137,8 +137,9 @@ def build_change_log(
     last_window: tuple | None = None,
 ) -> DataFrame:
     """Run the change log at each date (run time 06:00 UTC) and return the stored log."""
+    first = FlowInputs(Sources(spark, base), dates[0])
     for i, as_of in enumerate(dates):
-        inputs = FlowInputs(Sources(spark, base), as_of)
+        inputs = first.for_run(as_of)
         window = last_window if i == len(dates) - 1 else None
         change_log_run(spark, daily_flows_snapshot(inputs), log_path, run_time_for(as_of), window)
     return storage.read_table(spark, log_path)
@@ -154,8 +155,9 @@ def build_merged(
 ) -> DataFrame:
     """Merge the long or wide rollup of each run date into the table at ``path``."""
     build = {"long": daily_flows_long_run, "wide": daily_flows_wide_run}[generation]
+    first = FlowInputs(Sources(spark, base), dates[0])
     for as_of in dates:
-        inputs = FlowInputs(Sources(spark, base), as_of)
+        inputs = first.for_run(as_of)
         merge_run(spark, build(inputs), path, run_time_for(as_of), keep_first_insert)
     return storage.read_table(spark, path)
 
