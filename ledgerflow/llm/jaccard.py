@@ -11,8 +11,8 @@ Two documents are linked when their sets' Jaccard similarity reaches ``percent``
    documents share, then the low hashes that many share, then the rest. Similar sets have
    a shingle in common among the first ``size - required overlap + 1``, their prefixes.
    Passages that many documents quote come last, so that they start few comparisons.
-3. Each document is compared with one anchor, the closest of those that lead the lists of
-   its prefix shingles. That joins most near copies at a cost linear in their number.
+3. Each document is compared with two anchors out of those that lead the lists of its prefix
+   shingles: the closest, and the one that most documents could join. That joins most near copies at a cost linear in their number.
 4. Documents with identical prefix and size, already joined to each other, form a group.
    Pairs of groups that share a prefix shingle, and aren't joined yet, are filtered by size,
    by position and by their bitmaps' distance; what is left expands to its members, whose
@@ -166,7 +166,7 @@ def _verified(pairs: DataFrame, documents: DataFrame, width: int, percent: int)
 
 
 def _anchored(docs: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a document and the closest anchor among those of its prefix shingles."""
+    """Pairs of a document with two anchors of its prefix shingles: the closest, and the one that most could join."""
     entries = docs.select("doc_id", "n", "bits", F.inline("entries"))
     anchor = entries.groupBy("gram").agg(F.min(F.struct("at", "doc_id", "n", "bits")).alias("to")).select("gram", "to.*")
     x, y = entries.alias("x"), anchor.alias("y")
@@ -174,8 +174,12 @@ def _anchored(docs: DataFrame, percent: int) -> DataFrame:
     met = x.join(y, F.col("x.gram") == F.col("y.gram")).where(
         (F.col("x.doc_id") != F.col("y.doc_id")) & _can_match("x", "y", percent, apart)
     )
-    closest = F.min(F.struct(apart.alias("apart"), F.col("y.doc_id").alias("b")))
-    return met.groupBy(F.col("x.doc_id").alias("a")).agg(closest.alias("to")).select("a", "to.b")
+    met = stored(met.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), apart.alias("apart")).distinct(), "anchors")
+    wanted = met.groupBy("b").agg(F.count("*").alias("many"))
+    chosen = met.join(wanted, "b").groupBy("a").agg(
+        F.min(F.struct("apart", "b"))["b"].alias("closest"), F.max(F.struct("many", "b"))["b"].alias("central")
+    )
+    return chosen.select("a", F.explode(F.array_distinct(F.array("closest", "central"))).alias("b"))
 
 
 def _grouped(docs: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
@@ -204,15 +208,19 @@ def _grouped(docs: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
         (F.col("x.gram") == F.col("y.gram"))
         & (F.col("x.component") < F.col("y.component"))
         & _can_match("x", "y", percent, apart),
-    ).select(F.col("x.group").alias("g"), F.col("y.group").alias("h")).distinct()
+    ).select(F.col("x.group").alias("g"), F.col("y.group").alias("h"), F.col("y.n").alias("n"), *(f"y.{name}" for name in agreed)).distinct()
     members = docs.select("group", "doc_id", "n", "bits", F.lit(0).alias("at"))
-    u, v = members.alias("u"), members.alias("v")
-    return (
-        pairs.join(u, F.col("g") == F.col("u.group"))
-        .join(v, F.col("h") == F.col("v.group"))
-        .where(_can_match("u", "v", percent, _distance("u", "v")))
-        .select(F.col("u.doc_id").alias("a"), F.col("v.doc_id").alias("b"))
+    h, u, v = pairs.withColumn("at", F.lit(0)).alias("h"), members.alias("u"), members.alias("v")
+    # The bounds stand in the joins' conditions, so members that can't match are never written out.
+    least = sum(
+        F.bit_count(F.col("u.bits")[i].bitwiseAND(F.bitwise_not(F.col(f"h.any{i}"))))
+        + F.bit_count(F.col(f"h.all{i}").bitwiseAND(F.bitwise_not(F.col("u.bits")[i])))
+        for i in range(BITMAP_LONGS)
     )
+    half = h.join(u, (F.col("h.g") == F.col("u.group")) & _can_match("u", "h", percent, least))
+    half = half.select("h.h", "u.doc_id", "u.n", "u.bits", "u.at").alias("u")
+    both = half.join(v, (F.col("u.h") == F.col("v.group")) & _can_match("u", "v", percent, _distance("u", "v")))
+    return both.select(F.col("u.doc_id").alias("a"), F.col("v.doc_id").alias("b"))
 
 
 def similar_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT, common: int = COMMON) -> DataFrame:
