@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and null-safe key conditions."""
+"""Joins whose keys may be NULL on both sides."""
 
 from __future__ import annotations
 
@@ -7,25 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookups at or below this many rows are broadcast; larger ones fall back to a
-# shuffled join that adaptive execution may still convert at run time.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """A broadcastable copy of a small lookup, or the lookup itself beyond ``max_rows``.
-
-    At most ``max_rows + 1`` rows are fetched in one short job. When the lookup fits,
-    its rows become a local relation marked for broadcast: the same path a broadcast
-    join takes through the driver, taken once, so every join that uses the lookup reads
-    the one copy instead of recomputing it. Beyond the bound the plain relation is
-    returned and Spark plans a shuffled join.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
-
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     """Join condition comparing each key with ``<=>`` (NULL equals NULL)."""
@@ -33,3 +14,13 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Colu
     for k in keys:
         cond = cond & left[k].eqNullSafe(right[k])
     return cond
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A join with one column per key, in which NULL keys meet each other."""
+    l, r = left.alias("l"), right.alias("r")
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}"))
+    rest = [F.col(f"{side}.{c}") for side, df in (("l", left), ("r", right)) for c in df.columns if c not in keys]
+    return l.join(r, cond, how).select(*[F.coalesce(f"l.{k}", f"r.{k}").alias(k) for k in keys], *rest)

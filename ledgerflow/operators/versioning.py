@@ -93,8 +93,8 @@ def change_set(live: DataFrame | None, snapshot: DataFrame, key: Sequence[str] =
 
     New keys and keys whose ``hash_diff`` changed (compared null-safely) come from the
     snapshot with flag 0; live keys missing from the snapshot are copied from the log
-    with flag 1. One full outer join on the key replaces three existence tests; keys are
-    compared with plain equality, so a NULL key never matches.
+    with flag 1. One full outer join on the key replaces three existence tests; a NULL key
+    meets the live row with a NULL key, so unchanged groups append nothing.
     """
     cols = snapshot.columns
     if live is None:
@@ -103,7 +103,7 @@ def change_set(live: DataFrame | None, snapshot: DataFrame, key: Sequence[str] =
     l = live.select(*cols).withColumn("_l", F.lit(True)).alias("l")
     cond = F.lit(True)
     for k in key:
-        cond = cond & (F.col(f"s.{k}") == F.col(f"l.{k}"))
+        cond = cond & F.col(f"s.{k}").eqNullSafe(F.col(f"l.{k}"))
     j = s.join(l, cond, "full_outer")
     in_s = F.col("s._s").isNotNull()
     in_l = F.col("l._l").isNotNull()

@@ -1,151 +1,6 @@
 -- Per feed, account and month: money in and out, transactions, counterparties.
-WITH s AS (
-WITH seed AS (
-    SELECT division_name AS d, fum AS f, bu, retail_mapping AS rm, commercial_mapping AS cm,
-           psgl_product_code AS code, left(CAST(profit_centre AS VARCHAR), 4) AS cost_centre,
-           CASE WHEN psgl_product_code = 'V2PLUS' THEN 'DDA' ELSE deal_type END AS product_code,
-           CASE WHEN psgl_product_code = 'V2PLUS' THEN 'V2' ELSE deal_subtype END AS sub_product_code
-    FROM taxonomy_seed
-),
-labelled AS (
-    SELECT s.*, unnest(list_filter([
-        CASE WHEN d = 'Australia Retail Division' AND f = 'Deposits and other borrowings' AND rm = 'TD Portfolio'
-              AND bu = 'Banking Prod' AND code = 'TD0003' AND cost_centre NOT IN ('3023', '3798')
-             THEN {'v0': 'Retail Deposits', 'portfolio': 'TD Portfolio', 'product_group': 'Advance Notice TD - Retail'} END,
-        CASE WHEN d = 'Australia Retail Division' AND f = 'Deposits and other borrowings' AND rm = 'TD Portfolio'
-              AND bu = 'Banking Prod' AND code = 'TD0001' AND cost_centre NOT IN ('3023', '3798')
-             THEN {'v0': 'Retail Deposits', 'portfolio': 'TD Portfolio', 'product_group': 'Retail'} END,
-        CASE WHEN d = 'Australia Retail Division' AND f = 'Deposits and other borrowings' AND rm = 'TD Portfolio'
-              AND bu = 'Banking Prod' AND code IN ('TD0001', 'TD0003') AND cost_centre IN ('3023', '3798')
-             THEN {'v0': 'Retail Deposits', 'portfolio': 'TD Portfolio', 'product_group': 'Third Party Deposits'} END,
-        CASE WHEN d = 'Australia Retail Division' AND f = 'Deposits and other borrowings' AND rm = 'Savings Portfolio'
-              AND bu = 'Banking Prod' AND code IN ('DDASAZ', 'ONLSAV', 'V2PLUS', 'CMA002', 'SMSFCH')
-             THEN {'v0': 'Retail Deposits', 'portfolio': 'Savings Portfolio', 'product_group':
-                   CASE WHEN code = 'DDASAZ' AND sub_product_code = 'SA' THEN 'Progress Saver'
-                        WHEN code = 'ONLSAV' AND sub_product_code = 'ED' THEN 'Online Saver'
-                        WHEN code = 'ONLSAV' AND sub_product_code IN ('XD|SAVING01', 'XD|SAVING02') THEN 'Plus Save'
-                        WHEN code = 'V2PLUS' AND sub_product_code = 'V2' THEN 'V2 Plus'
-                        WHEN code = 'CMA002' AND sub_product_code = 'ET' THEN 'Share Investing'
-                        WHEN code = 'CMA002' AND sub_product_code = 'EB' THEN 'CMA'
-                        WHEN code = 'SMSFCH' THEN 'SMSF Cash Hub Account' END} END,
-        CASE WHEN d = 'Australia Retail Division' AND f = 'Deposits and other borrowings' AND rm = 'Transaction Portfolio'
-              AND bu = 'Banking Prod' AND code IN ('ACC003', 'ACC002', 'HPP001', 'RSVBAZ', 'CABI03', 'CANBI2', 'DDAS2Z')
-             THEN {'v0': 'Retail Deposits', 'portfolio': 'Transaction Portfolio', 'product_group':
-                   CASE WHEN code = 'ACC003' AND sub_product_code IN ('CX', 'PT') THEN 'Access'
-                        WHEN code = 'ACC003' AND sub_product_code = 'XD|TRANSACT01' THEN 'Plus Transact'
-                        WHEN code IN ('ACC002', 'HPP001') THEN 'Pensioner Advantage'
-                        WHEN code = 'RSVBAZ' THEN 'HPP'
-                        WHEN code IN ('CABI03', 'CANBI2', 'DDAS2Z') THEN 'CABI' END} END,
-        CASE WHEN d = 'Australia Retail Division' AND f = 'Deposits and other borrowings' AND bu = 'HOME LOANS'
-             THEN {'v0': 'Retail Deposits', 'portfolio': 'Home Loans Offsets', 'product_group': 'Home Loans Offsets'} END,
-        CASE WHEN d = 'Commercial Division' AND f = 'Deposits and other borrowings' AND cm IN ('CABI', 'CANBI', 'TD')
-              AND bu IN ('Small to Medium Enterprise Banking', 'Diversified & Specialist Industries', 'Private Bank and Advice')
-             THEN {'v0': 'Commercial Deposits', 'portfolio': bu, 'product_group': CASE WHEN cm = 'TD' THEN 'TDs' ELSE cm END} END,
-        CASE WHEN d = 'Australia Retail Division' AND f = 'Net loans and advances' AND bu = 'HOME LOANS'
-              AND rm IN ('Variable', 'Fixed', 'Equity', 'Unproductive')
-             THEN {'v0': 'Retail Lending', 'portfolio': 'Home Loans', 'product_group': rm} END,
-        CASE WHEN d = 'Australia Retail Division' AND f = 'Net loans and advances' AND bu IN ('Personal Lending', 'Consumer Cards')
-             THEN {'v0': 'Retail Lending', 'portfolio': 'Cards and Payments', 'product_group': bu} END,
-        CASE WHEN d = 'Commercial Division' AND f = 'Net loans and advances' AND cm <> 'N/A'
-              AND bu IN ('Small to Medium Enterprise Banking', 'Diversified & Specialist Industries', 'Private Bank and Advice', 'Asset Finance', 'Asset Finance Dry')
-             THEN {'v0': 'Commercial Lending', 'portfolio': 'Commercial Lending', 'product_group': bu} END,
-        CASE WHEN d = 'Commercial Division' AND f = 'Net loans and advances'
-              AND bu IN ('Commercial', 'Diversified & Specialist Industries', 'Private Bank and Advice', 'Asset Finance', 'Asset Finance Dry')
-              AND cm IN ('Variable', 'Fixed', 'TCF', 'Overdrafts', 'Commercial Bills', 'Commercial Cards', 'Hire Purchase', 'Lease')
-             THEN {'v0': 'Others', 'portfolio': 'Commercial Products', 'product_group': cm} END,
-        CASE WHEN d = 'Commercial Division' AND f = 'Net loans and advances' AND bu IN ('Commercial', 'Private Bank and Advice')
-              AND cm IN ('Variable', 'Fixed', 'TCF', 'Overdrafts', 'Commercial Bills', 'Commercial Cards')
-             THEN {'v0': 'Others', 'portfolio': 'Private Bank and Advice Products', 'product_group': cm} END
-    ], lambda x: x IS NOT NULL)) AS lab
-    FROM seed s
-),
-taxonomy AS (
-    SELECT DISTINCT lab.portfolio AS portfolio, lab.product_group AS product_group, cost_centre, product_code, sub_product_code
-    FROM labelled
-),
-cc AS (
-    SELECT CASE WHEN ledger = 'loan' THEN right(CAST(account_key AS VARCHAR), 9) ELSE CAST(account_key AS VARCHAR) END AS account_number,
-           bsb, CASE ledger WHEN 'dda' THEN 'DDA' WHEN 'cda' THEN 'CDA' ELSE 'HL' END AS acc_type,
-           sub_product_code, cost_centre, min(valid_from) AS vfrom, max(valid_to) AS vto
-    FROM account_history
-    WHERE (ledger = 'dda' AND product_code = 'DDA') OR (ledger = 'cda' AND product_code = 'CDA') OR (ledger = 'loan' AND product_code = 'ILS')
-    GROUP BY ALL
-),
-classic AS (
-    SELECT c.transaction_datetime AS ts, c.transaction_id AS tid, coalesce(c.transfer_puid, c.payment_puid, c.bpay_puid) AS puid,
-           'classic' AS feed, c.transaction_type AS ttype, c.account_number AS acc, c.account_bsb AS bsb,
-           t.portfolio AS pf, t.product_group AS pg, c.product_code AS prod, c.sub_product_code AS sub, c.marketing_code AS mc,
-           coalesce(c.transfer_destination_account_number, c.payment_other_entity_account_number) AS dacc,
-           coalesce(c.transfer_destination_account_bsb, c.payment_other_entity_account_bsb) AS dbsb,
-           c.transaction_amount AS amt
-    FROM deposits_classic c
-    LEFT JOIN cc ON cc.acc_type = 'DDA' AND right(c.account_number, 9) = cc.account_number
-         AND TRY_CAST(right(c.account_bsb, 4) AS DECIMAL(38, 9)) = cc.bsb AND c.sub_product_code = cc.sub_product_code
-         AND CAST(c.transaction_datetime AS TIMESTAMP) BETWEEN cc.vfrom AND cc.vto
-    LEFT JOIN taxonomy t ON c.product_code = t.product_code AND c.sub_product_code = t.sub_product_code
-         AND CAST(cc.cost_centre AS VARCHAR) = t.cost_centre
-    WHERE c.transaction_datetime < TIMESTAMPTZ '2024-07-01 00:00:00+00'
-),
-plus AS (
-    SELECT p.transaction_datetime, p.transaction_id, coalesce(p.transfer_puid, p.payment_puid, p.bpay_puid),
-           'plus', p.transaction_type, p.account_number, p.account_bsb, t.portfolio, t.product_group,
-           p.product_code, p.sub_product_code, p.marketing_code,
-           coalesce(p.transfer_destination_account_number, p.payment_other_entity_account_number),
-           coalesce(p.transfer_destination_account_bsb, p.payment_other_entity_account_bsb), p.transaction_amount
-    FROM deposits_plus p
-    LEFT JOIN (SELECT DISTINCT account_number, marketing_code FROM account_view) m ON m.account_number = p.account_number
-    LEFT JOIN taxonomy t ON p.sub_product_code || '|' || m.marketing_code = t.sub_product_code AND right(p.account_bsb, 4) = t.cost_centre
-    WHERE p.transaction_datetime < TIMESTAMPTZ '2024-07-01 00:00:00+00'
-),
-legs AS (SELECT * FROM classic UNION ALL SELECT * FROM plus),
-two_legs AS (SELECT puid FROM legs WHERE puid IS NOT NULL GROUP BY puid HAVING count(dacc) = 2),
-paired AS (
-    SELECT o.ts, o.tid, o.feed, o.ttype, o.acc, o.bsb, o.pf, o.pg, o.prod, o.sub, o.mc,
-           m.acc AS dacc, m.bsb AS dbsb, m.pf AS dpf, m.pg AS dpg, m.prod AS dprod, m.sub AS dsub, m.mc AS dmc, o.amt
-    FROM legs o JOIN legs m ON o.puid = m.puid AND o.acc <> m.acc
-    WHERE o.puid IN (SELECT puid FROM two_legs)
-),
-deposits AS (
-    SELECT * FROM paired
-    UNION ALL
-    SELECT l.ts, l.tid, l.feed, l.ttype, l.acc, l.bsb, l.pf, l.pg, l.prod, l.sub, l.mc, l.dacc, l.dbsb,
-           NULL, NULL, NULL, NULL, NULL, l.amt
-    FROM legs l
-    WHERE NOT EXISTS (SELECT 1 FROM paired p WHERE p.tid = l.tid AND p.feed = l.feed)
-),
-term AS (
-    SELECT CAST(try_strptime(CAST(post_date AS VARCHAR), '%Y%m%d') AS TIMESTAMPTZ) AS ts,
-           tran_type, format('{:023d}', account_number) AS acc, replace(bsb, '-', '') AS bsb,
-           product_code AS prod, sub_product_code AS sub,
-           CASE WHEN amount_sign = '+' THEN amount ELSE -amount END AS amt
-    FROM term_deposit_postings WHERE record_to = TIMESTAMPTZ '9999-12-31 00:00:00+00'
-),
-term_deposits AS (
-    SELECT x.ts, NULL AS tid, 'Term Deposit' AS feed,
-           CASE x.tran_type WHEN 'C' THEN 'TD_CREDIT' WHEN 'D' THEN 'TD_DEBIT' END AS ttype,
-           x.acc, x.bsb, t.portfolio AS pf, t.product_group AS pg, x.prod, x.sub, NULL AS mc,
-           NULL AS dacc, NULL AS dbsb, NULL AS dpf, NULL AS dpg, NULL AS dprod, NULL AS dsub, NULL AS dmc, x.amt
-    FROM term x
-    LEFT JOIN cc ON cc.acc_type = 'CDA' AND right(x.acc, 9) = cc.account_number AND TRY_CAST(x.bsb AS BIGINT) = cc.bsb
-         AND x.sub = cc.sub_product_code AND CAST(x.ts AS TIMESTAMP) BETWEEN cc.vfrom AND cc.vto
-    LEFT JOIN taxonomy t ON x.prod = t.product_code AND x.sub = t.sub_product_code AND CAST(cc.cost_centre AS VARCHAR) = t.cost_centre
-),
-cards AS (
-    SELECT k.record_from AS ts, NULL AS tid, 'Consumer_Cards' AS feed, k.kind AS ttype, k.account AS acc,
-           NULL AS bsb, t.portfolio AS pf, t.product_group AS pg, CAST(k.org AS VARCHAR) AS prod,
-           CAST(k.logo AS VARCHAR) AS sub, NULL AS mc, NULL AS dacc, NULL AS dbsb, NULL AS dpf, NULL AS dpg,
-           NULL AS dprod, NULL AS dsub, NULL AS dmc,
-           CAST(CASE k.kind WHEN 'D' THEN CAST(k.amount_cents AS DECIMAL(20, 2)) * 0.01
-                            ELSE -CAST(k.amount_cents AS DECIMAL(20, 2)) * 0.01 END AS DECIMAL(18, 2)) AS amt
-    FROM card_postings k
-    LEFT JOIN taxonomy t ON t.product_group = 'Consumer_Cards' AND TRY_CAST(t.product_code AS BIGINT) = k.org
-         AND t.sub_product_code = CAST(k.logo AS VARCHAR)
-    WHERE k.input_source <> '9' AND k.posting_flag = 0 AND k.kind IN ('D', 'C')
-),
-ledger AS (SELECT * FROM deposits UNION ALL SELECT * FROM term_deposits UNION ALL SELECT * FROM cards)
-SELECT ts, feed, acc, dacc, amt FROM ledger
-)
+-- ledger_rows: the rows of the unified ledger (ts, feed, acc, dacc, amt).
 SELECT feed AS transaction_src, acc AS src_account_number, CAST(date_trunc('month', CAST(ts AS DATE)) AS DATE) AS month,
        coalesce(sum(amt) FILTER (WHERE amt >= 0), 0) AS money_in, coalesce(sum(amt) FILTER (WHERE amt < 0), 0) AS money_out,
        count(*) AS transactions, count(DISTINCT dacc) AS counterparties
-FROM s WHERE ts IS NOT NULL GROUP BY ALL
+FROM ledger_rows WHERE ts IS NOT NULL GROUP BY ALL

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import flow_direction, sha256_hex
-from ledgerflow.operators.joins import bounded_broadcast
 from ledgerflow.operators.lookups import (
     FLAG_KEY,
     account_flags,
@@ -88,7 +87,7 @@ class FlowInputs:
     @property
     def directory(self) -> DataFrame:
         if self._directory is None:
-            self._directory = bounded_broadcast(institution_directory(self.src.bsb_directory))
+            self._directory = institution_directory(self.src.bsb_directory)
         return self._directory
 
     def flags(self) -> DataFrame:

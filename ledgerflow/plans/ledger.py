@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import card_amount, signed_amount, utc_instant
 from ledgerflow.operators.conform import conform, union_all
-from ledgerflow.operators.joins import bounded_broadcast
 from ledgerflow.operators.lookups import cost_centre_map, marketing_codes
 from ledgerflow.operators.pairing import pair_legs
 from ledgerflow.operators.taxonomy import product_taxonomy
@@ -44,7 +43,7 @@ class Lookups:
     @property
     def taxonomy(self) -> DataFrame:
         if self._taxonomy is None:
-            self._taxonomy = bounded_broadcast(product_taxonomy(self.src.taxonomy_seed))
+            self._taxonomy = product_taxonomy(self.src.taxonomy_seed)
         return self._taxonomy
 
     @property

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import utc_instant
 from ledgerflow.operators.conform import fill_unknown
+from ledgerflow.operators.joins import null_safe_join
 from ledgerflow.operators.versioning import (
     DELETED,
     KEY,
@@ -60,21 +61,22 @@ HISTORY_TEXT = LONG_TEXT
 
 def flow_history(log: DataFrame) -> DataFrame:
     """Every version with its validity interval, tombstones included."""
-    h = validity_intervals(log).select(
+    return _versions(validity_intervals(log))
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    h = rows.select(
         F.col("row_key").alias("_id"), "_eff_from", "_eff_to", DELETED, *LONG_DIMS, *MEASURES
     )
     return fill_unknown(h, HISTORY_TEXT)
 
 
 def flows_known_at(log: DataFrame, known_at="2024-06-15T00:00:00+00:00") -> DataFrame:
-    """The daily flows as they were reported at ``known_at``."""
+    """The daily flows as they were reported at ``known_at``, one row per ``_id``."""
     at = utc_instant(known_at)
-    h = flow_history(log)
-    return h.where(
-        (F.col("_eff_from") <= at)
-        & (F.col("_eff_to").isNull() | (at <= F.col("_eff_to")))
-        & (F.col(DELETED) == 0)
-    ).select("_id", *LONG_DIMS, *MEASURES)
+    valid = (F.col("_eff_from") <= at) & (F.col("_eff_to").isNull() | (at <= F.col("_eff_to")))
+    live = live_version(validity_intervals(log).where(valid))
+    return _versions(live).select("_id", *LONG_DIMS, *MEASURES)
 
 
 def _long_mart(rows: DataFrame) -> DataFrame:
@@ -125,7 +127,7 @@ def restatement_report(log: DataFrame) -> DataFrame:
         F.col("transaction_count").alias("current_count"),
         F.lit(True).alias("_live"),
     )
-    j = first.join(current, KEY, "left").withColumn("_first_run", F.timestamp_micros(F.lit(first_run)))
+    j = null_safe_join(first, current, KEY, "left").withColumn("_first_run", F.timestamp_micros(F.lit(first_run)))
     status = (
         F.when(F.col("_live").isNull(), F.lit("withdrawn"))
         .when(
@@ -181,7 +183,7 @@ def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
             F.lit(True).alias(f"_{tag}"),
         )
 
-    j = side(old, "old").join(side(new, "new"), KEY, "full_outer")
+    j = null_safe_join(side(old, "old"), side(new, "new"), KEY, "full_outer")
     change = (
         F.when(F.col("_old").isNull(), F.lit("new"))
         .when(F.col("_new").isNull(), F.lit("deleted"))
@@ -201,7 +203,7 @@ def long_snapshot_reconciliation(current_long: DataFrame, current: DataFrame) ->
             F.sum("transaction_count").cast("bigint").alias(f"{tag}_count"),
         )
 
-    j = totals(current_long, "long").join(totals(current, "snapshot"), key, "full_outer")
+    j = null_safe_join(totals(current_long, "long"), totals(current, "snapshot"), key, "full_outer")
     zero = F.lit(0).cast("decimal(28,2)")
     out = j.select(
         *key,

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import flow_direction, trim_ws, utc_instant
 from ledgerflow.operators.graph import connected_components
-from ledgerflow.operators.joins import bounded_broadcast
 from ledgerflow.operators.lookups import account_flags, institution_directory
 from ledgerflow.operators.pairing import pair_legs, transfer_leg_counts as _leg_counts
 from ledgerflow.plans import flows as fl
@@ -149,7 +148,7 @@ def unmatched_lookup_report(spark: SparkSession, base: str, as_of=AS_OF) -> Data
         .distinct()
         .withColumn("_flag", F.lit(True))
     )
-    bsbs = bounded_broadcast(institution_directory(src.bsb_directory).select("bsb_number").distinct())
+    bsbs = institution_directory(src.bsb_directory).select("bsb_number").distinct()
     rows = inputs.ledger.join(
         flag_keys,
         (F.col("src_account_number") == F.col("_f_account"))
@@ -288,32 +287,11 @@ def clean_feed_rows(spark: SparkSession, base: str, feed: str, as_of=AS_OF) -> D
     return checked.select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("occurrences").cast("int"))).alias("_c")).select(*cols)
 
 
-def approx_distinct_accounts_daily(spark: SparkSession, base: str, as_of=AS_OF, exact_below: int = 200) -> DataFrame:
-    """Per day and feed, the estimated number of distinct transacting accounts.
-
-    A HyperLogLog++ sketch (1% relative standard deviation) estimates every group in one
-    map-side-combined aggregation; groups estimated below ``exact_below`` are then
-    counted exactly from their own rows only, so small counts are exact while large
-    groups never need a distinct shuffle.
-    """
+def approx_distinct_accounts_daily(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Per day and feed, the number of distinct transacting accounts, counted exactly."""
     ledger = lg.unified_ledger(Sources(spark, base), as_of).where(F.col("transaction_datetime").isNotNull())
-    rows = ledger.select(
-        F.to_date("transaction_datetime").alias("transaction_date"), "transaction_src", "src_account_number"
-    )
-    key = ["transaction_date", "transaction_src"]
-    est = rows.groupBy(*key).agg(F.approx_count_distinct("src_account_number", 0.01).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*key)
-    exact = (
-        # At most one group per business day and feed: bounded by the calendar.
-        rows.join(F.broadcast(small), key, "left_semi")
-        .where(F.col("src_account_number").isNotNull())
-        .select(*key, "src_account_number")
-        .distinct()
-        .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, key, "left").select(
-        *key, F.coalesce(F.col("_exact"), F.when(F.col("_est") < exact_below, F.lit(0)), F.col("_est")).cast("bigint").alias("accounts")
+    return ledger.groupBy(F.to_date("transaction_datetime").alias("transaction_date"), "transaction_src").agg(
+        F.count_distinct("src_account_number").alias("accounts")
     )
 
 

@@ -70,14 +70,12 @@ def _target_schema(source: DataFrame) -> T.StructType:
 def plan_run(spark: SparkSession, source: DataFrame, target_path: str, stamp: str) -> tuple:
     """The run's mark and reloaded days, stored once and reused on restart."""
     plan_path = f"{_run_dir(target_path, stamp)}/plan"
-    stored = storage.read_table(spark, plan_path)
-    if stored is None:
+    if not storage.finished(spark, plan_path):
         target = storage.read_table(spark, target_path)
         mark = inc.high_water_mark(target)
         days = inc.changed_day_rows(source, mark).withColumn("mark", F.lit(mark).cast("date"))
         days.coalesce(1).write.mode("overwrite").parquet(plan_path)
-        stored = storage.read_table(spark, plan_path)
-    rows = stored.collect()
+    rows = storage.read_table(spark, plan_path).collect()
     mark = rows[0]["mark"] if rows else None
     return mark, sorted(r[inc.DAY] for r in rows)
 
@@ -87,9 +85,8 @@ def stage_run(spark: SparkSession, source: DataFrame, target_path: str, stamp: s
     source and stored rows (a source row wins a tie), stamped with the run's time."""
     content_path = f"{_run_dir(target_path, stamp)}/content"
     schema = _target_schema(source)
-    staged = storage.read_table(spark, content_path, schema)
-    if staged is not None:
-        return staged
+    if storage.finished(spark, content_path):
+        return storage.read_table(spark, content_path, schema)
     in_days = F.col(inc.DAY).isin(days) if days else F.lit(False)
     target = storage.read_table(spark, target_path, schema).where(in_days).drop(STAMP)
     candidates = source.where(in_days).withColumn("_source", F.lit(1)).unionByName(

@@ -49,6 +49,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether the write at ``path`` ran to its end; an interrupted one leaves no marker."""
+    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """Read a stored table, or ``None`` when nothing is stored at ``path`` yet."""
     if not exists(spark, path):
@@ -170,7 +175,8 @@ def merged_rows(target: DataFrame | None, source: DataFrame, keys: Sequence[str]
         return source
     kept = target.join(source.select(*keys), null_safe_on(target, source.select(*keys), keys), "left_anti")
     if keep_from_target:
-        t = target.select(*keys, *[F.col(c).alias(f"_kept_{c}") for c in keep_from_target])
+        # One stored row per key, so that keys stored twice don't multiply the source.
+        t = target.groupBy(*keys).agg(*[F.min(c).alias(f"_kept_{c}") for c in keep_from_target])
         s = source.alias("s")
         joined = s.join(t, null_safe_on(s, t, keys), "left")
         replaced = joined.select(

@@ -71,3 +71,27 @@ def test_revision_reports(spark):
     late = {r.transaction_date: (r.rows, r.same_day, r.within_week, r.later, r.max_lag_days)
             for r in inc.late_revision_report(rows).collect()}
     assert late == {D1: (3, 2, 0, 1, 60), D2: (1, 0, 1, 0, 1)}
+
+
+def test_incremental_load_redoes_a_half_written_staging(spark, tmp_path):
+    first, stamp = [rev("a", D1, D1), rev("b", D2, D2)], "2024-01-04 02:00:00"
+    src = source_frame(spark, "posting_revisions", first + [rev("a", D1, D3, "2.00"), rev("d", D2, D3)])
+    results = []
+    for name in ("clean", "stopped"):
+        target = str(tmp_path / name)
+        rv.incremental_load(spark, source_frame(spark, "posting_revisions", first), target, "2024-01-02 02:00:00")
+        if name == "stopped":
+            # What a stop while staging leaves: the folder, without content or marker.
+            _, days = rv.plan_run(spark, src, target, stamp)
+            rv.stage_run(spark, src, target, stamp, days)
+            for path in (tmp_path / "stopped_runs").rglob("content/*"):
+                path.unlink()
+        out = rv.incremental_load(spark, src, target, stamp)
+        results.append(sorted((r.key_hash, str(r.transaction_amount)) for r in out.collect()))
+    assert results[0] == results[1] == [("a", "2.00"), ("b", "1.00"), ("d", "1.00")]
+
+
+def test_merged_rows_keep_one_row_per_source_row(spark):
+    target = spark.createDataFrame([("k", 1), ("k", 2)], "key string, seen int")
+    source = spark.createDataFrame([("k", 9), ("k", 9), (None, 9)], "key string, seen int")
+    assert sorted((r.key or "", r.seen) for r in storage.merged_rows(target, source, ["key"], ["seen"]).collect()) == [("", 9), ("k", 1), ("k", 1)]

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.operators.versioning import change_set
 from ledgerflow.plans import history as hi
 from ledgerflow.plans import marts as mt
 from ledgerflow.plans.flows import SNAPSHOT_DIMS
@@ -106,3 +107,11 @@ def test_merge_keeps_vanished_keys_and_restamps(spark, tmp_path):
         "steady": 10, "restated": 20, "reverted": 10, "deleted": 10, "recreated": 30, "late": 40}
     assert amounts(mt.initial_flows_long(table.withColumn("src_fi", F.col("row_key")))) == {
         "steady": 10, "restated": 10, "reverted": 20, "deleted": 10, "recreated": 10, "late": 40}
+
+
+def test_null_keys_of_an_unchanged_snapshot_append_nothing(spark):
+    schema = "transaction_date date, row_key string, hash_diff string"
+    rows = spark.createDataFrame([(None, None, "h"), (dt.date(2024, 1, 1), "k", "h")], schema)
+    assert change_set(rows, rows).count() == 0
+    gone = change_set(rows, rows.where("row_key is not null")).collect()
+    assert [(r.row_key, r._deleted_flg) for r in gone] == [(None, 1)]
