@@ -46,8 +46,10 @@ LOOKALIKE = re.compile("[" + "".join(re.escape(chr(code)) for code in sorted(LOO
 
 DIGITS = {word: str(i) for i, word in enumerate("zero one two three four five six seven eight nine".split())}
 DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
+#: Ends of domains that tell a spelled address from a sentence.
+ENDING = "(?:com|org|net|edu|gov|info|biz|io|co|eu|uk|de|fr|es)"
 DISGUISE = re.compile(
-    rf"""(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|\s+at\s+(?=[a-z0-9-]+{DOT}[a-z]))
+    rf"""(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|\s+at\s+(?=[a-z0-9-]+{DOT}(?:[a-z0-9-]+{DOT})?{ENDING}\b))
     |(?P<dot>{DOT})
     |(?P<plus>\bplus\s+(?=[0-9]|(?:{'|'.join(DIGITS)})\b))
     |\b(?P<digit>{'|'.join(DIGITS)})\b
