@@ -126,9 +126,12 @@ def _prefixes(sets: DataFrame, percent: int, common: int) -> DataFrame:
     ordered = F.concat(F.array_except("low", "many"), "many", "rest")
     sets = sets.withColumn("prefix", F.slice(ordered, F.lit(1), F.col("size")))
     met = F.array_distinct(F.concat("shared", "rest"))
-    placed = F.transform("prefix", lambda gram, i: F.struct(i.alias("at"), gram.alias("gram")))
     return sets.withColumn("_met", met).select(
-        "doc_id", "n", "bits", "prefix", F.filter(placed, lambda x: F.array_contains("_met", x["gram"])).alias("entries")
+        "doc_id", "n", "bits", "prefix",
+        F.transform(
+            F.array_intersect("prefix", "_met"),
+            lambda gram: F.struct((F.array_position("prefix", gram) - 1).cast("int").alias("at"), gram.alias("gram")),
+        ).alias("entries"),
     )
 
 
