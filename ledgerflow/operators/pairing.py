@@ -72,10 +72,10 @@ def pair_legs(legs: DataFrame, strict: bool = False, paired_only: bool = False)
     ``strict=True`` pairs only the two counterparty-naming legs with each other; every
     other leg appears once, unpaired. ``paired_only`` returns just the paired rows.
 
-    The legs are read twice: once into the per-puid statistics (combined map-side) and
-    once into the join with the verdict. The pairing itself is a left self-join on the
-    same key, so it needs no further shuffle: a pairable leg meets every leg of its puid
-    on another account, any other leg meets nothing and stays unpaired.
+    The legs are read three times: for the per-puid statistics (combined map-side), for
+    the join with the verdict, and as the other side of the self-join that pairs them. A
+    pairable leg meets every leg of its puid on another account, any other leg meets
+    nothing and stays unpaired.
     """
     if strict:
         return _pair_strict(legs, paired_only)
