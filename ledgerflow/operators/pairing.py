@@ -5,17 +5,18 @@ legs name a counterparty account; each leg of such a puid then takes the fields
 other leg of the puid on a different account as its counterparty (``dst_``), and every
 leg that takes part in no pair keeps its raw counterparty account and BSB.
 
-Plan shape, chosen for skew: per-puid statistics are computed with a map-side-combined
-aggregation (a puid holding a large share of the legs collapses to one row before the
-shuffle), and the verdict is joined back to the legs (a hot puid on the streamed side can
-be split by adaptive skew handling). Legs without a puid, which can never pair, take a
-surrogate join key unique to the leg, so they spread evenly instead of all meeting in the
-partition of the NULL key.
+Plan shape: legs without a puid can never pair and skip the joins. For the others,
+per-puid statistics are combined map-side, so a puid holding a large share of the legs
+costs one row per task, and only the legs of pairable puids form the other side of the
+join: a hot puid that can't pair meets nothing, and adaptive skew handling can split it.
+All shuffles are on the puid. The legs are read more than once, so pass stored rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.sources.schemas import LEDGER_COLUMNS, SIDE_FIELDS
@@ -23,45 +24,20 @@ from ledgerflow.sources.schemas import LEDGER_COLUMNS, SIDE_FIELDS
 PUID = "transaction_puid"
 ACCOUNT = "src_account_number"
 COUNTERPARTY = "dst_account_number"
+RAW_COUNTERPARTY = (COUNTERPARTY, "dst_bsb_number")
 
 
-def _unpaired(legs: DataFrame) -> DataFrame:
-    """Legs in the ledger shape with their raw counterparty; other dst_ fields NULL."""
+def _ledger_shape(paired: Column, other: Callable[[str], Column]) -> list[Column]:
+    """The ledger's columns: a paired leg takes its counterparty fields from the other
+    leg, any other leg keeps its raw account and BSB and has no further ones."""
     cols = []
     for c in LEDGER_COLUMNS:
-        if c.startswith("dst_") and c not in ("dst_account_number", "dst_bsb_number"):
-            cols.append(F.lit(None).cast("string").alias(c))
+        if c.startswith("dst_"):
+            raw = F.col(c) if c in RAW_COUNTERPARTY else F.lit(None).cast("string")
+            cols.append(F.when(paired, other(c.removeprefix("dst_"))).otherwise(raw).alias(c))
         else:
             cols.append(F.col(c))
-    return legs.select(*cols)
-
-
-def puid_statistics(legs: DataFrame) -> DataFrame:
-    """Per non-NULL puid: legs, counterparty-naming legs and account range."""
-    named = F.col(COUNTERPARTY).isNotNull()
-    return (
-        legs.where(F.col(PUID).isNotNull())
-        .groupBy(PUID)
-        .agg(
-            F.count(F.lit(1)).alias("leg_count"),
-            F.count(F.when(named, F.lit(1))).alias("counterparty_legs"),
-            F.min(ACCOUNT).alias("min_account"),
-            F.max(ACCOUNT).alias("max_account"),
-            F.min(F.when(named, F.col(ACCOUNT))).alias("min_named_account"),
-            F.max(F.when(named, F.col(ACCOUNT))).alias("max_named_account"),
-        )
-    )
-
-
-def _join_key(legs: DataFrame) -> DataFrame:
-    """Add a shuffle key: the puid, or for legs without one a surrogate unique to the
-    leg (flagged, so it can never match a puid). Legs without a puid then spread over
-    all partitions instead of meeting in one. The key is never NULL."""
-    surrogate = F.concat(F.lit("~"), F.coalesce(F.col("transaction_src"), F.lit("")), F.lit("|"),
-                         F.coalesce(F.col("transaction_id"), F.lit("")))
-    return legs.withColumns(
-        {"_key": F.coalesce(F.col(PUID), surrogate), "_surrogate": F.col(PUID).isNull()}
-    )
+    return cols
 
 
 def pair_legs(legs: DataFrame, strict: bool = False, paired_only: bool = False) -> DataFrame:
@@ -71,68 +47,48 @@ def pair_legs(legs: DataFrame, strict: bool = False, paired_only: bool = False)
     every leg of the puid on another account, so a third leg multiplies rows.
     ``strict=True`` pairs only the two counterparty-naming legs with each other; every
     other leg appears once, unpaired. ``paired_only`` returns just the paired rows.
-
-    The legs are read three times: for the per-puid statistics (combined map-side), for
-    the join with the verdict, and as the other side of the self-join that pairs them. A
-    pairable leg meets every leg of its puid on another account, any other leg meets
-    nothing and stays unpaired.
     """
-    if strict:
-        return _pair_strict(legs, paired_only)
-    stats = puid_statistics(legs)
-    pairable = stats.where(
-        (F.col("counterparty_legs") == 2) & (F.col("min_account") != F.col("max_account"))
-    ).select(F.col(PUID).alias("_key"), F.lit(False).alias("_surrogate"), F.lit(True).alias("_pairable"))
-    flagged = _join_key(legs).join(pairable, ["_key", "_surrogate"], "left")
-    o = flagged.alias("o")
-    # Pairability belongs to the puid, so a leg meeting a pairable leg on its key is
-    # pairable too; leaving the right side unfiltered keeps both sides one plan.
-    m = flagged.select("_key", "_surrogate", *[F.col(f"src_{f}").alias(f"_m_{f}") for f in SIDE_FIELDS]).alias("m")
-    joined = o.join(
-        m,
-        (F.col("o._key") == F.col("m._key"))
-        & (F.col("o._surrogate") == F.col("m._surrogate"))
-        & F.col("o._pairable")
-        & (F.col(f"o.{ACCOUNT}") != F.col("m._m_account_number")),
-        "left",
-    )
-    is_paired = F.col("m._key").isNotNull()
-    cols = []
-    for c in LEDGER_COLUMNS:
-        if not c.startswith("dst_"):
-            cols.append(F.col(f"o.{c}").alias(c))
-        elif c in ("dst_account_number", "dst_bsb_number"):
-            cols.append(F.when(is_paired, F.col(f"m._m_{c[4:]}")).otherwise(F.col(f"o.{c}")).alias(c))
-        else:
-            cols.append(F.when(is_paired, F.col(f"m._m_{c[4:]}")).alias(c))
-    out = joined.select(*cols, is_paired.alias("_paired"))
+    with_puid = legs.where(F.col(PUID).isNotNull())
+    out = _paired_strictly(with_puid) if strict else _paired(with_puid)
     if paired_only:
-        out = out.where(F.col("_paired"))
-    return out.drop("_paired")
+        return out.where("_paired").drop("_paired")
+    alone = legs.where(F.col(PUID).isNull()).select(*_ledger_shape(F.lit(False), lambda f: F.lit(None).cast("string")))
+    return out.drop("_paired").unionByName(alone)
 
 
-def _pair_strict(legs: DataFrame, paired_only: bool = False) -> DataFrame:
+def _paired(legs: DataFrame) -> DataFrame:
+    """Legs with a puid, once per leg of the puid on another account if the puid pairs."""
+    pairable = (
+        legs.groupBy(F.col(PUID).alias("_puid"))
+        .agg(F.count(COUNTERPARTY).alias("named"), F.min(ACCOUNT).alias("low"), F.max(ACCOUNT).alias("high"))
+        .where((F.col("named") == 2) & (F.col("low") != F.col("high")))
+    )
+    others = legs.select(F.col(PUID).alias("_puid"), *[F.col(f"src_{f}").alias(f"_other_{f}") for f in SIDE_FIELDS]).join(
+        pairable, "_puid", "left_semi"
+    )
+    joined = legs.join(
+        others, (F.col(PUID) == F.col("_puid")) & (F.col(ACCOUNT) != F.col("_other_account_number")), "left"
+    )
+    paired = F.col("_puid").isNotNull()
+    return joined.select(*_ledger_shape(paired, lambda f: F.col(f"_other_{f}")), paired.alias("_paired"))
+
+
+def _paired_strictly(legs: DataFrame) -> DataFrame:
+    """Legs with a puid, once each; the two that name a counterparty take each other's fields."""
     named = F.col(COUNTERPARTY).isNotNull()
     side = F.struct(*[F.col(f"src_{f}").alias(f) for f in SIDE_FIELDS])
     partners = (
-        legs.where(named & F.col(PUID).isNotNull())
-        .groupBy(PUID)
-        .agg(F.min(side).alias("_low"), F.max(side).alias("_high"), F.count(F.lit(1)).alias("_n"))
-        .where(
-            (F.col("_n") == 2) & (F.col("_low.account_number") != F.col("_high.account_number"))
-        )
-        .select(F.col(PUID).alias("_key"), F.lit(False).alias("_surrogate"), "_low", "_high")
+        legs.where(named)
+        .groupBy(F.col(PUID).alias("_puid"))
+        .agg(F.min(side).alias("_low"), F.max(side).alias("_high"), F.count(F.lit(1)).alias("_named"))
+        .where((F.col("_named") == 2) & (F.col("_low.account_number") != F.col("_high.account_number")))
     )
-    flagged = _join_key(legs).join(partners, ["_key", "_surrogate"], "left").drop("_key", "_surrogate")
-    is_paired = named & F.col("_low").isNotNull()
-    other = F.when(F.col(ACCOUNT) == F.col("_low.account_number"), F.col("_high")).otherwise(F.col("_low"))
-    paired = flagged.where(is_paired).withColumn("_other", other).select(
-        *[(F.col(f"_other.{c[4:]}") if c.startswith("dst_") else F.col(c)).alias(c) for c in LEDGER_COLUMNS]
+    paired = named & F.col("_puid").isNotNull()
+    is_low = F.col(ACCOUNT) == F.col("_low.account_number")
+    return legs.join(partners, F.col(PUID) == F.col("_puid"), "left").select(
+        *_ledger_shape(paired, lambda f: F.when(is_low, F.col(f"_high.{f}")).otherwise(F.col(f"_low.{f}"))),
+        paired.alias("_paired"),
     )
-    if paired_only:
-        return paired
-    rest = flagged.where(~is_paired).drop("_low", "_high")
-    return paired.unionByName(_unpaired(rest))
 
 
 def transfer_leg_counts(legs: DataFrame) -> DataFrame:

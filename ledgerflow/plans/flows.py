@@ -5,9 +5,8 @@
 - long (second generation): the same without portfolio and product group.
 - wide (first generation): inner joins, one count and amount column per type.
 
-The directory is a fixed, small table and is broadcast after a size check; owner flags
-grow with the accounts and are joined without a hint (adaptive execution broadcasts them
-when small and splits skewed accounts otherwise).
+The directory and the owner flags are joined without a hint: adaptive execution broadcasts
+them when small and splits skewed accounts otherwise.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ from ledgerflow.operators.lookups import (
 from ledgerflow.operators.rollup import fingerprint, key_text, rollup_long, rollup_wide, side_key_fields, value_text
 from ledgerflow.plans.ledger import DEFAULT_AS_OF, Lookups, unified_ledger
 from ledgerflow.sources.schemas import LONG_SIDE, SNAPSHOT_SIDE, WIDE_TYPES
+from ledgerflow.sources.storage import stage, write_snapshot
 from ledgerflow.sources.tables import Sources
 
 SNAPSHOT_DIMS = (
@@ -65,12 +65,15 @@ WIDE_HASHED = [("interest_transaction_count" if m == "interest_transaction_amoun
 
 
 class FlowInputs:
-    """Ledger and lookups of one run (``as_of``), shared by the rollups built from it."""
+    """Ledger and lookups of one run (``as_of``), shared by the rollups built from it.
 
-    def __init__(self, src: Sources, as_of=DEFAULT_AS_OF, shared: "FlowInputs | None" = None):
+    ``latest`` names the last run date when inputs of further runs follow (``for_run``).
+    """
+
+    def __init__(self, src: Sources, as_of=DEFAULT_AS_OF, shared: "FlowInputs | None" = None, latest=None):
         self.src = src
         self.as_of = as_of
-        self.lookups = shared.lookups if shared is not None else Lookups(src)
+        self.lookups = shared.lookups if shared is not None else Lookups(src, latest)
         self._ledger = None
         self._directory = shared._directory if shared is not None else None
 
@@ -84,6 +87,11 @@ class FlowInputs:
             self._ledger = unified_ledger(self.src, self.as_of, self.lookups)
         return self._ledger
 
+    def store_ledger(self, path: str) -> DataFrame:
+        """Write the ledger to ``path`` once; everything built from these inputs reads it there."""
+        self._ledger = stage(self.ledger, path)
+        return self._ledger
+
     @property
     def directory(self) -> DataFrame:
         if self._directory is None:
@@ -152,6 +160,14 @@ def daily_flows_snapshot(inputs: FlowInputs) -> DataFrame:
     )
 
 
+def stored_snapshot(inputs: FlowInputs, path: str) -> DataFrame:
+    """The snapshot as the table at ``path``, partitioned by business day and replaced in
+    full: days absent from the new snapshot go."""
+    snapshot = daily_flows_snapshot(inputs)
+    write_snapshot(snapshot, path)
+    return inputs.src.spark.read.schema(snapshot.schema).parquet(path).select(*snapshot.columns)
+
+
 def row_fingerprint(snapshot: DataFrame) -> DataFrame:
     """The exact key and value texts of each snapshot row, with their hashes."""
     return snapshot.select(

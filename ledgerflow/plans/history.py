@@ -1,30 +1,35 @@
 """Runs over stored tables: the change log (third generation) and the merged long and
 wide rollups (second and first generations).
 
-A run is identified by its ``run_time``. Change-log runs are restartable: rows already
-stored with the run's own ``run_time`` (from an attempt whose outcome is unknown, or a
-partial write) are set aside before the run is computed, and the days they touched are
-rewritten together with the new rows, so a repeated run leaves the log as one clean run.
-New rows are staged before they reach the table, so the table only ever receives rows of
-a fully computed run.
+A run is identified by its ``run_time``. Each attempt at a change-log run appends its rows
+to partitions of its own below their business day, and is entered in a small table of runs
+beside the log once all of them are written. Readers see the newest entered attempt of each
+run, so a run shows in full or not at all, a repeated run takes the place of the earlier
+attempt, and no stored file is ever rewritten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.functions.columns import as_date, as_instant, utc_instant
-from ledgerflow.operators.versioning import DELETED, TIME, change_set, live_version
+from ledgerflow.operators.versioning import TIME, change_set, live_version
 from ledgerflow.plans.flows import FlowInputs, daily_flows_long_run, daily_flows_snapshot, daily_flows_wide_run
 from ledgerflow.sources import storage
 from ledgerflow.sources.tables import Sources
 
 RUN_DATES = ["2024-05-01", "2024-06-01", "2024-07-01"]
 RUN_HOUR = 6
+ATTEMPT = "attempt"
+RUN_SCHEMA = T.StructType(
+    [T.StructField("run", T.StringType()), T.StructField("number", T.LongType()), T.StructField(ATTEMPT, T.StringType())]
+)
 
 
 def run_time_for(as_of) -> dt.datetime:
@@ -37,30 +42,31 @@ class RunOrderError(ValueError):
     """A run's time does not follow the newest run already stored."""
 
 
-def _newest_time(rows: DataFrame) -> dt.datetime | None:
-    return rows.agg(F.max(TIME)).first()[0]
+def _entered_runs(spark: SparkSession, log_path: str) -> list:
+    """The entered attempts of all runs, one small row for each (so bounded by the nights)."""
+    runs = storage.read_table(spark, f"{log_path}_runs", RUN_SCHEMA)
+    return [] if runs is None else runs.collect()
 
 
-def _aware(t: dt.datetime | None) -> dt.datetime | None:
-    if t is None:
+def _attempts(spark: SparkSession, log_path: str, runs: Sequence) -> DataFrame | None:
+    """The log's rows of the newest attempt of each of these runs."""
+    log = storage.read_table(spark, log_path)
+    if log is None or not runs:
         return None
-    return t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t
+    newest = {r.run: r.attempt for r in sorted(runs, key=lambda r: r.number)}
+    return log.where(F.col(ATTEMPT).isin(list(newest.values()))).drop(ATTEMPT)
+
 
+def read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
+    """The change log as its completed runs left it; ``None`` before the first one."""
+    return _attempts(spark, log_path, _entered_runs(spark, log_path))
 
-def _log_state(log: DataFrame, stamp: F.Column) -> tuple:
-    """Newest stored run time other than this run's, and the days holding rows of an
-    earlier attempt of this run (a bounded list), from one aggregation over the log."""
-    mine = F.col(TIME) == stamp
-    row = log.agg(
-        F.unix_micros(F.max(F.when(~mine, F.col(TIME)))).alias("newest"),
-        F.collect_set(F.when(mine, F.col("transaction_date").cast("string"))).alias("days"),
-        F.max(F.when(mine & F.col("transaction_date").isNull(), F.lit(1))).alias("null_day"),
-    ).first()
-    newest = None if row["newest"] is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(
-        microseconds=row["newest"]
-    )
-    days = [as_date(d) for d in row["days"]] + ([None] if row["null_day"] else [])
-    return newest, days
+
+def append_attempt(changes: DataFrame, log_path: str) -> str:
+    """Append one attempt's rows, unseen by readers until the attempt is entered."""
+    attempt = f"attempt-{uuid.uuid4().hex[:12]}"
+    storage.append_rows(changes.withColumn(ATTEMPT, F.lit(attempt)), log_path, within=[ATTEMPT])
+    return attempt
 
 
 def change_log_run(
@@ -77,39 +83,25 @@ def change_log_run(
     1). With ``window = (first_day, last_day)`` only those days of the snapshot and of the
     live rows are compared, so groups outside the window are never withdrawn.
 
-    Rows of an earlier attempt of the same run are left out of the comparison; when
-    there are any, the days they touched are rewritten together with the new rows.
+    A run repeated with the same ``run_time`` is compared with the runs before it only.
     """
-    stamp = utc_instant(run_time)
     when = as_instant(run_time)
-    log = storage.read_table(spark, log_path)
-    prior, live, stale_days = None, None, []
-    if log is not None:
-        newest, stale_days = _log_state(log, stamp)
-        if newest is not None and newest >= when:
-            raise RunOrderError(f"run_time {when.isoformat()} does not follow the stored run {newest.isoformat()}")
-        prior = log.where(F.col(TIME) != stamp)
-        if newest is not None:
-            live = live_version(prior)
-    snap = snapshot
+    run = when.isoformat()
+    entered = _entered_runs(spark, log_path)
+    earlier = [r for r in entered if r.run != run]
+    newest = max((dt.datetime.fromisoformat(r.run) for r in earlier), default=None)
+    if newest is not None and newest >= when:
+        raise RunOrderError(f"run_time {run} does not follow the stored run {newest.isoformat()}")
+    prior = _attempts(spark, log_path, earlier)
+    live = None if prior is None else live_version(prior)
     if window is not None:
-        first, last = as_date(window[0]), as_date(window[1])
-        in_window = F.col("transaction_date").between(F.lit(first), F.lit(last))
-        snap = snap.where(in_window)
-        live = live.where(in_window) if live is not None else None
-    changes = change_set(live, snap).withColumn(TIME, stamp)
-    if not stale_days:
-        storage.append_rows(changes, log_path)
-        return
-    staged = storage.stage(changes, storage.staging_path(log_path, "run"))
-    new_days = set(storage.distinct_days(staged))
-    affected = sorted(set(stale_days) | new_days, key=lambda d: (d is None, d))
-    kept = prior.where(storage._day_filter(affected))
-    kept_days = set(storage.distinct_days(kept))
-    content = storage.stage(kept.unionByName(staged.select(*kept.columns)), storage.staging_path(log_path, "rerun"))
-    storage.overwrite_days(content, log_path)
-    emptied = set(stale_days) - (new_days | kept_days)
-    storage.clear_days(spark, log_path, sorted(d for d in emptied if d is not None))
+        in_window = F.col("transaction_date").between(F.lit(as_date(window[0])), F.lit(as_date(window[1])))
+        snapshot = snapshot.where(in_window)
+        live = None if live is None else live.where(in_window)
+    changes = change_set(live, snapshot).withColumn(TIME, utc_instant(run_time))
+    attempt = append_attempt(changes, log_path)
+    row = spark.createDataFrame([(run, len(entered), attempt)], RUN_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(f"{log_path}_runs")
 
 
 def stamp_rows(rows: DataFrame, run_time) -> DataFrame:
@@ -137,12 +129,12 @@ def build_change_log(
     last_window: tuple | None = None,
 ) -> DataFrame:
     """Run the change log at each date (run time 06:00 UTC) and return the stored log."""
-    first = FlowInputs(Sources(spark, base), dates[0])
+    first = FlowInputs(Sources(spark, base), dates[0], latest=max(map(as_date, dates)))
     for i, as_of in enumerate(dates):
         inputs = first.for_run(as_of)
         window = last_window if i == len(dates) - 1 else None
         change_log_run(spark, daily_flows_snapshot(inputs), log_path, run_time_for(as_of), window)
-    return storage.read_table(spark, log_path)
+    return read_log(spark, log_path)
 
 
 def build_merged(
@@ -155,11 +147,8 @@ def build_merged(
 ) -> DataFrame:
     """Merge the long or wide rollup of each run date into the table at ``path``."""
     build = {"long": daily_flows_long_run, "wide": daily_flows_wide_run}[generation]
-    first = FlowInputs(Sources(spark, base), dates[0])
+    first = FlowInputs(Sources(spark, base), dates[0], latest=max(map(as_date, dates)))
     for as_of in dates:
         inputs = first.for_run(as_of)
         merge_run(spark, build(inputs), path, run_time_for(as_of), keep_first_insert)
     return storage.read_table(spark, path)
-
-
-LOG_COLUMNS_TAIL = [DELETED, TIME]

@@ -18,7 +18,6 @@ from ledgerflow.plans import history as hi
 from ledgerflow.plans import ledger as lg
 from ledgerflow.plans import marts as mt
 from ledgerflow.session import fresh_store
-from ledgerflow.sources import storage
 from ledgerflow.sources.tables import Sources, card_shard_union as _card_shard_union, source_path
 
 AS_OF = lg.DEFAULT_AS_OF
@@ -124,14 +123,15 @@ def unified_ledger(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
 # Rollups -----------------------------------------------------------------------------
 
 
-def daily_flows_snapshot(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
-    """Fingerprinted daily flows by institution, product, type and owner flag."""
-    return fl.daily_flows_snapshot(fl.FlowInputs(Sources(spark, base), as_of))
+def daily_flows_snapshot(spark: SparkSession, base: str, as_of=AS_OF, store: str | None = None) -> DataFrame:
+    """Fingerprinted daily flows by institution, product, type and owner flag, stored by business day."""
+    path = f"{_store(spark, store, 'daily_flows_snapshot')}/daily_flows_snapshot"
+    return fl.stored_snapshot(fl.FlowInputs(Sources(spark, base), as_of), path)
 
 
 def row_fingerprint(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     """Key and value texts of each daily flow group with their SHA-256 hashes."""
-    return fl.row_fingerprint(daily_flows_snapshot(spark, base, as_of))
+    return fl.row_fingerprint(fl.daily_flows_snapshot(fl.FlowInputs(Sources(spark, base), as_of)))
 
 
 def flows_by_transaction_month_flag(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
@@ -142,6 +142,7 @@ def flows_by_transaction_month_flag(spark: SparkSession, base: str, as_of=AS_OF)
 def snapshot_ledger_reconciliation(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     """Per day and feed, ledger totals against totals after the snapshot's lookups."""
     inputs = fl.FlowInputs(Sources(spark, base), as_of)
+    inputs.store_ledger(fresh_store(spark, "reconciled_ledger"))
     key = [F.to_date("transaction_datetime").alias("transaction_date"), "transaction_src"]
     ledger = inputs.ledger.groupBy(*key).agg(
         F.count(F.lit(1)).alias("ledger_count"), F.sum("transaction_amount").alias("ledger_amount")
@@ -234,18 +235,8 @@ def restatement_by_day(spark: SparkSession, base: str, store: str | None = None)
 
 def snapshot_diff(spark: SparkSession, base: str, old_as_of="2024-06-01", new_as_of=AS_OF) -> DataFrame:
     """Classify each daily flow key between two successive snapshots."""
-    return mt.snapshot_diff(daily_flows_snapshot(spark, base, old_as_of), daily_flows_snapshot(spark, base, new_as_of))
-
-
-def change_log_rerun(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
-    """The change log after its last run is repeated with the same run time."""
-    root = _store(spark, store, "change_log_rerun")
-    log = hi.build_change_log(spark, base, f"{root}/flow_change_log", hi.RUN_DATES)
-    last = hi.RUN_DATES[-1]
-    inputs = fl.FlowInputs(Sources(spark, base), last)
-    hi.change_log_run(spark, fl.daily_flows_snapshot(inputs), f"{root}/flow_change_log", hi.run_time_for(last))
-    del log
-    return storage.read_table(spark, f"{root}/flow_change_log")
+    old = fl.FlowInputs(Sources(spark, base), old_as_of, latest=new_as_of)
+    return mt.snapshot_diff(fl.daily_flows_snapshot(old), fl.daily_flows_snapshot(old.for_run(new_as_of)))
 
 
 # Merged rollups and their marts ------------------------------------------------------

@@ -4,9 +4,9 @@ Deposit legs are enriched with portfolio and product group (classic: effective-d
 cost centre, then taxonomy; plus: marketing code, then taxonomy), paired across both
 feeds, and stacked with term-deposit and card transactions into the 23-column ledger.
 
-Lookups that grow with the data (cost centres, marketing codes) are joined without a
-hint, so adaptive execution picks broadcast or a skew-aware sort-merge join at run time;
-the taxonomy is bounded by the hand-kept seed and is broadcast after a size check.
+Lookups are joined without a hint, so adaptive execution picks broadcast or a skew-aware
+sort-merge join at run time. Enriched legs are stored before they are paired, so each feed
+is read and enriched once, however many runs of a job pair them.
 """
 
 from __future__ import annotations
@@ -14,12 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import card_amount, signed_amount, utc_instant
+from ledgerflow.functions.columns import as_date, card_amount, signed_amount, utc_instant
 from ledgerflow.operators.conform import conform, union_all
 from ledgerflow.operators.lookups import cost_centre_map, marketing_codes
 from ledgerflow.operators.pairing import pair_legs
 from ledgerflow.operators.taxonomy import product_taxonomy
+from ledgerflow.session import fresh_store
 from ledgerflow.sources.schemas import LEDGER_SCHEMA, LEG_COLUMNS
+from ledgerflow.sources.storage import stage
 from ledgerflow.sources.tables import Sources
 
 DEFAULT_AS_OF = "2024-07-01"
@@ -29,16 +31,38 @@ DEFAULT_CARD_GROUP = "Consumer_Cards"
 CARD_SOURCE = "Consumer_Cards"
 TERM_DEPOSIT_SOURCE = "Term Deposit"
 
-LEG_SCHEMA_FIELDS = [f for f in LEDGER_SCHEMA.fields if f.name in LEG_COLUMNS]
-
 
 class Lookups:
-    """Stage lookups shared by the feeds of one run, built once per ``Sources``."""
+    """Stage lookups and enriched rows that the runs of one job share.
+
+    ``latest`` is the last run date of a job with several runs: rows enriched for it
+    serve the earlier runs too, which only filter them by time.
+    """
 
-    def __init__(self, src: Sources):
+    def __init__(self, src: Sources, latest=None):
         self.src = src
+        self.latest = latest
         self._taxonomy = None
         self._cost_centres = None
+        self._legs = None
+        self._closed = None
+        self._postings = None
+
+    def deposit_legs(self, as_of) -> DataFrame:
+        """Enriched deposit legs of the days closed by ``as_of``, read from storage."""
+        if self._legs is None or as_date(as_of) > self._closed:
+            self._closed = max(as_date(as_of), as_date(self.latest or as_of))
+            legs = enriched_deposit_legs(self.src, self._closed, self)
+            self._legs = stage(legs, fresh_store(self.src.spark, "deposit_legs"))
+        return self._legs.where(F.col("transaction_datetime") < utc_instant(as_of))
+
+    @property
+    def postings(self) -> DataFrame:
+        """Term-deposit and card transactions, the same in every run; stored if there are several."""
+        if self._postings is None:
+            rows = union_all([term_deposit_transactions(self.src, self), card_transactions(self.src, lookups=self)])
+            self._postings = rows if self.latest is None else stage(rows, fresh_store(self.src.spark, "postings"))
+        return self._postings
 
     @property
     def taxonomy(self) -> DataFrame:
@@ -144,7 +168,7 @@ def deposit_transactions(
     src: Sources, as_of=DEFAULT_AS_OF, strict: bool = False, lookups: Lookups | None = None
 ) -> DataFrame:
     """Deposit legs in the ledger shape, internal transfer legs carrying their other leg."""
-    return pair_legs(enriched_deposit_legs(src, as_of, lookups), strict=strict)
+    return pair_legs((lookups or Lookups(src)).deposit_legs(as_of), strict=strict)
 
 
 def term_deposit_transactions(src: Sources, lookups: Lookups | None = None) -> DataFrame:
@@ -254,10 +278,6 @@ def card_transactions(src: Sources, card_group: str = DEFAULT_CARD_GROUP, lookup
 def unified_ledger(src: Sources, as_of=DEFAULT_AS_OF, lookups: Lookups | None = None) -> DataFrame:
     """The 23-column ledger: deposit, term-deposit and card transactions stacked."""
     lookups = lookups or Lookups(src)
-    return union_all(
-        [
-            deposit_transactions(src, as_of, lookups=lookups),
-            term_deposit_transactions(src, lookups),
-            card_transactions(src, lookups=lookups),
-        ]
-    ).select(*LEDGER_SCHEMA.fieldNames())
+    return union_all([deposit_transactions(src, as_of, lookups=lookups), lookups.postings]).select(
+        *LEDGER_SCHEMA.fieldNames()
+    )

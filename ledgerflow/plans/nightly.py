@@ -16,18 +16,9 @@ from ledgerflow.plans import history as hi
 from ledgerflow.plans import marts as mt
 from ledgerflow.session import fresh_store
 from ledgerflow.sources import storage
-from ledgerflow.sources.schemas import LEDGER_SCHEMA
 from ledgerflow.sources.tables import Sources
 
 
-class StagedInputs(fl.FlowInputs):
-    """Flow inputs whose ledger is read from a staged table."""
-
-    def __init__(self, src: Sources, as_of, ledger: DataFrame):
-        super().__init__(src, as_of)
-        self._ledger = ledger
-
-
 def run_nightly(spark: SparkSession, base: str, store: str, as_of, run_time=None) -> DataFrame:
     """Run one night at ``as_of`` against the stored tables below ``store``.
 
@@ -44,20 +35,13 @@ def run_nightly(spark: SparkSession, base: str, store: str, as_of, run_time=None
     mt.publish_view(inputs.flags(), "account_mfi_flags")
     mt.publish_view(inputs.directory, "institution_directory")
 
-    ledger_path = f"{store}/unified_ledger"
-    inputs.ledger.write.mode("overwrite").parquet(ledger_path)
-    ledger = mt.publish_view(spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path), "unified_ledger")
-    staged = StagedInputs(src, as_of, ledger)
-
-    snapshot_path = f"{store}/daily_flows_snapshot"
-    storage.write_snapshot(fl.daily_flows_snapshot(staged), snapshot_path)
-    snapshot = storage.read_table(spark, snapshot_path)
-    snapshot = snapshot.select(*fl.daily_flows_snapshot(staged).columns)
+    mt.publish_view(inputs.store_ledger(f"{store}/unified_ledger"), "unified_ledger")
+    snapshot = fl.stored_snapshot(inputs, f"{store}/daily_flows_snapshot")
     hi.change_log_run(spark, snapshot, f"{store}/flow_change_log", run_time)
-    hi.merge_run(spark, fl.daily_flows_long_run(staged), f"{store}/flows_long", run_time)
-    hi.merge_run(spark, fl.daily_flows_wide_run(staged), f"{store}/flows_wide", run_time)
+    hi.merge_run(spark, fl.daily_flows_long_run(inputs), f"{store}/flows_long", run_time)
+    hi.merge_run(spark, fl.daily_flows_wide_run(inputs), f"{store}/flows_wide", run_time)
 
-    log = storage.read_table(spark, f"{store}/flow_change_log")
+    log = hi.read_log(spark, f"{store}/flow_change_log")
     long_table = storage.read_table(spark, f"{store}/flows_long")
     wide_table = storage.read_table(spark, f"{store}/flows_wide")
     mt.publish_view(snapshot, "daily_flows_snapshot")

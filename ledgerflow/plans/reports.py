@@ -10,15 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import flow_direction, trim_ws, utc_instant
+from ledgerflow.operators.conform import union_all
 from ledgerflow.operators.graph import connected_components
 from ledgerflow.operators.lookups import account_flags, institution_directory
 from ledgerflow.operators.pairing import pair_legs, transfer_leg_counts as _leg_counts
 from ledgerflow.plans import flows as fl
 from ledgerflow.plans import ledger as lg
+from ledgerflow.session import fresh_store
 from ledgerflow.sources.schemas import SOURCE_SCHEMAS, WIDE_TYPES
-from ledgerflow.sources.tables import Sources
+from ledgerflow.sources.storage import stage
+from ledgerflow.sources.tables import FrameSources, Sources, source_path
 
 AS_OF = lg.DEFAULT_AS_OF
+
+
 def _zero() -> Column:
     return F.lit(0).cast("decimal(28,2)")
 
@@ -259,32 +264,32 @@ def _checked(src: Sources, feed: str, as_of) -> DataFrame:
     return grouped.withColumn("_failed", F.filter(failed, lambda x: x.isNotNull()))
 
 
-def feed_validation(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
-    """Quarantine report: one row per distinct failing raw row and failed check."""
+def feed_validation(spark: SparkSession, base: str, as_of=AS_OF, store: str | None = None) -> DataFrame:
+    """The quarantine table: one row per distinct failing raw row and failed check.
+
+    It is stored below ``store``, beside the checked rows of each feed, from which
+    ``clean_sources`` passes the clean ones on to the ledger.
+    """
+    store = store or fresh_store(spark, "feed_validation")
     src = Sources(spark, base)
-    parts = []
+    failing = []
     for feed in FEED_TIME:
-        checked = _checked(src, feed, as_of)
+        checked = stage(_checked(src, feed, as_of), source_path(f"{store}/checked", feed))
         ref = F.col("transaction_id") if feed.startswith("deposits") else F.lit(None).cast("string")
-        parts.append(
-            checked.select(
-                F.lit(feed).alias("feed"),
-                ref.alias("row_ref"),
-                F.explode("_failed").alias("check"),
-                "occurrences",
-            )
+        failing.append(
+            checked.select(F.lit(feed).alias("feed"), ref.alias("row_ref"), F.explode("_failed").alias("check"), "occurrences")
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return stage(union_all(failing), f"{store}/quarantine")
 
 
-def clean_feed_rows(spark: SparkSession, base: str, feed: str, as_of=AS_OF) -> DataFrame:
-    """Raw rows of ``feed`` passing every check, each once per occurrence."""
-    checked = _checked(Sources(spark, base), feed, as_of).where(F.size("_failed") == 0)
-    cols = SOURCE_SCHEMAS[feed].fieldNames()
-    return checked.select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("occurrences").cast("int"))).alias("_c")).select(*cols)
+def clean_sources(spark: SparkSession, base: str, store: str) -> Sources:
+    """The tables below ``base``, the four feeds cut to the rows that passed every check
+    of the ``feed_validation`` stored below ``store``."""
+    clean = {}
+    for feed in FEED_TIME:
+        checked = spark.read.parquet(source_path(f"{store}/checked", feed))
+        clean[feed] = checked.where(F.size("_failed") == 0).select(*SOURCE_SCHEMAS[feed].fieldNames())
+    return FrameSources(spark, base, clean)
 
 
 def approx_distinct_accounts_daily(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
@@ -325,7 +330,7 @@ def approx_heavy_counterparties(spark: SparkSession, base: str, as_of=AS_OF, sha
 
 def transfer_account_components(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     """Clusters of accounts connected by paired internal transfers, chains of any length."""
-    paired = pair_legs(lg.enriched_deposit_legs(Sources(spark, base), as_of), paired_only=True)
+    paired = pair_legs(lg.Lookups(Sources(spark, base)).deposit_legs(as_of), paired_only=True)
     edges = paired.select(F.col("src_account_number").alias("src"), F.col("dst_account_number").alias("dst")).where(
         F.col("src").isNotNull() & F.col("dst").isNotNull()
     )

@@ -94,13 +94,14 @@ def overwrite_days(df: DataFrame, path: str, partition: str = DAY) -> None:
     )
 
 
-def append_rows(df: DataFrame, path: str, partition: str = DAY) -> None:
-    """Append ``df`` to the day-partitioned table (created when absent)."""
+def append_rows(df: DataFrame, path: str, partition: str = DAY, within: Sequence[str] = ()) -> None:
+    """Append ``df`` to the day-partitioned table (created when absent); ``within`` names
+    further partition columns below the day."""
     (
         _clustered(df, partition)
         .write.mode("append")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy(partition)
+        .partitionBy(partition, *within)
         .parquet(path)
     )
 

@@ -2,7 +2,8 @@
 
 import pytest
 
-from ledgerflow.plans import jobs
+from ledgerflow.plans import flows, jobs
+from ledgerflow.sources.tables import Sources
 
 FORBIDDEN = ["PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -13,7 +14,7 @@ def physical(df):
 
 @pytest.mark.parametrize(
     "name",
-    ["daily_flows_snapshot", "deposit_transactions", "strict_leg_pairing", "unified_ledger", "account_monthly_activity"],
+    ["row_fingerprint", "deposit_transactions", "strict_leg_pairing", "unified_ledger", "account_monthly_activity"],
 )
 def test_no_python_or_product_joins(spark, small, name):
     from ledgerflow.plans import reports
@@ -42,11 +43,26 @@ def test_lookup_scans_read_only_needed_columns(spark, small):
     plan = physical(jobs.institution_directory(spark, small))
     scan = [line for line in plan.splitlines() if "bsb_directory" in line][0]
     assert "ReadSchema: struct<bsb_number:string,fi_name:string>" in scan
-    plan = physical(jobs.daily_flows_snapshot(spark, small))
+    plan = physical(flows.daily_flows_snapshot(flows.FlowInputs(Sources(spark, small))))
     monthly = [line for line in plan.splitlines() if "customer_monthly" in line][0]
     assert "summary_date" in monthly and "EqualTo(summary_date" in monthly
 
 
+def test_each_deposit_feed_is_enriched_once(spark, small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        enriched = physical(jobs.enriched_deposit_legs(spark, small))
+        paired = physical(jobs.deposit_transactions(spark, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for feed in ("deposits_classic", "deposits_plus"):
+        scans = [line for line in enriched.splitlines() if "FileScan" in line and f"{feed}.parquet" in line]
+        assert len(scans) == 1 and feed not in paired
+    # Legs without a payment id are a branch of their own, without a join.
+    assert "isnull(transaction_puid" in paired
+
+
 def test_change_log_windows_partition_by_day_and_key(spark):
     import datetime as dt
 

@@ -46,8 +46,8 @@ def log_path(spark, tmp_path_factory):
     for run, at in enumerate(RUNS):
         hi.change_log_run(spark, snapshot(spark, run), path, at)
         if run == 3:
-            after_t4 = storage.read_table(spark, path).count()
-    assert storage.read_table(spark, path).count() == after_t4
+            after_t4 = hi.read_log(spark, path).count()
+    assert hi.read_log(spark, path).count() == after_t4
     return path
 
 
@@ -56,14 +56,14 @@ def amounts(df, key_col="src_fi"):
 
 
 def test_log_has_twelve_rows_and_tombstones(spark, log_path):
-    log = storage.read_table(spark, log_path)
+    log = hi.read_log(spark, log_path)
     assert log.count() == 12
     dead = {(r.row_key, r._insert_time.day) for r in log.where(F.col("_deleted_flg") == 1).collect()}
     assert dead == {("deleted", 3), ("recreated", 2)}
 
 
 def test_current_and_initial_views(spark, log_path):
-    log = storage.read_table(spark, log_path)
+    log = hi.read_log(spark, log_path)
     assert amounts(mt.current_flows(log)) == {"steady": 10, "restated": 20, "reverted": 10, "recreated": 30, "late": 40}
     assert amounts(mt.initial_flows(log)) == {"steady": 10, "restated": 10, "reverted": 10, "late": 40}
     assert amounts(mt.initial_flows_after_last_delete(log)) == {
@@ -71,14 +71,14 @@ def test_current_and_initial_views(spark, log_path):
 
 
 def test_history_intervals_chain_without_gaps(spark, log_path):
-    h = mt.flow_history(storage.read_table(spark, log_path)).where(F.col("_id") == "restated").orderBy("_eff_from").collect()
+    h = mt.flow_history(hi.read_log(spark, log_path)).where(F.col("_id") == "restated").orderBy("_eff_from").collect()
     assert [int(r.transaction_amount) for r in h] == [10, 20]
     assert h[0]._eff_to == h[1]._eff_from - dt.timedelta(microseconds=1)
     assert h[1]._eff_to is None
 
 
 def test_known_at_and_restatements(spark, log_path):
-    log = storage.read_table(spark, log_path)
+    log = hi.read_log(spark, log_path)
     at_t2 = mt.flows_known_at(log, "2024-02-02T12:00:00+00:00")
     assert {r._id: int(r.transaction_amount) for r in at_t2.collect()} == {
         "steady": 10, "restated": 20, "reverted": 20, "deleted": 10}
@@ -91,13 +91,30 @@ def test_rerun_with_same_time_is_idempotent(spark, log_path, tmp_path):
     path = str(tmp_path / "log")
     for run, at in enumerate(RUNS[:3]):
         hi.change_log_run(spark, snapshot(spark, run), path, at)
-    before = sorted(map(tuple, storage.read_table(spark, path).collect()), key=repr)
+    before = sorted(map(tuple, hi.read_log(spark, path).collect()), key=repr)
     hi.change_log_run(spark, snapshot(spark, 2), path, RUNS[2])
-    assert sorted(map(tuple, storage.read_table(spark, path).collect()), key=repr) == before
+    assert sorted(map(tuple, hi.read_log(spark, path).collect()), key=repr) == before
     with pytest.raises(hi.RunOrderError):
         hi.change_log_run(spark, snapshot(spark, 1), path, RUNS[1])
 
 
+def test_half_written_run_stays_unseen_and_files_stay_as_they_are(spark, tmp_path):
+    path = tmp_path / "log"
+    for run, at in enumerate(RUNS[:2]):
+        hi.change_log_run(spark, snapshot(spark, run), str(path), at)
+    before = sorted(map(tuple, hi.read_log(spark, str(path)).collect()), key=repr)
+    files = {f: f.stat().st_mtime_ns for f in path.rglob("*.parquet")}
+    # A run that stopped before it was entered left some of its rows.
+    rows = change_set(None, snapshot(spark, 2)).withColumn("_insert_time", F.lit(RUNS[2]))
+    hi.append_attempt(rows.limit(2), str(path))
+    assert sorted(map(tuple, hi.read_log(spark, str(path)).collect()), key=repr) == before
+    hi.change_log_run(spark, snapshot(spark, 2), str(path), RUNS[2])
+    hi.change_log_run(spark, snapshot(spark, 2), str(path), RUNS[2])
+    third = [r for r in hi.read_log(spark, str(path)).collect() if r._insert_time.day == 3]
+    assert {(r.row_key, r._deleted_flg) for r in third} == {("reverted", 0), ("deleted", 1)} and len(third) == 2
+    assert all(f.stat().st_mtime_ns == t for f, t in files.items())
+
+
 def test_merge_keeps_vanished_keys_and_restamps(spark, tmp_path):
     path = str(tmp_path / "long")
     for run, at in enumerate(RUNS):
