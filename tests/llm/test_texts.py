@@ -112,6 +112,17 @@ def test_leaks_survive_replaced_words(spark):
     assert [(x.doc_id, x.item_id, x.start_word, x.n_same) for x in got] == [(1, 7, 1, 28)]
 
 
+def test_leaks_of_parts_and_of_short_items(spark):
+    r = random.Random(3)
+    item = [f"w{r.randint(0, 5000)}" for _ in range(59)]
+    brief = item[:20]
+    texts = [["x", *item[:45], "y"], item[30:], [*brief[:10], "added", *brief[10:]], [*"see one two three now".split()], ["one", "two"]]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(brief)), (9, "One, two, three!")], "item_id long, text string")
+    got = {(x.doc_id, x.item_id): (x.start_word, x.n_same) for x in decontaminate.leaks(docs, items).collect()}
+    assert got == {(0, 7): (1, 45), (0, 8): (1, 20), (1, 7): (-30, 29), (2, 7): (0, 20), (2, 8): (0, 20), (3, 9): (1, 3)}
+
+
 def test_licences_in_other_spellings(spark):
     texts = ["Some text\nReleased under the MIT Licence!\nmore", "Copyright 2020 A. Person\n\n" + "\n".join(licences.TEXTS["ISC"]), "under the bridge"]
     docs = [(i + 10, text, "", 1) for i, text in enumerate(texts)]
