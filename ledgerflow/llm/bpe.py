@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding with a compiled lexicon of frequent words.
 
 1. One aggregation counts the words of all documents: a space and what follows up to the next.
-2. The most frequent ones are encoded once and compiled into a minimal acyclic automaton:
+2. The most frequent ones of ordinary length are encoded once and compiled into a minimal acyclic automaton:
    words that end alike share the states of their ends. Each edge holds how many words come
    before it, so that the sum along a word's path is its number, and the number leads to its
    ids. The automaton is one flat file in the cluster's shared folder, which Spark hands to
@@ -39,6 +39,8 @@ from ledgerflow.session import fresh_store
 TOKENIZER = "byte_bpe_50k.json"
 #: How many of the most frequent words the lexicon holds.
 LEXICON_WORDS = 50_000
+#: Longer words, in bytes, stay out of it and are merged where they occur.
+LEXICON_BYTES = 128
 #: Entries of a worker's own caches before they start anew.
 CACHE_WORDS = 400_000
 #: Words up to this many bytes are merged by scanning them, longer ones through a heap.
@@ -251,8 +253,9 @@ class Coder:
 
 
 def frequent_words(documents: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
-    """The ``most`` frequent words that follow a space, in all documents; equal counts in the words' order."""
+    """The ``most`` frequent words of up to ``LEXICON_BYTES`` that follow a space, in all documents; equal counts in the words' order."""
     words = documents.select(F.explode(F.slice(F.split("text", " "), 2, 2**31 - 1)).alias("word")).where("word != ''")
+    words = words.where(F.octet_length("word") <= LEXICON_BYTES)
     return [row["word"] for row in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).collect()]
 
 

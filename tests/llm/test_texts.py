@@ -93,6 +93,14 @@ def test_bpe_equals_the_library(spark):
         assert got[doc_id].decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_bpe_of_repeated_long_words(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER)
+    text = f"see {'漢字' * 1000} and {'ab' * 2000}"
+    ids = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    got = bpe.round_trip(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string"), path).collect()
+    assert [np.frombuffer(bytes(x.ids), "<u4").tolist() for x in got] == [ids, ids]
+
+
 def test_toxicity_is_learnt_from_parts_of_words():
     r = random.Random(4)
     clean = [" ".join(r.choice(["river", "stone", "cloud", "lamp"]) for _ in range(30)) for _ in range(120)]
