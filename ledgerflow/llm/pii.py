@@ -46,10 +46,21 @@ LOOKALIKE = re.compile("[" + "".join(re.escape(chr(code)) for code in sorted(LOO
 
 DIGITS = {word: str(i) for i, word in enumerate("zero one two three four five six seven eight nine".split())}
 DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
+COUNTRIES = """
+    ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg
+    ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg gh gi
+    gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw
+    ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng
+    ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn
+    so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws
+    ye yt za zm zw
+""".split()
 #: Ends of domains that tell a spelled address from a sentence.
-ENDING = "(?:com|org|net|edu|gov|info|biz|io|co|eu|uk|de|fr|es)"
+ENDING = f"(?:com|org|net|edu|gov|info|biz|{'|'.join(COUNTRIES)})"
+#: A dot that a sentence speaks of, as in "look at the dot in the middle": these endings are words too.
+SPOKEN = r"(?:an?|the|this|that|each|every)\s+dot\s+(?:am|as|at|be|by|do|in|is|it|me|my|no|so|to|us)\b"
 DISGUISE = re.compile(
-    rf"""(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|\s+at\s+(?=[a-z0-9-]+{DOT}(?:[a-z0-9-]+{DOT})?{ENDING}\b))
+    rf"""(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|\s+at\s+(?!{SPOKEN})(?=[a-z0-9-]+{DOT}(?:[a-z0-9-]+{DOT})?{ENDING}\b))
     |(?P<dot>{DOT})
     |(?P<plus>\bplus\s+(?=[0-9]|(?:{'|'.join(DIGITS)})\b))
     |\b(?P<digit>{'|'.join(DIGITS)})\b
@@ -57,7 +68,7 @@ DISGUISE = re.compile(
     re.VERBOSE | re.IGNORECASE,
 )
 #: What every disguise holds; most texts are done after looking for these.
-TRACE = re.compile(rf"[\[({{<]\s*(?:at|dot|@|\.)\s*[\])}}>]|\b(?:dot|{'|'.join(DIGITS)})\b|[­​-‍⁠﻿]", re.IGNORECASE)
+TRACE = re.compile(rf"[\[({{<]\s*(?:at|dot|@|\.)\s*[\])}}>]|\bplus\s+[0-9]|\b(?:dot|{'|'.join(DIGITS)})\b|[­​-‍⁠﻿]", re.IGNORECASE)
 
 
 def _luhn(digits: str) -> bool:

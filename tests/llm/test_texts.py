@@ -65,6 +65,9 @@ def test_emails_equal_the_plain_pattern():
         ("４１１１ １１１１ １１１１ １１１１", ["card"]),
         ("10 dot 0 dot 0 dot 1", ["ip"]),
         ("we met at the dot on the map", []),
+        ("look at the dot in the middle", []),
+        ("call plus 44 20 7946 0958", ["phone"]),
+        ("jane at example dot nl", ["email"]),
         (None, []),
     ],
 )
@@ -74,6 +77,13 @@ def test_disguised_identifiers(text, found):
     assert [pii.KINDS[kind] for kind, *_ in spans] == found
 
 
+@pytest.mark.parametrize(
+    "text", ["a (at) b", "a [@] b", "a at b dot com", "a {dot} b", "a < . > b", "a dot b", "plus 4", "plus four", "seven", "a\u200bb", "a\u00adb"]
+)
+def test_every_disguise_leaves_a_trace(text):
+    assert pii.DISGUISE.search(text) and pii.TRACE.search(text)
+
+
 def test_masks_and_odd_rows(spark):
     assert pii.mask("to a@b.co, +1 (555) 010-9999") == "to [EMAIL], [PHONE]"
     assert pii.scan(spark.createDataFrame(ODD, SCHEMA)).where("spans != ''").count() == 0
