@@ -3,7 +3,7 @@
 A vector is described by its nearest reference points (pivots), in order. Close vectors see the
 same pivots nearest, so each vector enters the inverted lists of its ``NEAREST`` pivots, and two
 vectors of a list are a candidate pair if they share at least ``SHARED`` pivots. Pairs are counted
-in the list of the first pivot that they share.
+in the list of the lowest-numbered pivot that they share, which is the same from either side.
 
 Equal vectors collapse first. A list is cut into blocks of at most about ``BLOCK`` vectors, and each
 pair of blocks is one group of bounded size, compared by matrix products; a list of any length
@@ -101,8 +101,8 @@ def _compare(cosine: float):
         for at in range(0, len(i), 1 << 17):
             a, b = i[at : at + (1 << 17)], j[at : at + (1 << 17)]
             same = (near[a][:, :, None] == near[b][:, None, :]).any(axis=2)
-            first = near[a, same.argmax(axis=1)]
-            ok = (same.sum(axis=1) >= min(SHARED, near.shape[1])) & (first == pivot)
+            lowest = np.where(same, near[a], np.iinfo(near.dtype).max).min(axis=1)
+            ok = (same.sum(axis=1) >= min(SHARED, near.shape[1])) & (lowest == pivot)
             a, b = a[ok], b[ok]
             np.add.at(links, a, weight[b])
             np.add.at(links, b, weight[a])

@@ -21,6 +21,18 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in (301, 302, 303, 304))
 
 
+def test_vector_links_do_not_depend_on_the_blocks(spark, monkeypatch):
+    r = np.random.default_rng(5)
+    centres = r.normal(size=(100, 16))
+    rows = [(i, (centres[i % 100] + r.normal(size=16) * 0.1).tolist(), 0) for i in range(800)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = []
+    for block in (1024, 60):
+        monkeypatch.setattr(vectors, "BLOCK", block)
+        found.append(sorted(vectors.near_duplicates(table).collect()))
+    assert found[0] == found[1]
+
+
 def test_longest_rule_wins(spark):
     pages = [
         (1, "http://A.Example.org/es/1", "example.org/es/"), (2, "https://x.org/es/1?q", "org/"), (3, "http://x.com/fr", None),
