@@ -6,8 +6,9 @@ are smoothed towards the model of all URLs. A URL's score is the difference of i
 per character. The score that lies as many standard deviations from the mean of either training
 class is the threshold.
 
-URLs that rules accept or reject train the models. Counts cover all of them and are kept for at most ``SLOTS`` hashed strings, so the model is small
-enough to broadcast at any scale. Everything runs on built-in functions.
+URLs that rules accept or reject train the models. Counts cover all of them and are kept for each
+string by itself, so the model grows with the URLs. It is joined once with the distinct ends of
+what precedes a character, not with every character. Everything runs on built-in functions.
 
 Odd rows: a null URL, or one without ``://``, has an empty host and path, fits no rule and scores 0.
 Repeated rows are judged alike. Without URLs of both kinds all scores are 0 and the verdict is allow.
@@ -27,7 +28,7 @@ RULES = [
     ("com/fr/", "allow"),
     ("com/de/", "block"),
 ]
-ORDER, SLOTS, PRIOR = 4, 1 << 17, 2.0
+ORDER, PRIOR = 4, 2.0
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -54,43 +55,43 @@ def with_rule(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
 
 
 def _places(urls: DataFrame) -> DataFrame:
-    """A row for each character of ``text``, with the slots of the strings of 1 to ORDER + 1
-    characters that end there (s0, s1, ...), and a row without slots for an empty text."""
+    """A row for each character of ``text``, with ``tail``, it and up to ORDER characters before it,
+    and a row without a tail for an empty text."""
     text, i = F.col("text"), F.col("_at")
     places = urls.withColumn("_at", F.explode_outer(F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text)))))
-    slots = {
-        f"s{k}": F.when(i > k, F.pmod(F.xxhash64(F.substring(text, i - k, F.lit(k + 1))), F.lit(SLOTS)).cast("int"))
-        for k in range(ORDER + 1)
-    }
-    before = {f"c{k}": F.when(i > k, F.pmod(F.xxhash64(F.substring(text, i - k, F.lit(k))), F.lit(SLOTS)).cast("int")) for k in range(ORDER + 1)}
-    return places.withColumns(slots | before)
+    return places.withColumn("tail", F.substring(text, F.greatest(i - ORDER, F.lit(1)), F.least(i, F.lit(ORDER + 1)))).drop("_at")
+
+
+def _ends() -> Column:
+    """The strings of 1 and more characters that end where ``tail`` does."""
+    return F.explode(F.transform(F.sequence(F.lit(1), F.length("tail")), lambda k: F.substring(F.col("tail"), -k, k))).alias("string")
 
 
 def train(urls: DataFrame) -> DataFrame:
-    """Per slot: the log of how much likelier its last character is, after the others, in an accepted URL.
+    """Per ``string``: the log of how much likelier its last character is, after the others, in an accepted URL.
 
     ``urls`` has ``text`` and ``decision``."""
-    pairs = F.array(*(F.struct(F.col(f"s{k}").alias("slot"), F.col(f"c{k}").alias("context")) for k in range(ORDER + 1)))
-    seen = _places(urls).select("decision", F.inline(pairs)).where("slot is not null")
     good = F.count_if(F.col("decision") == "allow")
-    counts = seen.groupBy("slot", "context").agg(good.alias("good"), (F.count("*") - good).alias("bad"))
+    tails = _places(urls).where("tail is not null").groupBy("tail").agg(good.alias("good"), (F.count("*") - good).alias("bad"))
+    counts = tails.select(_ends(), "good", "bad").groupBy("string").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    counts = counts.withColumn("context", F.substring(F.col("string"), F.lit(1), F.length("string") - 1))
     contexts = counts.groupBy("context").agg(F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
     share = (F.col("good") + F.col("bad")) / (F.col("all_good") + F.col("all_bad"))
     ratio = F.log((F.col("good") + PRIOR * share) / (F.col("all_good") + PRIOR)) - F.log(
         (F.col("bad") + PRIOR * share) / (F.col("all_bad") + PRIOR)
     )
-    return counts.join(contexts, "context").groupBy("slot").agg(F.avg(ratio).alias("ratio"))
+    return counts.join(contexts, "context").select("string", ratio.alias("ratio"))
 
 
 def scored(pages: DataFrame, model: DataFrame) -> DataFrame:
     """Adds ``score``, the models' log-likelihood difference per character of ``text``."""
     columns = pages.columns
+    tails = _places(pages.select("text")).where("tail is not null").select("tail").distinct()
+    longest = tails.select("tail", _ends()).join(model, "string").groupBy("tail").agg(F.max_by("ratio", F.length("string")).alias("ratio"))
     places = _places(pages.withColumn("_row", F.monotonically_increasing_id()))
-    for k in range(ORDER + 1):
-        # At most SLOTS rows.
-        places = places.join(F.broadcast(model.toDF(f"s{k}", f"r{k}")), f"s{k}", "left")
-    longest = F.coalesce(*(f"r{k}" for k in range(ORDER, -1, -1)), F.lit(0.0))
-    return places.groupBy("_row", *columns).agg(F.avg(longest).alias("score")).drop("_row")
+    #: Stored, so that its true size decides how it is joined.
+    places = places.join(stored(longest, "url-tails"), "tail", "left")
+    return places.groupBy("_row", *columns).agg(F.avg(F.coalesce("ratio", F.lit(0.0))).alias("score")).drop("_row")
 
 
 def judge(pages: DataFrame, rules: list[tuple[str, str]] = RULES) -> DataFrame:

@@ -1,6 +1,11 @@
 """Operators on vectors, URLs, pages and conversations. All rows are made up for the tests."""
 
+import math
+import random
+from collections import Counter
+
 import numpy as np
+import pytest
 
 from ledgerflow.llm import chat, html, urls, vectors
 
@@ -33,6 +38,31 @@ def test_vector_links_do_not_depend_on_the_blocks(spark, monkeypatch):
     assert found[0] == found[1]
 
 
+def test_url_scores_equal_a_plain_model(spark):
+    r = random.Random(8)
+    texts = [r.choice(["x.org/", "y.com/de/", "z.net/"]) + "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(400)]
+    counts, contexts = ({side: Counter() for side in ("org", "com")} for _ in range(2))
+    for text in texts:
+        for i in range(len(text) if text[2:5] != "net" else 0):
+            for k in range(max(0, i - urls.ORDER), i + 1):
+                counts[text[2:5]][text[k : i + 1]] += 1
+                contexts[text[2:5]][text[k:i]] += 1
+
+    def ratio(string):
+        share = sum(c[string] for c in counts.values()) / sum(c[string[:-1]] for c in contexts.values())
+        good, bad = ((counts[x][string] + urls.PRIOR * share) / (contexts[x][string[:-1]] + urls.PRIOR) for x in ("org", "com"))
+        return math.log(good / bad)
+
+    def score(text):
+        ends = [[text[k : i + 1] for k in range(max(0, i - urls.ORDER), i + 1)] for i in range(len(text))]
+        known = [next((x for x in end if counts["org"][x] + counts["com"][x]), None) for end in ends]
+        return sum(ratio(x) for x in known if x) / len(text)
+
+    pages = spark.createDataFrame([(i, f"http://{text}") for i, text in enumerate(texts)], "page_id long, url string")
+    got = {x.page_id: x.score for x in urls.judge(pages).collect()}
+    assert [got[i] for i in range(len(texts))] == pytest.approx([score(text) for text in texts], abs=1e-9)
+
+
 def test_longest_rule_wins(spark):
     pages = [
         (1, "http://A.Example.org/es/1", "example.org/es/"), (2, "https://x.org/es/1?q", "org/"), (3, "http://x.com/fr", None),
