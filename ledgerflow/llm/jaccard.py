@@ -98,18 +98,21 @@ def _sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
         shingles = Shingler(width)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for doc_id, named, text in zip(batch["doc_id"], batch["named"], batch["text"], strict=True):
                 found = shingles(text)
                 n, low = len(found), int(np.searchsorted(found, limit))
                 parity = np.bincount(found & (64 * BITMAP_LONGS - 1), minlength=64 * BITMAP_LONGS) & 1
                 bits = np.packbits(parity.astype(np.uint8)).view(np.int64)
                 size = prefix_size(n, percent)
                 rest = found[low : max(low, size)]
-                rows.append((doc_id, n, xxhash.xxh3_128_digest(found.tobytes()), bits, size, found[:low], rest))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "print", "bits", "size", "low", "rest"])
+                rows.append((doc_id, named, n, xxhash.xxh3_128_digest(found.tobytes()), bits, size, found[:low], rest))
+            yield pd.DataFrame(rows, columns=["doc_id", "named", "n", "print", "bits", "size", "low", "rest"])
 
-    schema = "doc_id long, n long, print binary, bits array<long>, size int, low array<long>, rest array<long>"
-    return documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInPandas(summarised, schema)
+    schema = "doc_id long, named boolean, n long, print binary, bits array<long>, size int, low array<long>, rest array<long>"
+    #: A null among the ids would turn them into floating-point numbers in pandas.
+    doc_id = F.col("doc_id").cast("long")
+    rows = documents.select(F.coalesce(doc_id, F.lit(0)).alias("doc_id"), doc_id.isNotNull().alias("named"), "text")
+    return rows.mapInPandas(summarised, schema).withColumn("doc_id", F.when(F.col("named"), F.col("doc_id"))).drop("named")
 
 
 def _prefixes(sets: DataFrame, percent: int, common: int) -> DataFrame:
@@ -230,7 +233,7 @@ def similar_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERC
     """Per row of ``documents``: doc_id, n_shingles, and component_id, the smallest id that links reach."""
     sets = stored(_sets(documents, width, percent), "sets")
     first = stored(
-        sets.where("n > 0").groupBy("print").agg(F.min_by(F.struct("doc_id", "n", "bits", "size", "low", "rest"), "doc_id").alias("doc")),
+        sets.where("n > 0 and doc_id is not null").groupBy("print").agg(F.min_by(F.struct("doc_id", "n", "bits", "size", "low", "rest"), "doc_id").alias("doc")),
         "distinct-sets",
     )
     docs = stored(_prefixes(first.select("doc.*"), percent, common).where(F.size("entries") > 0), "prefixes")
@@ -243,7 +246,8 @@ def similar_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERC
         "print", F.coalesce("component", "id").alias("component")
     )
     linked = sets.select("doc_id", "n", "print").join(named, "print", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
+        "doc_id", F.col("n").alias("n_shingles"),
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
     )
     return linked
 

@@ -43,7 +43,9 @@ def test_jaccard_groups_equal_brute_force(spark, width, percent):
 
 def test_jaccard_groups_of_odd_and_no_rows(spark):
     got = jaccard.similar_groups(spark.createDataFrame(ODD, SCHEMA)).collect()
-    assert sorted((x.doc_id, x.n_shingles, x.component_id) for x in got) == [(1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (4, 1, 4)]
+    named = sorted((x.doc_id, x.n_shingles, x.component_id) for x in got if x.doc_id is not None)
+    assert named == [(1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (4, 1, 4)]
+    assert [(x.n_shingles, x.component_id) for x in got if x.doc_id is None] == [(1, None)]
     assert jaccard.similar_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
