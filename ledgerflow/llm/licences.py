@@ -3,7 +3,8 @@
 Case, punctuation, copyright lines and equivalent spellings are taken out of a text before it
 is hashed, so "Released under the MIT License." and "Licensed under the MIT licence" are one.
 The digests of a document as a whole, of its paragraphs and of its lines are joined with those
-of the known licences, made by the same expressions.
+of the known licences, made by the same expressions. Short licences are also known by those of
+their paragraphs that no other has.
 
 Odd rows: a null or empty text holds no licence. Repeated rows with one id are reported once.
 A null id isn't reported.
@@ -11,7 +12,9 @@ A null id isn't reported.
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +36,25 @@ NOTICES = {
     "MIT": ["MIT License", "MIT"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL 2.0"],
 }
-#: Whole licences, one paragraph a line.
+BSD = [
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+]
+BSD_NAMES = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+BSD_DISCLAIMER = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. "
+    "IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) "
+    "HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+#: Long licences, a file each.
+FILES = Path(__file__).with_name("licence_texts")
+#: What may follow in such a file isn't part of the licence.
+END = "END OF TERMS AND CONDITIONS"
+#: Short whole licences, one paragraph a line.
 TEXTS = {
+    "BSD-2-Clause": [*BSD, BSD_DISCLAIMER],
+    "BSD-3-Clause": [*BSD, BSD_NAMES, BSD_DISCLAIMER],
     "MIT": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
@@ -45,7 +65,8 @@ TEXTS = {
         "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.",
     ],
 }
-COPYRIGHT = r"(?im)^\W*(?:copyright|©|\(c\)).*$"
+#: Not lines that a wrapped sentence on copyright happens to begin.
+COPYRIGHT = r"(?im)^\W*(?:copyright(?!\s+(?:notice|holder|owner|law|licen[sc]e|interest|statement|control|and|on|or|in|for|to|is|as)s?\b)|©|\(c\)|all rights reserved).*$"
 #: Letters that every text has whose canonical form is a known one; others needn't be hashed.
 MARKS = ("under", "permission", "software")
 #: Patterns in canonical text and what stands for them.
@@ -54,6 +75,11 @@ SPELLINGS = [
     (r"\b(?:this \w+ is )?(?:licensed|released|distributed|published|available) under (?:the )?(?:terms of the )?", "licensed under "),
     (r"\bversion (?=[0-9])", ""),
     (r"\bnon commercial\b", "noncommercial"),
+    (r"\bhttps\b", "http"),
+    (r"\b[1-3] (?=redistributions |neither the name )", ""),
+    (r"\bneither the name of .{1,200}? nor the names of its contributors\b", "neither the name of the holder nor the names of its contributors"),
+    (r"\bsoftware is provided by .{1,200}? as is\b", "software is provided by the holder as is"),
+    (r"\bin no event shall .{1,200}? be liable\b", "in no event shall the holder be liable"),
 ]
 
 
@@ -68,8 +94,12 @@ def canonical(text: Column) -> Column:
 def known_digests(spark: SparkSession) -> DataFrame:
     """Digest, licence and whether it is of a notice, a paragraph or a whole text."""
     rows = [(name, "notice", f"licensed under {notice}") for name, notices in NOTICES.items() for notice in notices]
-    rows += [(name, "paragraph", part) for name, parts in TEXTS.items() for part in parts]
+    shared = Counter(part for parts in TEXTS.values() for part in parts)
+    rows += [(name, "paragraph", part) for name, parts in TEXTS.items() for part in parts if shared[part] == 1]
     rows += [(name, "text", f"{title}{' '.join(parts)}") for name, parts in TEXTS.items() for title in ("", f"{name} License ")]
+    for file in sorted(FILES.glob("*.txt")):
+        text = file.read_text(encoding="utf-8")
+        rows += [(file.stem, "text", text), (file.stem, "text", text.partition(END)[0] + END)] if END in text else [(file.stem, "text", text)]
     known = spark.createDataFrame(rows, "licence string, part string, text string")
     return known.select("licence", "part", F.sha2(canonical(F.col("text")), 256).alias("digest")).distinct()
 

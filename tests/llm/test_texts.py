@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -148,3 +149,15 @@ def test_licences_in_other_spellings(spark):
     docs = [(i + 10, text, "", 1) for i, text in enumerate(texts)]
     got = licences.licences(spark.createDataFrame(docs + ODD, SCHEMA)).collect()
     assert sorted((x.doc_id, x.licence) for x in got) == [(10, "MIT"), (11, "ISC")]
+
+
+def test_whole_licences(spark):
+    whole = {file.stem: file.read_text() for file in licences.FILES.glob("*.txt")}
+    assert whole.keys() == {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"}
+    for name in ("BSD-2-Clause", "BSD-3-Clause"):
+        text = "\n\n".join(licences.TEXTS[name]).replace("THE COPYRIGHT HOLDERS AND", "A. PERSON AND").replace("2. Re", "* Re")
+        whole[name] = "Copyright (c) 2020, A. Person\nAll rights reserved.\n\n" + textwrap.fill(text, 70, replace_whitespace=False)
+    docs = spark.createDataFrame(list(enumerate(whole.values())), "doc_id long, text string")
+    got = {(x.doc_id, x.licence) for x in licences.licences(docs).where("array_contains(parts, 'text')").collect()}
+    assert got == set(enumerate(whole))
+    assert licences.licences(docs).count() == len(whole)
