@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ledgerflow.llm import chat, html, urls, vectors
@@ -38,6 +39,13 @@ def test_vector_links_do_not_depend_on_the_blocks(spark, monkeypatch):
     assert found[0] == found[1]
 
 
+def test_a_pair_counts_in_one_list_whichever_side_it_is_on():
+    rows = pd.DataFrame({"vec_id": [1, 2], "copies": 1, "embedding": [[1.0, 0.0]] * 2, "near": [[0, 1, 2, 3], [3, 2, 1, 0]]})
+    blocks = [[0, 1], [0, 1], [1, 0], [1, 0]]
+    found = [vectors._compare(0.98)((0, 2, pivot, 0, 1), rows.assign(block=block)) for pivot, block in enumerate(blocks)]
+    assert pd.concat(found).groupby("vec_id")["links"].sum().to_dict() == {1: 1, 2: 1}
+
+
 def test_url_scores_equal_a_plain_model(spark):
     r = random.Random(8)
     texts = [r.choice(["x.org/", "y.com/de/", "z.net/"]) + "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(400)]
