@@ -71,6 +71,17 @@ def blank_to_null(c: ColumnOrName) -> Column:
     return F.nullif(_col(c), F.lit(""))
 
 
+def bare_account(c: ColumnOrName) -> Column:
+    """An account number without leading zeros, by which accounts of all feeds compare."""
+    return F.ltrim(_col(c), F.lit("0"))
+
+
+def other_bank(bsb: ColumnOrName) -> Column:
+    """Whether a BSB is another institution's: given, and not one of the bank's own, which start with 01."""
+    b = _col(bsb)
+    return F.coalesce((b != "") & ~b.startswith("01"), F.lit(False))
+
+
 def trim_ws(c: ColumnOrName) -> Column:
     """Strip leading and trailing white space of any Unicode kind (tabs, no-break spaces)."""
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")

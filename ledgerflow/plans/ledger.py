@@ -100,6 +100,11 @@ def _deposit_base(feed: DataFrame, label: str, as_of) -> DataFrame:
     )
 
 
+def closed_legs(src: Sources, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Legs of both deposit feeds from the days closed by ``as_of``, before any lookup (repeats kept)."""
+    return _deposit_base(src.deposits_classic, "classic", as_of).unionByName(_deposit_base(src.deposits_plus, "plus", as_of))
+
+
 def _with_taxonomy(legs: DataFrame, taxonomy: DataFrame, on) -> DataFrame:
     t = taxonomy.select(
         F.col("portfolio").alias("src_portfolio"),

@@ -207,10 +207,7 @@ def deposit_delivery_report(spark: SparkSession, base: str) -> DataFrame:
 
 def raw_legs(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     """Closed-day legs of both deposit feeds, before any lookup (repeats kept)."""
-    src = Sources(spark, base)
-    return lg._deposit_base(src.deposits_classic, "classic", as_of).unionByName(
-        lg._deposit_base(src.deposits_plus, "plus", as_of)
-    )
+    return lg.closed_legs(Sources(spark, base), as_of)
 
 
 def transfer_leg_counts(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:

@@ -132,3 +132,32 @@ def test_null_keys_of_an_unchanged_snapshot_append_nothing(spark):
     assert change_set(rows, rows).count() == 0
     gone = change_set(rows, rows.where("row_key is not null")).collect()
     assert [(r.row_key, r._deleted_flg) for r in gone] == [(None, 1)]
+
+
+def test_restatements_take_their_first_cause(spark):
+    schema = ", ".join(f"{c} {'date' if c == 'transaction_date' else 'string'}" for c in SNAPSHOT_DIMS)
+    schema += ", transaction_amount decimal(28,2), transaction_count bigint"
+
+    def snapshot(*rows):
+        """Rows of source, destination, owner flag, amount and count, all on one day."""
+        known = [
+            {"transaction_date": dt.date(2024, 4, 10), "flow_direction": "OUT", "src_fi": src, "dst_fi": dst, "all_retail_mfi_flag": flag,
+             "transaction_amount": None if amount is None else Decimal(amount), "transaction_count": count}
+            for src, dst, flag, amount, count in rows
+        ]
+        return spark.createDataFrame([tuple(row.get(c) for c in [*SNAPSHOT_DIMS, "transaction_amount", "transaction_count"]) for row in known], schema)
+
+    old = snapshot(
+        ("same", "x", "Y", 5, 1), ("more", "x", "Y", 5, 1), ("gone", "x", "Y", 7, 1), ("moved", None, "Y", 2, 1), ("moved", "x", "Y", 3, 1),
+        ("flag", "x", "Y", 4, 2), ("flag", "y", "N", 1, 1), ("unpriced", "x", "Y", None, 1), (None, "x", "Y", 1, 1), ("both", None, "Y", 1, 1),
+    )
+    new = snapshot(
+        ("same", "x", "Y", 5, 1), ("more", "x", "Y", 5, 1), ("more", "x", "N", 0, 1), ("new", "x", "Y", 9, 1), ("moved", "x", "Y", 5, 2),
+        ("flag", "x", "N", 4, 2), ("flag", "y", "N", 1, 1), ("unpriced", "x", "Y", 0, 1), (None, "x", "Y", 1, 1), ("both", "x", "N", 1, 1),
+    )
+    got = {r.cause: (r.flows, r.old_amount, r.new_amount) for r in mt.restatement_causes(old, new).collect()}
+    assert got == {
+        "transactions": (4, Decimal("12.00"), Decimal("14.00")), "counterparty": (2, Decimal("6.00"), Decimal("6.00")),
+        "owner_flag": (1, Decimal("5.00"), Decimal("5.00")),
+    }
+    assert mt.restatement_causes(old, old).count() == 0
