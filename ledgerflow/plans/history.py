@@ -2,10 +2,15 @@
 wide rollups (second and first generations).
 
 A run is identified by its ``run_time``. Each attempt at a change-log run appends its rows
-to partitions of its own below their business day, and is entered in a small table of runs
-beside the log once all of them are written. Readers see the newest entered attempt of each
-run, so a run shows in full or not at all, a repeated run takes the place of the earlier
-attempt, and no stored file is ever rewritten.
+to partitions of its own below their business day, stores the rows that are live after it
+as a table of their own, and is entered in a small table of runs beside the log once both are
+written. Readers see the newest entered attempt of each run, so a run shows in full or not at
+all, a repeated run takes the place of the earlier attempt, and no stored file is ever
+rewritten. A run compares its snapshot with the live rows that the run before it stored, so a
+night doesn't read the log.
+
+Compaction copies the log into a folder of its own with few files a day. It is entered like an
+attempt, after which readers and later runs use the new folder and nothing reads the old one.
 """
 
 from __future__ import annotations
@@ -19,19 +24,42 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.columns import as_date, as_instant, utc_instant
-from ledgerflow.operators.versioning import TIME, change_set, live_version
-from ledgerflow.plans.flows import FlowInputs, daily_flows_long_run, daily_flows_snapshot, daily_flows_wide_run
+from ledgerflow.operators.versioning import DELETED, TIME, change_set, live_version
+from ledgerflow.plans.flows import (
+    LONG_MEASURES,
+    SNAPSHOT_DIMS,
+    FlowInputs,
+    daily_flows_long_run,
+    daily_flows_snapshot,
+    daily_flows_wide_run,
+)
 from ledgerflow.sources import storage
 from ledgerflow.sources.tables import Sources
 
 RUN_DATES = ["2024-05-01", "2024-06-01", "2024-07-01"]
 RUN_HOUR = 6
 ATTEMPT = "attempt"
+#: The attempt under which a compacted log holds the rows of all runs up to its own.
+COMPACTED = "compacted"
 RUN_SCHEMA = T.StructType(
-    [T.StructField("run", T.StringType()), T.StructField("number", T.LongType()), T.StructField(ATTEMPT, T.StringType())]
+    [
+        T.StructField("run", T.StringType()),
+        T.StructField("number", T.LongType()),
+        T.StructField(ATTEMPT, T.StringType()),
+        T.StructField("log", T.StringType()),
+        T.StructField("live", T.StringType()),
+    ]
 )
 
 
+def log_schema() -> T.StructType:
+    """Columns of the change log: those of the snapshot, the tombstone flag and the run's time."""
+    types = {"transaction_date": T.DateType(), "transaction_amount": T.DecimalType(28, 2), "transaction_count": T.LongType()}
+    columns = ["row_key", "hash_diff", *SNAPSHOT_DIMS, *LONG_MEASURES]
+    fields = [T.StructField(c, types.get(c, T.StringType())) for c in columns]
+    return T.StructType([*fields, T.StructField(DELETED, T.LongType()), T.StructField(TIME, T.TimestampType())])
+
+
 def run_time_for(as_of) -> dt.datetime:
     """The conventional run time of a nightly run: 06:00 UTC on the run day."""
     d = as_date(as_of)
@@ -43,18 +71,30 @@ class RunOrderError(ValueError):
 
 
 def _entered_runs(spark: SparkSession, log_path: str) -> list:
-    """The entered attempts of all runs, one small row for each (so bounded by the nights)."""
+    """The entered attempts of all runs in order, one small row for each (so bounded by the nights)."""
     runs = storage.read_table(spark, f"{log_path}_runs", RUN_SCHEMA)
-    return [] if runs is None else runs.collect()
+    return [] if runs is None else sorted(runs.collect(), key=lambda r: r.number)
+
+
+def _log_folder(log_path: str, runs: Sequence) -> str:
+    """Where the log lies: in the folder that the newest entry names, or at ``log_path``."""
+    return f"{log_path}_{runs[-1].log}" if runs and runs[-1].log else log_path
 
 
-def _attempts(spark: SparkSession, log_path: str, runs: Sequence) -> DataFrame | None:
-    """The log's rows of the newest attempt of each of these runs."""
-    log = storage.read_table(spark, log_path)
-    if log is None or not runs:
+def _attempts(spark: SparkSession, log_path: str, runs: Sequence, without: str | None = None) -> DataFrame | None:
+    """The log's rows of the newest attempt of each of these runs, but for the run ``without``."""
+    if not any(r.run != without for r in runs):
         return None
-    newest = {r.run: r.attempt for r in sorted(runs, key=lambda r: r.number)}
-    return log.where(F.col(ATTEMPT).isin(list(newest.values()))).drop(ATTEMPT)
+    since = max((i for i, r in enumerate(runs) if r.attempt == COMPACTED), default=-1)
+    newest = {r.run: r.attempt for r in runs[since + 1 :]}
+    # A run repeated after the compaction takes the place of its rows there.
+    replaced = [utc_instant(run) for run in {*newest, without} - {None}]
+    newest.pop(without, None)
+    log = spark.read.schema(T.StructType([*log_schema(), T.StructField(ATTEMPT, T.StringType())])).parquet(_log_folder(log_path, runs))
+    wanted = F.col(ATTEMPT).isin(list(newest.values()))
+    if since >= 0:
+        wanted = wanted | ((F.col(ATTEMPT) == COMPACTED) & ~F.col(TIME).isin(replaced))
+    return log.where(wanted).select(*log_schema().fieldNames())
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
@@ -62,13 +102,33 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
     return _attempts(spark, log_path, _entered_runs(spark, log_path))
 
 
+def read_live(spark: SparkSession, log_path: str) -> DataFrame | None:
+    """The live rows as the newest run left them; ``None`` before the first one."""
+    return _live_after(spark, log_path, _entered_runs(spark, log_path))
+
+
+def _live_after(spark: SparkSession, log_path: str, runs: Sequence, without: str | None = None) -> DataFrame | None:
+    """The live rows stored by the newest of these runs, but for the run ``without``."""
+    stored = [r.live for r in runs if r.run != without]
+    if not stored:
+        return None
+    if stored[-1] is None:
+        return live_version(_attempts(spark, log_path, runs, without))
+    return spark.read.schema(log_schema()).parquet(f"{log_path}_live/{stored[-1]}")
+
+
 def append_attempt(changes: DataFrame, log_path: str) -> str:
     """Append one attempt's rows, unseen by readers until the attempt is entered."""
     attempt = f"attempt-{uuid.uuid4().hex[:12]}"
-    storage.append_rows(changes.withColumn(ATTEMPT, F.lit(attempt)), log_path, within=[ATTEMPT])
+    folder = _log_folder(log_path, _entered_runs(changes.sparkSession, log_path))
+    storage.append_rows(changes.withColumn(ATTEMPT, F.lit(attempt)), folder, within=[ATTEMPT])
     return attempt
 
 
+def _enter(spark: SparkSession, log_path: str, *entry) -> None:
+    spark.createDataFrame([entry], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{log_path}_runs")
+
+
 def change_log_run(
     spark: SparkSession,
     snapshot: DataFrame,
@@ -88,20 +148,54 @@ def change_log_run(
     when = as_instant(run_time)
     run = when.isoformat()
     entered = _entered_runs(spark, log_path)
-    earlier = [r for r in entered if r.run != run]
-    newest = max((dt.datetime.fromisoformat(r.run) for r in earlier), default=None)
+    newest = max((dt.datetime.fromisoformat(r.run) for r in entered if r.run != run), default=None)
     if newest is not None and newest >= when:
         raise RunOrderError(f"run_time {run} does not follow the stored run {newest.isoformat()}")
-    prior = _attempts(spark, log_path, earlier)
-    live = None if prior is None else live_version(prior)
+    live = compared = _live_after(spark, log_path, entered, without=run)
     if window is not None:
         in_window = F.col("transaction_date").between(F.lit(as_date(window[0])), F.lit(as_date(window[1])))
         snapshot = snapshot.where(in_window)
-        live = None if live is None else live.where(in_window)
-    changes = change_set(live, snapshot).withColumn(TIME, utc_instant(run_time))
+        compared = None if live is None else live.where(in_window)
+    changes = change_set(compared, snapshot).withColumn(TIME, utc_instant(run_time))
     attempt = append_attempt(changes, log_path)
-    row = spark.createDataFrame([(run, len(entered), attempt)], RUN_SCHEMA)
-    row.coalesce(1).write.mode("append").parquet(f"{log_path}_runs")
+    folder = _log_folder(log_path, entered)
+    written = storage.read_table(spark, folder, log_schema().add(ATTEMPT, T.StringType()))
+    written = written.where(F.col(ATTEMPT) == attempt).drop(ATTEMPT)
+    # What is live now is decided among the rows live before and those just written.
+    storage.stage(live_version(written if live is None else live.unionByName(written)), f"{log_path}_live/{attempt}")
+    _enter(spark, log_path, run, len(entered), attempt, entered[-1].log if entered else None, attempt)
+
+
+def compact_log(spark: SparkSession, log_path: str) -> None:
+    """Rewrite the change log into few files a day, and its live rows into a table of their own.
+
+    The old folder is left as it is: nothing reads it any more once the compaction is entered, and
+    whoever keeps the storage may drop it. A compaction that stops before that changes nothing.
+    """
+    entered = _entered_runs(spark, log_path)
+    log = _attempts(spark, log_path, entered)
+    if log is None:
+        return
+    name = f"compacted-{uuid.uuid4().hex[:12]}"
+    storage.append_rows(log.withColumn(ATTEMPT, F.lit(COMPACTED)), f"{log_path}_{name}", within=[ATTEMPT])
+    storage.stage(live_version(_attempts(spark, log_path, entered)), f"{log_path}_live/{name}")
+    _enter(spark, log_path, entered[-1].run, len(entered), COMPACTED, name, name)
+
+
+def log_by_day(spark: SparkSession, log_path: str) -> DataFrame:
+    """Per business day, the log's versions and withdrawals, and the rows and amount that are live."""
+    log, live = read_log(spark, log_path), read_live(spark, log_path)
+    nothing = F.lit(0)
+    tables = {
+        "log": log.select("transaction_date", F.lit(1).alias("versions"), DELETED, nothing.alias("live"), F.lit(None).cast("decimal(28,2)").alias("amount")),
+        "live": live.select("transaction_date", nothing.alias("versions"), nothing.alias(DELETED), F.lit(1).alias("live"), F.col("transaction_amount").alias("amount")),
+    }
+    return tables["log"].unionByName(tables["live"]).groupBy("transaction_date").agg(
+        F.sum("versions").alias("versions"),
+        F.sum(DELETED).alias("withdrawals"),
+        F.sum("live").alias("live"),
+        F.coalesce(F.sum("amount"), nothing).cast("decimal(28,2)").alias("live_amount"),
+    )
 
 
 def stamp_rows(rows: DataFrame, run_time) -> DataFrame:
@@ -110,15 +204,18 @@ def stamp_rows(rows: DataFrame, run_time) -> DataFrame:
     return rows.withColumns({"_insert_time": stamp, "_update_time": stamp})
 
 
-def merge_run(spark: SparkSession, rows: DataFrame, path: str, run_time, keep_first_insert: bool = False) -> None:
-    """Upsert one run's fingerprinted rollup on ``(row_key, hash_diff)``, null-safely.
+def merge_run(spark: SparkSession, rows: DataFrame, path: str, run_time, keep_first_insert: bool = False) -> DataFrame:
+    """Upsert one run's fingerprinted rollup on ``(row_key, hash_diff)``, null-safely, and return the table.
 
     A stored row matching a new row is replaced in every column (its stamps become the
     run's), unless ``keep_first_insert`` keeps its ``_insert_time``; unmatched new rows
-    are inserted and other stored rows stay.
+    are inserted and other stored rows stay. The key hashes the business day, so only the days of
+    the new rows are read and rewritten.
     """
     keep = ["_insert_time"] if keep_first_insert else []
-    storage.merge_upsert(spark, stamp_rows(rows, run_time), path, ["row_key", "hash_diff"], keep_from_target=keep)
+    stamped = stamp_rows(rows, run_time)
+    storage.merge_upsert(spark, stamped, path, ["row_key", "hash_diff"], keep_from_target=keep, same_day=True)
+    return storage.read_table(spark, path, stamped.schema)
 
 
 def build_change_log(
@@ -150,5 +247,5 @@ def build_merged(
     first = FlowInputs(Sources(spark, base), dates[0], latest=max(map(as_date, dates)))
     for as_of in dates:
         inputs = first.for_run(as_of)
-        merge_run(spark, build(inputs), path, run_time_for(as_of), keep_first_insert)
-    return storage.read_table(spark, path)
+        merged = merge_run(spark, build(inputs), path, run_time_for(as_of), keep_first_insert)
+    return merged

@@ -189,6 +189,14 @@ def change_log_date_window(
     return _change_log(spark, base, store, "change_log_date_window", window)
 
 
+def change_log_compaction(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """The change log over the three monthly runs, compacted, summed up by business day."""
+    path = f"{_store(spark, store, 'change_log_compaction')}/flow_change_log"
+    hi.build_change_log(spark, base, path, hi.RUN_DATES)
+    hi.compact_log(spark, path)
+    return hi.log_by_day(spark, path)
+
+
 def current_flows(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Live version of every daily flow group."""
     return mt.current_flows(_change_log(spark, base, store, "current_flows"))

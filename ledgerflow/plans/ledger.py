@@ -5,8 +5,8 @@ cost centre, then taxonomy; plus: marketing code, then taxonomy), paired across
 feeds, and stacked with term-deposit and card transactions into the 23-column ledger.
 
 Lookups are joined without a hint, so adaptive execution picks broadcast or a skew-aware
-sort-merge join at run time. Enriched legs are stored before they are paired, so each feed
-is read and enriched once, however many runs of a job pair them.
+sort-merge join at run time. In a job with several runs, enriched legs are stored before they
+are paired, so each feed is read and enriched once, however many runs pair them.
 """
 
 from __future__ import annotations
@@ -49,9 +49,11 @@ class Lookups:
         self._postings = None
 
     def deposit_legs(self, as_of) -> DataFrame:
-        """Enriched deposit legs of the days closed by ``as_of``, read from storage."""
+        """Enriched deposit legs of the days closed by ``as_of``, read from storage if several runs share them."""
+        if self.latest is None:
+            return enriched_deposit_legs(self.src, as_of, self)
         if self._legs is None or as_date(as_of) > self._closed:
-            self._closed = max(as_date(as_of), as_date(self.latest or as_of))
+            self._closed = max(as_date(as_of), as_date(self.latest))
             legs = enriched_deposit_legs(self.src, self._closed, self)
             self._legs = stage(legs, fresh_store(self.src.spark, "deposit_legs"))
         return self._legs.where(F.col("transaction_datetime") < utc_instant(as_of))

@@ -15,7 +15,6 @@ from ledgerflow.plans import flows as fl
 from ledgerflow.plans import history as hi
 from ledgerflow.plans import marts as mt
 from ledgerflow.session import fresh_store
-from ledgerflow.sources import storage
 from ledgerflow.sources.tables import Sources
 
 
@@ -38,12 +37,10 @@ def run_nightly(spark: SparkSession, base: str, store: str, as_of, run_time=None
     mt.publish_view(inputs.store_ledger(f"{store}/unified_ledger"), "unified_ledger")
     snapshot = fl.stored_snapshot(inputs, f"{store}/daily_flows_snapshot")
     hi.change_log_run(spark, snapshot, f"{store}/flow_change_log", run_time)
-    hi.merge_run(spark, fl.daily_flows_long_run(inputs), f"{store}/flows_long", run_time)
-    hi.merge_run(spark, fl.daily_flows_wide_run(inputs), f"{store}/flows_wide", run_time)
+    long_table = hi.merge_run(spark, fl.daily_flows_long_run(inputs), f"{store}/flows_long", run_time)
+    wide_table = hi.merge_run(spark, fl.daily_flows_wide_run(inputs), f"{store}/flows_wide", run_time)
 
     log = hi.read_log(spark, f"{store}/flow_change_log")
-    long_table = storage.read_table(spark, f"{store}/flows_long")
-    wide_table = storage.read_table(spark, f"{store}/flows_wide")
     mt.publish_view(snapshot, "daily_flows_snapshot")
     mt.publish_view(mt.initial_flows(log), "initial_flows")
     mt.publish_view(mt.flow_history(log), "flow_history")

@@ -197,6 +197,7 @@ def merge_upsert(
     keys: Sequence[str],
     partition: str = DAY,
     keep_from_target: Sequence[str] = (),
+    same_day: bool = False,
 ) -> None:
     """Upsert ``source`` into the day-partitioned table at ``path``.
 
@@ -204,16 +205,19 @@ def merge_upsert(
     the stored rows they replace (a key may move day). The source is staged once; the
     new content of those days is written with dynamic partition overwrite, which stages
     its output and swaps the days in only at commit, so a retried task still reads the
-    stored files. Untouched days keep their files.
+    stored files. Untouched days keep their files. ``same_day`` says that a key never moves
+    to another day, so that other days than the source's needn't be searched for it.
     """
     target = read_table(spark, path)
     if target is None:
         write_snapshot(source, path, partition)
         return
     src = stage(source, staging_path(path, "source"))
-    matched_days = target.join(src.select(*keys), null_safe_on(target, src.select(*keys), keys), "left_semi").select(partition)
     source_days = set(distinct_days(src, partition))
-    replaced_days = set(distinct_days(matched_days, partition))
+    replaced_days = set()
+    if not same_day:
+        matched = target.join(src.select(*keys), null_safe_on(target, src.select(*keys), keys), "left_semi")
+        replaced_days = set(distinct_days(matched, partition))
     days = sorted(source_days | replaced_days, key=lambda d: (d is None, d))
     touched = target.where(_day_filter(days, partition))
     new_content = merged_rows(touched, src, keys, keep_from_target)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.operators.versioning import change_set
+from ledgerflow.operators.versioning import change_set, live_version
 from ledgerflow.plans import history as hi
 from ledgerflow.plans import marts as mt
 from ledgerflow.plans.flows import SNAPSHOT_DIMS
@@ -161,3 +161,64 @@ def test_restatements_take_their_first_cause(spark):
         "owner_flag": (1, Decimal("5.00"), Decimal("5.00")),
     }
     assert mt.restatement_causes(old, old).count() == 0
+
+
+def log_rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_compaction_changes_no_figure_and_no_later_run(spark, log_path, tmp_path):
+    plain, compacted = str(tmp_path / "plain"), str(tmp_path / "compacted")
+    for path in (plain, compacted):
+        for run, at in enumerate(RUNS[:3]):
+            hi.change_log_run(spark, snapshot(spark, run), path, at)
+    log, live = log_rows(hi.read_log(spark, plain)), log_rows(hi.read_live(spark, plain))
+    assert live == log_rows(live_version(hi.read_log(spark, plain)))
+    # A compaction that stopped before its end is entered nowhere.
+    hi.storage.append_rows(hi.read_log(spark, compacted).withColumn("attempt", F.lit(hi.COMPACTED)), f"{compacted}_compacted-x", within=["attempt"])
+    for _ in range(2):
+        hi.compact_log(spark, compacted)
+        assert (log_rows(hi.read_log(spark, compacted)), log_rows(hi.read_live(spark, compacted))) == (log, live)
+    files = hi.read_log(spark, compacted).inputFiles()
+    assert len(files) == 1 and "_compacted-" in files[0]
+    assert all("_live/" in f for f in hi.read_live(spark, compacted).inputFiles())
+    # The third run repeated, then two more runs.
+    for run in (2, 3, 4):
+        for path in (plain, compacted):
+            hi.change_log_run(spark, snapshot(spark, run), path, RUNS[run])
+        assert log_rows(hi.read_log(spark, compacted)) == log_rows(hi.read_log(spark, plain))
+        assert log_rows(hi.read_live(spark, compacted)) == log_rows(live_version(hi.read_log(spark, plain)))
+    assert log_rows(hi.read_log(spark, compacted)) == log_rows(hi.read_log(spark, log_path))
+    assert [tuple(r) for r in hi.log_by_day(spark, compacted).collect()] == [(DAY, 12, 2, 5, Decimal("110.00"))]
+
+
+def test_runs_compare_with_stored_live_rows_not_with_the_log(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "log")
+    hi.change_log_run(spark, snapshot(spark, 0), path, RUNS[0])
+    monkeypatch.setattr(hi, "_attempts", None)
+    hi.change_log_run(spark, snapshot(spark, 1), path, RUNS[1])
+    monkeypatch.undo()
+    assert hi.read_log(spark, path).count() == 8
+
+
+def test_merges_read_the_days_of_the_new_rows_only(spark, tmp_path):
+    path = str(tmp_path / "merged")
+    rows = snapshot(spark, 0)
+    other = rows.withColumn("transaction_date", F.lit(DAY + dt.timedelta(days=1))).withColumn("row_key", F.concat("row_key", F.lit("2")))
+    hi.merge_run(spark, rows.unionByName(other), path, RUNS[0])
+    before = {f: f.stat().st_mtime_ns for f in (tmp_path / "merged").rglob("*.parquet")}
+    merged = hi.merge_run(spark, snapshot(spark, 1), path, RUNS[1])
+    assert merged.columns == [*SCHEMA.fieldNames(), "_insert_time", "_update_time"]
+    kept = [f for f, at in before.items() if f.exists() and f.stat().st_mtime_ns == at]
+    assert kept and all("2024-01-06" in str(f) for f in kept)
+    assert merged.count() == 5 + 7
+
+
+def test_marts_over_empty_feeds_are_empty(spark, tmp_path):
+    from helpers import write_sources
+
+    from ledgerflow.plans import jobs
+
+    base = write_sources(spark, str(tmp_path / "tables"), {})
+    for job in (jobs.current_flows, jobs.initial_flows, jobs.flow_history, jobs.change_log_compaction, jobs.current_flows_wide, jobs.initial_flows_long):
+        assert job(spark, base).count() == 0
