@@ -15,8 +15,9 @@ Two documents are linked when their sets' Jaccard similarity reaches ``percent``
    shingles: the closest, and the one that most documents could join. That joins most near copies at a cost linear in their number.
 4. Documents with identical prefix and size, already joined to each other, form a group.
    Pairs of groups that share a prefix shingle, and aren't joined yet, are filtered by size,
-   by position and by their bitmaps' distance; what is left expands to its members, whose
-   whole sets are compared.
+   by position and by their bitmaps' distance; what is left expands to its members. Their
+   sketches, bitmaps that grow with the set, rule out nearly all that aren't similar, so
+   few whole sets are sent to be compared.
 
 No pair that reaches the threshold escapes: every filter is a bound, none is a sample.
 
@@ -42,6 +43,8 @@ WIDTH, PERCENT = 3, 90
 #: A shingle that more documents share than this goes to the end of the order.
 COMMON = 32
 BITMAP_LONGS = 4
+#: Shingles of a set for each 64 bits of its sketch, at most.
+SHINGLES_PER_LONG = 128
 PRIME = 0x9E3779B97F4A7C15
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -91,9 +94,13 @@ def prefix_size(n: int, percent: int) -> int:
 
 
 def _sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: id, set size ``n``, ``print`` of the whole set, ``bits``, prefix ``size``, ``low``, ``rest``."""
+    """Per document: id, set size ``n``, ``print`` of the whole set, ``bits``, ``sketch``, prefix ``size``, ``low``, ``rest``."""
     limit = int((1 << 63) * 1.25 * (100 - percent) / 100)
 
+    def parity(found: np.ndarray, longs: int) -> np.ndarray:
+        odd = np.bincount(found & (64 * longs - 1), minlength=64 * longs) & 1
+        return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
     def summarised(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingler(width)
         for batch in batches:
@@ -101,14 +108,16 @@ def _sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
             for doc_id, named, text in zip(batch["doc_id"], batch["named"], batch["text"], strict=True):
                 found = shingles(text)
                 n, low = len(found), int(np.searchsorted(found, limit))
-                parity = np.bincount(found & (64 * BITMAP_LONGS - 1), minlength=64 * BITMAP_LONGS) & 1
-                bits = np.packbits(parity.astype(np.uint8)).view(np.int64)
-                size = prefix_size(n, percent)
+                bits, size = parity(found, BITMAP_LONGS), prefix_size(n, percent)
+                longs = 1 << max(0, n // SHINGLES_PER_LONG).bit_length()
+                sketch = parity(found, longs) if longs > BITMAP_LONGS else bits
                 rest = found[low : max(low, size)]
-                rows.append((doc_id, named, n, xxhash.xxh3_128_digest(found.tobytes()), bits, size, found[:low], rest))
-            yield pd.DataFrame(rows, columns=["doc_id", "named", "n", "print", "bits", "size", "low", "rest"])
+                rows.append((doc_id, named, n, xxhash.xxh3_128_digest(found.tobytes()), bits, sketch, size, found[:low], rest))
+            yield pd.DataFrame(rows, columns=["doc_id", "named", "n", "print", "bits", "sketch", "size", "low", "rest"])
 
-    schema = "doc_id long, named boolean, n long, print binary, bits array<long>, size int, low array<long>, rest array<long>"
+    schema = (
+        "doc_id long, named boolean, n long, print binary, bits array<long>, sketch array<long>, size int, low array<long>, rest array<long>"
+    )
     #: A null among the ids would turn them into floating-point numbers in pandas.
     doc_id = F.col("doc_id").cast("long")
     rows = documents.select(F.coalesce(doc_id, F.lit(0)).alias("doc_id"), doc_id.isNotNull().alias("named"), "text")
@@ -154,6 +163,23 @@ def _distance(a: str, b: str) -> Column:
     return sum(F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(BITMAP_LONGS))
 
 
+def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches don't differ in more bits than similar sets can."""
+    both = pairs.join(sketches.toDF("a", "n", "left"), "a").join(sketches.toDF("b", "m", "right"), "b")
+    longs = F.least(F.size("left"), F.size("right"))
+
+    def folded(sketch: str) -> Column:
+        """The sketch of the same set with half as many bits, if the other one has half as many."""
+        halves = F.zip_with(F.slice(sketch, F.lit(1), longs), F.slice(sketch, longs + 1, longs), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(sketch) > longs, halves).otherwise(F.col(sketch))
+
+    differing = F.zip_with(folded("left"), folded("right"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(differing, F.lit(0), lambda total, x: total + x)
+    # Sizes more than twice apart can't be similar at any percentage from 50 on.
+    within = 2 * longs >= F.greatest(F.size("left"), F.size("right"))
+    return both.where(within & (apart * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent))).select("a", "b")
+
+
 def _verified(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets reach the threshold."""
 
@@ -233,13 +259,15 @@ def similar_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERC
     """Per row of ``documents``: doc_id, n_shingles, and component_id, the smallest id that links reach."""
     sets = stored(_sets(documents, width, percent), "sets")
     first = stored(
-        sets.where("n > 0 and doc_id is not null").groupBy("print").agg(F.min_by(F.struct("doc_id", "n", "bits", "size", "low", "rest"), "doc_id").alias("doc")),
+        sets.where("n > 0 and doc_id is not null").groupBy("print").agg(F.min_by(F.struct("doc_id", "n", "bits", "sketch", "size", "low", "rest"), "doc_id").alias("doc")),
         "distinct-sets",
     )
     docs = stored(_prefixes(first.select("doc.*"), percent, common).where(F.size("entries") > 0), "prefixes")
-    near = stored(_verified(stored(_anchored(docs, percent), "anchored"), documents, width, percent), "anchor-links")
+    sketches = first.select("doc.doc_id", "doc.n", "doc.sketch")
+    anchored = stored(_likely(_anchored(docs, percent), sketches, percent), "anchored")
+    near = stored(_verified(anchored, documents, width, percent), "anchor-links")
     joined = connected_components(near, "a", "b")
-    rest = stored(_grouped(docs, joined, percent), "group-pairs")
+    rest = stored(_likely(_grouped(docs, joined, percent), sketches, percent), "group-pairs")
     links = near.unionByName(_verified(rest, documents, width, percent))
     components = connected_components(links, "a", "b").toDF("id", "component")
     named = first.select("print", F.col("doc.doc_id").alias("id")).join(components, "id", "left").select(
