@@ -10,7 +10,8 @@ The trees are fitted on at most ``TRAINING_PAGES`` pages, in the order of a hash
 that mark their parts teach them: what lies in an article or main element belongs to the text; what
 lies in a menu, header, footer, sidebar, form, advert, notice or comment section doesn't.
 
-Odd rows: a null or empty page has an empty text. Cut-off and badly nested markup is read as far as
+Odd rows: a null or empty page has an empty text. Very long pages are read whole, in time that grows with
+their length. Cut-off and badly nested markup is read as far as
 it goes. Repeated rows are read one by one. If no page marks its parts, only their names decide.
 """
 
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import re
 from ast import literal_eval
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -33,7 +35,7 @@ TREES, DEPTH, RATE = 30, 3, 0.3
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is never running text.
-SILENT = frozenset("script style noscript template head title svg iframe object select button textarea form".split())
+SILENT = frozenset("script style noscript template head title svg iframe object select button textarea".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var".split())
 #: Which open elements a new one ends.
 ENDS = dict.fromkeys("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split(), ("p",))
@@ -49,6 +51,8 @@ BAD_NAMES = frozenset(
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
 NAMES = re.compile(r"[A-Z]?[a-z]+")
+#: A name such as "with-sidebar" says what else the page has, not what the element is.
+LAYOUT = re.compile(r"(?:^|\s)(?:with|without|has|no)-\S*")
 
 
 class Node:
@@ -71,6 +75,8 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("html", None, 0, set())]
         self.open, self.silent = [self.nodes[0]], []
+        #: Open elements by tag, so that ends without a beginning aren't looked for.
+        self.by_tag: Counter[str] = Counter()
         self.feed(html)
         self.close()
         for node in reversed(self.nodes):
@@ -91,16 +97,18 @@ class Page(HTMLParser):
         elif tag in VOID:
             self.open[-1].content.append(" " if tag in ("br", "hr") else "")
         elif tag not in ("html", "body"):
-            for i in range(len(self.open) - 1, 0, -1):
-                if self.open[i].tag in ENDS.get(tag, ()):
-                    del self.open[i:]
+            ended = ENDS.get(tag, ())
+            for i in range(len(self.open) - 1, 0, -1) if ended else ():
+                if self.open[i].tag in ended:
+                    self._end(i)
                     break
                 if self.open[i].tag not in INLINE:
                     break
-            names = {x.lower() for key, value in attrs if key in ("class", "id", "role", "itemprop") for x in NAMES.findall(value or "")}
+            names = {x.lower() for key, value in attrs if key in ("class", "id", "role", "itemprop") for x in NAMES.findall(LAYOUT.sub(" ", value or ""))}
             node = Node(tag, self.open[-1], len(self.nodes), names)
             self.open[-1].content.append(node)
             self.open.append(node)
+            self.by_tag[tag] += 1
             self.nodes.append(node)
 
     def handle_endtag(self, tag: str) -> None:
@@ -108,23 +116,33 @@ class Page(HTMLParser):
             if tag == self.silent[-1] or tag == "body":
                 self.silent.pop()
             return
-        for i in range(len(self.open) - 1, 0, -1):
+        for i in range(len(self.open) - 1, 0, -1) if self.by_tag[tag] else ():
             if self.open[i].tag == tag:
-                del self.open[i:]
+                self._end(i)
                 return
 
+    def _end(self, first: int) -> None:
+        self.by_tag.subtract(node.tag for node in self.open[first:])
+        del self.open[first:]
+
     def handle_data(self, data: str) -> None:
         if not self.silent:
             self.open[-1].content.append(data)
             self.open[-1].own += len(data.strip())
 
+    def other(self, node: Node) -> bool:
+        """Whether an element is a part beside the article. A form that holds most of the text wraps the page."""
+        if node.tag == "form":
+            return 2 * node.chars < self.nodes[0].chars
+        return node.bad or node.tag in OTHER
+
     def features(self) -> np.ndarray:
         rows, total = [], max(1, self.nodes[0].chars)
         #: What the nearest name above or at an element says it's for.
         named: list[int] = []
         for node in self.nodes:
             up = node.above or node
-            good, bad = node.good or node.tag in ARTICLE, node.bad or node.tag in OTHER
+            good, bad = node.good or node.tag in ARTICLE, self.other(node)
             named.append(-1 if bad else 1 if good else named[up.number] if named else 0)
             rows.append((
                 named[-1], node.depth, np.log1p(node.chars), node.chars / node.elements,
@@ -138,7 +156,7 @@ class Page(HTMLParser):
         marks: list[int] = []
         for node in self.nodes:
             mark = marks[node.above.number] if node.above else -1
-            if node.bad or node.tag in OTHER:
+            if self.other(node):
                 mark = 0
             elif mark != 0 and node.tag in ARTICLE:
                 mark = 1
@@ -185,14 +203,24 @@ def _value(tree: tuple, x: np.ndarray) -> np.ndarray:
     return np.where(x[:, tree[0]] <= tree[1], _value(tree[2], x), _value(tree[3], x))
 
 
-def fit(pages: list[str]) -> list[tuple]:
-    """Boosted trees that tell article elements from others, taught by the pages' own marks."""
+def fit(pages: list[str]) -> tuple[list[tuple], list[tuple]]:
+    """Boosted trees that tell article elements from others, taught by the pages' own marks.
+
+    The first are for pages that name nothing and have seen no names, the second for all others.
+    """
     read_pages = [Page(page) for page in pages]
     #: Two elements by name alone, so that there is always something of either kind.
     names = [Page('<div class="content">text</div><div class="menu">text</div>')]
     x = np.concatenate([page.features() for page in read_pages + names])
     y = np.concatenate([page.marked() for page in read_pages] + [np.array([-1, 1, 0])])
     x, y = x[y >= 0], y[y >= 0]
+    plain = x.copy()
+    plain[:, 0] = 0
+    return boosted(plain, y), boosted(x, y)
+
+
+def boosted(x: np.ndarray, y: np.ndarray) -> list[tuple]:
+    """Trees whose values add up to the odds that an element belongs to the article."""
     odds, trees = np.zeros(len(y)), []
     for _ in range(TREES):
         p = 1 / (1 + np.exp(-odds))
@@ -201,12 +229,12 @@ def fit(pages: list[str]) -> list[tuple]:
     return trees
 
 
-def main_text(html: str | None, trees: list[tuple]) -> str:
+def main_text(html: str | None, trees: tuple[list[tuple], list[tuple]]) -> str:
     if not html:
         return ""
     page = Page(html)
     x = page.features()
-    return page.text(sum(_value(tree, x) for tree in trees))
+    return page.text(sum(_value(tree, x) for tree in trees[bool(x[:, 0].any())]))
 
 
 def extract(pages: DataFrame) -> DataFrame:
