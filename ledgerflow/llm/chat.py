@@ -7,7 +7,8 @@ reference and token count are recorded. A turn is ``<|role|>content</s>``.
 
 Control strings in texts (``<|``, ``<s>``, ``</s>``, ``[INST]``, ``[/INST]``) get a backslash after
 their first character, those that have backslashes there get one more, so that removing one
-restores the text. Everything runs on built-in functions; a conversation is one row.
+restores the text. Neighbouring texts are joined before that, so none forms where two meet, and a
+role has its own letters for ``<``, ``|`` and the backslash. Everything runs on built-in functions; a conversation is one row.
 
 Odd rows: a null text or role is an empty one. Turns come by number, null first, ties by role
 and text; repeated rows stay. Rows with a null conversation id form one conversation. A part of
@@ -40,6 +41,25 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(F.lit("text"), F.coalesce(text, F.lit("")), none, none).cast(PART))
 
 
+def _joined(parts: Column) -> Column:
+    """The parts with each row of neighbouring texts as one."""
+
+    def added(done: Column, part: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        text = F.concat(F.coalesce(last["text"], F.lit("")), F.coalesce(part["text"], F.lit("")))
+        both = text_part(text)
+        meet = F.coalesce((last["kind"] == "text") & (part["kind"] == "text"), F.lit(False))
+        return F.when(meet, F.concat(F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))), both)).otherwise(
+            F.concat(done, F.array(part))
+        )
+
+    return F.when(F.size(parts) > 1, F.aggregate(parts, F.array().cast(f"array<{PART}>"), added)).otherwise(parts)
+
+
+#: Characters of a role that could be read as a control string, and what stands for them; the backslash comes last in reading.
+ROLE_LETTERS = {"\\": "\\b", "|": "\\p", "<": "\\l"}
+
+
 def _written(part: Column, number: Column) -> Column:
     kind = F.when(part["kind"].isin(*UNIT_TOKENS), part["kind"]).otherwise("document")
     placeholder = F.concat(F.lit("<|"), kind, F.lit(":"), number.cast("string"), F.lit("|>"))
@@ -57,8 +77,10 @@ def conversations(turns: DataFrame) -> DataFrame:
     """Per conversation: ``formatted`` text, ``loss`` spans (start, length) and ``attachments``.
 
     ``turns`` has conv_id, turn, role and ``parts``, a list of typed parts."""
-    role = F.regexp_replace(F.regexp_replace(F.coalesce("role", F.lit("")), r"\\", r"\\\\"), r"\|", r"\\p")
-    row = F.struct("turn", role.alias("role"), "parts")
+    role = F.coalesce("role", F.lit(""))
+    for letter, written in ROLE_LETTERS.items():
+        role = F.replace(role, F.lit(letter), F.lit(written))
+    row = F.struct("turn", role.alias("role"), _joined(F.col("parts").cast(f"array<{PART}>")).alias("parts"))
     gathered = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(row)).alias("turns"))
     flat = F.flatten(F.transform("turns", lambda turn, i: F.transform(turn["parts"], lambda part: F.struct(i.alias("turn"), part.alias("part")))))
     attached = F.filter(flat, lambda x: ~x["part"]["kind"].eqNullSafe(F.lit("text")))
@@ -111,7 +133,8 @@ def read_back(formatted: DataFrame) -> DataFrame:
     def turn(piece: Column) -> Column:
         close = F.instr(piece, "|>")
         role = F.substring(piece, F.lit(3), close - 3)
-        role = F.regexp_replace(F.regexp_replace(role, r"\\p", "|"), r"\\\\", r"\\")
+        for letter, written in reversed(ROLE_LETTERS.items()):
+            role = F.replace(role, F.lit(written), F.lit(letter))
         return F.struct(role.alias("role"), unescape(F.substring(piece, close + 2, F.length(piece))).alias("text"))
 
     masked = F.transform("loss", lambda span: unescape(F.substring("formatted", span["start"], span["length"])))

@@ -111,3 +111,47 @@ def test_attachments_are_numbered(spark):
     got = chat.conversations(turns).first()
     assert got.formatted == "<|user|>see<|image:1|><|document:2|></s><|user|><|image:3|></s>"
     assert [(x.number, x.turn, x.reference, x.tokens) for x in got.attachments] == [(1, 0, "a.png", 512), (2, 0, "b.pdf", 2400), (3, 1, "a.png", 512)]
+
+
+def test_control_strings_cannot_form_where_texts_meet(spark):
+    texts = ["<", "/s>", "[", "INST]", None, "<\\", "|x"]
+    parts = [("text", text, None, None) for text in texts]
+    parts.insert(4, ("image", None, "a.png", 1))
+    roles = ["user", "a</s>|\\p\\"]
+    turns = spark.createDataFrame([(1, i, role, parts) for i, role in enumerate(roles)], f"conv_id long, turn long, role string, parts array<{chat.PART}>")
+    got = chat.read_back(chat.conversations(turns)).first()
+    assert [x.role for x in got.turns] == roles
+    assert [x.text for x in got.turns] == [f"</s>[INST]<|image:{i}|><\\|x" for i in (1, 2)]
+
+
+BODY = "<p>" + "A long sentence about bridges that people like to read, again and again. " * 9 + "</p>"
+LINKS = "<div><a href=a>Home</a> <a href=b>News</a> <a href=c>Bridge</a></div>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<nav><a href=x>Home</a></nav><form><article>{BODY}</article></form><footer>us</footer>",
+        f"<form><input><article>{BODY}</article><footer>us</footer>",
+        f"<form><label>Your name please</label></form><article>{BODY}</article>",
+        f'<div class="post with-sidebar">{BODY}</div><div class="menu">Home</div>',
+        f"{LINKS}<div>{BODY}</div>",
+        f"<form>{LINKS}<div>{BODY}</div></form>",
+    ],
+)
+def test_articles_in_other_shapes_of_pages(page):
+    # The pages that teach the trees have menus, adverts and footers, all of them named.
+    r = random.Random(5)
+    taught = [
+        f"<nav>{LINKS}</nav><article><h1>Head</h1>{'<p>Some text about rivers and more, and then some.</p>' * r.randint(1, 9)}<div class=ad>Buy</div></article>"
+        f"<aside><ul><li><a href=x>More</a></li></ul></aside><footer><p>About us</p></footer>"
+        for _ in range(60)
+    ]
+    assert html.main_text(page, html.fit(taught)) == " ".join(BODY[3:-4].split())
+
+
+def test_broken_markup_takes_time_in_proportion(spark):
+    trees = html.fit([])
+    for page in ("<b>x" * 60_000 + "</i>" * 60_000, "<p><i>x" * 40_000):
+        assert len(html.Page(page).nodes) > 40_000
+    assert html.main_text("<b>x" * 2000, trees) is not None
