@@ -65,8 +65,19 @@ TEXTS = {
         "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.",
     ],
 }
-#: Not lines that a wrapped sentence on copyright happens to begin.
-COPYRIGHT = r"(?im)^\W*(?:copyright(?!\s+(?:notice|holder|owner|law|licen[sc]e|interest|statement|control|and|on|or|in|for|to|is|as)s?\b)|©|\(c\)|all rights reserved).*$"
+#: First words of a licence that can follow a copyright notice in its line or paragraph.
+OPENINGS = (
+    r"everyone is permitted|permission (?:is|to)\b|redistribution and|"
+    r"(?:this \w+ is )?(?:licen[sc]ed|released|distributed|published|available) under"
+)
+#: A notice begins a line, or has the word and the sign. It names years or a holder; sentences on copyright that a line happens to begin with aren't notices.
+#: It ends with its paragraph or where the licence begins, so it doesn't matter where lines break.
+COPYRIGHT = (
+    r"(?ms)(?:^\W*|(?=[Cc]opyright\s+(?:\([Cc]\)|©)))(?:(?:[Cc]opyright|COPYRIGHT)(?=\W*(?:[0-9A-Z©]|\(c\)))"
+    r"(?!(?i:\s+(?:notice|holder|owner|law|licen[sc]e|interest|statement|control|and|on|or|in|for|to|is|as)s?\b))"
+    r"|©|\([Cc]\)(?=\s*(?:[0-9]|[Cc]opyright))|(?i:all rights reserved))"
+    rf".*?(?=(?i:{OPENINGS})|\n\s*\n|\z)"
+)
 #: Letters that every text has whose canonical form is a known one; others needn't be hashed.
 MARKS = ("under", "permission", "software")
 #: Patterns in canonical text and what stands for them.
@@ -77,9 +88,9 @@ SPELLINGS = [
     (r"\bnon commercial\b", "noncommercial"),
     (r"\bhttps\b", "http"),
     (r"\b[1-3] (?=redistributions |neither the name )", ""),
-    (r"\bneither the name of .{1,200}? nor the names of its contributors\b", "neither the name of the holder nor the names of its contributors"),
-    (r"\bsoftware is provided by .{1,200}? as is\b", "software is provided by the holder as is"),
-    (r"\bin no event shall .{1,200}? be liable\b", "in no event shall the holder be liable"),
+    (r"\bneither the name of .{1,2000}? nor the names of its contributors\b", "neither the name of the holder nor the names of its contributors"),
+    (r"\bsoftware is provided by .{1,2000}? as is\b", "software is provided by the holder as is"),
+    (r"\bin no event shall .{1,2000}? be liable\b", "in no event shall the holder be liable"),
 ]
 
 
@@ -111,7 +122,8 @@ def licences(documents: DataFrame) -> DataFrame:
     pieces = documents.where("doc_id is not null").select("doc_id", F.explode(pieces).alias("piece"))
     pieces = pieces.where(reduce(Column.__or__, (F.contains(F.lower("piece"), F.lit(mark)) for mark in MARKS)))
     found = pieces.select("doc_id", F.sha2(canonical(F.col("piece")), 256).alias("digest")).join(
-        known_digests(documents.sparkSession), "digest"
+        # A few dozen rows at any size of the table of documents.
+        F.broadcast(known_digests(documents.sparkSession)), "digest"
     )
     return found.groupBy("doc_id", "licence").agg(
         F.array_sort(F.collect_set("part")).alias("parts"), F.count_distinct("digest").alias("n_pieces")

@@ -161,3 +161,14 @@ def test_whole_licences(spark):
     got = {(x.doc_id, x.licence) for x in licences.licences(docs).where("array_contains(parts, 'text')").collect()}
     assert got == set(enumerate(whole))
     assert licences.licences(docs).count() == len(whole)
+
+
+def test_licences_do_not_depend_on_line_breaks(spark):
+    whole = {file.stem: file.read_text() for file in licences.FILES.glob("*.txt")}
+    texts = [(name, re.sub(r"(?<!\n)\n(?!\s*\n)\s*", " ", text)) for name, text in whole.items()]
+    texts += [("MIT", f"{notice} {' '.join(licences.TEXTS['MIT'])}") for notice in ("Copyright (c) 2020 A. Person", "(c) 2020 A. Person. All rights reserved.")]
+    texts.append((None, "Copyright (c) 2020 A. Person. All rights reserved."))
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    got = {x.doc_id: x.licence for x in licences.licences(docs).where("array_contains(parts, 'text')").collect()}
+    assert got == {i: name for i, (name, _) in enumerate(texts) if name}
+    assert licences.licences(spark.createDataFrame([], SCHEMA)).count() == 0
