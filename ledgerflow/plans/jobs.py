@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import lookups as lk
-from ledgerflow.operators.taxonomy import product_taxonomy as _taxonomy
+from ledgerflow.operators.taxonomy import product_taxonomy as _taxonomy, sort_taxonomy
 from ledgerflow.plans import flows as fl
 from ledgerflow.plans import history as hi
 from ledgerflow.plans import ledger as lg
@@ -52,8 +52,8 @@ def institution_directory(spark: SparkSession, base: str) -> DataFrame:
 
 
 def product_taxonomy(spark: SparkSession, base: str) -> DataFrame:
-    """Category, portfolio and product group per product, sub-product and cost centre."""
-    return _taxonomy(Sources(spark, base).taxonomy_seed)
+    """Category, portfolio and product group per product, sub-product and cost centre, in display order."""
+    return sort_taxonomy(_taxonomy(Sources(spark, base).taxonomy_seed))
 
 
 def lookup_key_uniqueness(spark: SparkSession, base: str) -> DataFrame:

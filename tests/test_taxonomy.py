@@ -1,4 +1,5 @@
 from ledgerflow.operators.taxonomy import product_taxonomy
+from ledgerflow.plans import jobs
 from tests.helpers import source_frame
 
 RETAIL, COMMERCIAL = "Australia Retail Division", "Commercial Division"
@@ -88,3 +89,8 @@ def test_retail_lending_and_unmatched_rows(spark):
 def test_repeated_seed_rows_collapse(spark):
     row = seed(fum=LOAN, bu="Personal Lending")
     assert len(labels(spark, [row, row])) == 1
+
+
+def test_taxonomy_is_served_in_display_order(spark, small):
+    rows = [(r.v0, r.portfolio, r.product_group) for r in jobs.product_taxonomy(spark, small).collect()]
+    assert rows == sorted(rows, key=lambda row: [(x is not None, (x or "").encode()) for x in row]) and len(set(rows)) > 1

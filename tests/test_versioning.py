@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.operators.versioning import change_set, live_version
+from ledgerflow.operators.versioning import change_set, last_delete_times, live_version
 from ledgerflow.plans import history as hi
 from ledgerflow.plans import marts as mt
-from ledgerflow.plans.flows import SNAPSHOT_DIMS
+from ledgerflow.plans.flows import SNAPSHOT_DIMS, WIDE_DIMS, WIDE_MEASURES
 from ledgerflow.sources import storage
 
 DAY = dt.date(2024, 1, 5)
@@ -222,3 +222,24 @@ def test_marts_over_empty_feeds_are_empty(spark, tmp_path):
     base = write_sources(spark, str(tmp_path / "tables"), {})
     for job in (jobs.current_flows, jobs.initial_flows, jobs.flow_history, jobs.change_log_compaction, jobs.current_flows_wide, jobs.initial_flows_long):
         assert job(spark, base).count() == 0
+
+
+def test_withdrawals_by_key(spark, log_path):
+    rows = last_delete_times(hi.read_log(spark, log_path)).selectExpr("row_key", "unix_seconds(last_deleted_time)", "deletions")
+    assert {tuple(r) for r in rows.collect()} == {("deleted", int(RUNS[2].timestamp()), 1), ("recreated", int(RUNS[1].timestamp()), 1)}
+
+
+def test_wide_marts_show_the_newest_and_the_first_row_of_a_key(spark):
+    def row(key, value, hour, total, src):
+        known = {"row_key": key, "hash_diff": value, "transaction_date": DAY, "flow_direction": "IN", "src_fi": src, "total_amount": total}
+        return known | {"_insert_time": RUNS[0] + dt.timedelta(hours=hour)}
+
+    columns = {c: "string" for c in ["row_key", "hash_diff", *WIDE_DIMS]} | {c: "int" for c in WIDE_MEASURES}
+    columns |= {"transaction_date": "date", "_insert_time": "timestamp"}
+    # Two values of one key at one time: the greater hash is newest, the smaller one first.
+    rows = [row("a", "h1", 0, 1, "x"), row("a", "h3", 2, 3, "x"), row("a", "h2", 2, 2, "x"), row("b", "h1", 1, 7, None), row("b", "h0", 1, 8, None)]
+    table = spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], ", ".join(f"{c} {t}" for c, t in columns.items()))
+    for mart, want in ((mt.current_flows_wide, {("x", 3), ("N/A", 7)}), (mt.initial_flows_wide, {("x", 1), ("N/A", 8)})):
+        view = mt.publish_view(mart(table), "wide_mart")
+        assert view.columns == [*WIDE_DIMS, *WIDE_MEASURES]
+        assert {(r.src_fi, r.total_amount) for r in spark.table("wide_mart").collect()} == want
