@@ -52,8 +52,12 @@ def pair_legs(legs: DataFrame, strict: bool = False, paired_only: bool = False)
     out = _paired_strictly(with_puid) if strict else _paired(with_puid)
     if paired_only:
         return out.where("_paired").drop("_paired")
-    alone = legs.where(F.col(PUID).isNull()).select(*_ledger_shape(F.lit(False), lambda f: F.lit(None).cast("string")))
-    return out.drop("_paired").unionByName(alone)
+    return out.drop("_paired").unionByName(unpaired_rows(legs.where(F.col(PUID).isNull())))
+
+
+def unpaired_rows(legs: DataFrame) -> DataFrame:
+    """Legs in the ledger shape, each with its raw counterparty."""
+    return legs.select(*_ledger_shape(F.lit(False), lambda f: F.lit(None).cast("string")))
 
 
 def _paired(legs: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.functions.columns import flow_direction, sha256_hex
 from ledgerflow.operators.lookups import (
@@ -41,6 +42,12 @@ LONG_DIMS = (
     + ["transaction_type", "all_retail_mfi_flag"]
 )
 WIDE_DIMS = LONG_DIMS[:-2]
+#: Rows of ``snapshot_changes``.
+CHANGE_SCHEMA = T.StructType(
+    [T.StructField(c, T.DateType() if c == "transaction_date" else T.StringType()) for c in SNAPSHOT_DIMS]
+    + [T.StructField("transaction_amount", T.DecimalType(28, 2))]
+    + [T.StructField(c, T.LongType()) for c in ("transaction_count", "amounts")]
+)
 SNAPSHOT_KEY = side_key_fields(SNAPSHOT_SIDE) + [("all_retail_mfi_flag", False), ("transaction_type", False)]
 LONG_KEY = side_key_fields(LONG_SIDE) + [("all_retail_mfi_flag", False), ("transaction_type", False)]
 WIDE_KEY = side_key_fields(LONG_SIDE)
@@ -130,8 +137,8 @@ def _join_directory(rows: DataFrame, directory: DataFrame, how: str) -> DataFram
     return rows
 
 
-def _flow_rows(joined: DataFrame, side_fields) -> DataFrame:
-    """Date, direction and ''-as-NULL side dimensions of joined ledger rows."""
+def _flow_rows(joined: DataFrame, side_fields, *more: str) -> DataFrame:
+    """Date, direction and ''-as-NULL side dimensions of joined ledger rows, and the columns named by ``more``."""
     sides = {
         f"{side}_{f}": F.nullif(F.col(f"{side}_{f}"), F.lit(""))
         for side in ("src", "dst")
@@ -144,6 +151,7 @@ def _flow_rows(joined: DataFrame, side_fields) -> DataFrame:
         "transaction_type",
         "all_retail_mfi_flag",
         "transaction_amount",
+        *more,
     )
 
 
@@ -160,6 +168,28 @@ def daily_flows_snapshot(inputs: FlowInputs) -> DataFrame:
     )
 
 
+def snapshot_changes(inputs: FlowInputs, changes: DataFrame) -> DataFrame:
+    """What added (``change`` 1) and retracted (-1) ledger rows add to each flow of the snapshot.
+
+    ``amounts`` counts the rows that have an amount: a flow without any has a NULL sum."""
+    rows = _flow_rows(_join_lookups(changes, inputs.flags(), inputs.directory, "left"), SNAPSHOT_SIDE, "change")
+    amount, change = F.col("transaction_amount"), F.col("change")
+    return rows.groupBy(*SNAPSHOT_DIMS).agg(
+        F.sum(F.when(change < 0, -amount).otherwise(amount)).alias("transaction_amount"),
+        F.sum(change).alias("transaction_count"),
+        F.sum(F.when(amount.isNotNull(), change).otherwise(0)).alias("amounts"),
+    )
+
+
+def snapshot_of_changes(changes: DataFrame) -> DataFrame:
+    """The snapshot that all ``snapshot_changes`` add up to."""
+    total = changes.groupBy(*SNAPSHOT_DIMS).agg(*(F.sum(c).alias(c) for c in [*LONG_MEASURES, "amounts"])).where("transaction_count > 0")
+    amount = F.when(F.col("amounts") > 0, F.col("transaction_amount")).cast("decimal(28,2)")
+    return fingerprint(total.withColumn("transaction_amount", amount), SNAPSHOT_KEY, LONG_MEASURES).select(
+        "row_key", "hash_diff", *SNAPSHOT_DIMS, *LONG_MEASURES
+    )
+
+
 def stored_snapshot(inputs: FlowInputs, path: str) -> DataFrame:
     """The snapshot as the table at ``path``, partitioned by business day and replaced in
     full: days absent from the new snapshot go."""

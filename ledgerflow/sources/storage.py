@@ -18,7 +18,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,12 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return df
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table stored at ``path``, or no rows when nothing is stored there yet."""
+    stored = read_table(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
 def write_snapshot(df: DataFrame, path: str, partition: str = DAY) -> None:
     """Replace the whole day-partitioned table with ``df``."""
     (
@@ -117,6 +124,17 @@ def stage(df: DataFrame, staging_path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(staging_path)
 
 
+@contextmanager
+def staged(spark: SparkSession, df: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """``df`` written to the new ``folder`` and read by ``spark``; the folder goes when the block ends."""
+    df.write.mode("errorifexists").parquet(folder)
+    try:
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def staging_path(path: str, label: str) -> str:
     """A fresh folder beside a stored table for one write's staged rows."""
     return f"{path.rstrip('/')}_staging/{label}-{uuid.uuid4().hex[:12]}"

@@ -9,34 +9,37 @@ they recompute, so a replayed batch rewrites the same content instead of adding
 - ``stream_card_postings``: stateless conform, file sink.
 - ``stream_revision_dedup``: streaming aggregation (newest revision per key, state store),
   update mode, upserted by key into a day-partitioned table.
-- ``stream_leg_pairing``: legs stored by puid bucket; each batch re-pairs the buckets
-  it touched and replaces their output, so late second legs retract provisional rows.
-- ``stream_daily_flows``: raw rows stored per batch; each batch recomputes the snapshot
-  of the days it affects (including days of earlier legs sharing a puid with new legs)
-  and replaces those day partitions of the sink.
+- ``stream_leg_pairing``: the legs of each payment id are kept in the state store. A batch
+  pairs those payment ids that it brings legs for, and appends changes: the ledger rows that
+  now hold, and as retractions those that held before. Legs without a payment id never pair
+  and pass straight to a file sink.
+- ``stream_daily_flows``: the same changes, with term deposits and cards, are summed per
+  flow. A batch appends the sums of its changes and reads no earlier ones; the snapshot is
+  their total.
+
+State is kept on the executors' disks (RocksDB), so it may outgrow their memory. All legs of
+one payment id are one row of state: they are the few legs of one transfer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.functions.columns import utc_instant
 from ledgerflow.operators.incremental import KEY, UPDATED
-from ledgerflow.operators.pairing import pair_legs
+from ledgerflow.operators.pairing import PUID, pair_legs, unpaired_rows
 from ledgerflow.plans import flows as fl
 from ledgerflow.plans import ledger as lg
 from ledgerflow.session import configure, fresh_store
 from ledgerflow.sources import storage
-from ledgerflow.sources.schemas import LEDGER_SCHEMA, SOURCE_SCHEMAS
+from ledgerflow.sources.schemas import LEDGER_SCHEMA, LEG_COLUMNS, SOURCE_SCHEMAS
 from ledgerflow.sources.tables import FrameSources, Sources, source_path
 
-DEPOSIT_FEEDS = {"deposits_classic": "classic", "deposits_plus": "plus"}
-FLOW_FEEDS = ["deposits_classic", "deposits_plus", "term_deposit_postings", "card_postings"]
-PAIRING_BUCKETS = 256
+DEPOSIT_FEEDS = ["deposits_classic", "deposits_plus"]
+FLOW_FEEDS = [*DEPOSIT_FEEDS, "term_deposit_postings", "card_postings"]
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -59,26 +62,6 @@ def read_stream(spark: SparkSession, base: str, name: str, max_files: int | None
     return reader.parquet(stream_path(spark, source_path(base, name)))
 
 
-def envelope(spark: SparkSession, base: str, names: Sequence[str], max_files: int | None = None) -> DataFrame:
-    """One stream of several feeds: a ``_feed`` tag and one struct column per feed,
-    filled only for that feed's rows."""
-    streams = []
-    for name in names:
-        s = read_stream(spark, base, name, max_files)
-        cols = [F.lit(name).alias("_feed")]
-        for other in names:
-            schema = T.StructType(SOURCE_SCHEMAS[other].fields)
-            if other == name:
-                cols.append(F.struct(*[F.col(c) for c in schema.fieldNames()]).alias(other))
-            else:
-                cols.append(F.lit(None).cast(schema).alias(other))
-        streams.append(s.select(*cols))
-    out = streams[0]
-    for s in streams[1:]:
-        out = out.unionByName(s)
-    return out
-
-
 def _run(query_builder, checkpoint: str):
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -86,10 +69,6 @@ def _run(query_builder, checkpoint: str):
         raise q.exception()
 
 
-def _feed_rows(batch: DataFrame, name: str) -> DataFrame:
-    return batch.where(F.col("_feed") == name).select(f"{name}.*")
-
-
 # Cards -------------------------------------------------------------------------------
 
 
@@ -129,120 +108,88 @@ def stream_revision_dedup(spark: SparkSession, base: str, store: str, max_files:
 # Leg pairing -------------------------------------------------------------------------
 
 
-def _bucket(n: int) -> F.Column:
-    key = F.coalesce(F.col("transaction_puid"), F.concat(F.lit("id:"), F.col("transaction_id")))
-    return F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
+def _streamed(spark: SparkSession, base: str, names: Sequence[str], max_files: int | None) -> FrameSources:
+    """The tables below ``base``, the named ones as streams."""
+    return FrameSources(spark, base, {name: read_stream(spark, base, name, max_files) for name in names})
 
 
-def stream_leg_pairing(
-    spark: SparkSession,
-    base: str,
-    store: str,
-    as_of=lg.DEFAULT_AS_OF,
-    buckets: int = PAIRING_BUCKETS,
-    max_files: int | None = None,
-) -> DataFrame:
-    """Pair transfer legs from both deposit feeds as they stream in."""
-    legs_path = f"{store}/legs"
-    out_path = f"{store}/deposit_transactions"
-    stream = envelope(spark, base, list(DEPOSIT_FEEDS), max_files)
-
-    def pair_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        frames = {name: _feed_rows(batch, name) for name in DEPOSIT_FEEDS}
-        legs = lg.enriched_deposit_legs(FrameSources(session, base, frames), as_of)
-        legs = legs.withColumns({"_bucket": _bucket(buckets), "_batch": F.lit(batch_id)})
-        staged = storage.stage(legs, storage.staging_path(legs_path, f"batch{batch_id}"))
-        touched = [r[0] for r in staged.select("_bucket").distinct().collect()]
-        if not touched:
-            return
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket", "_batch").parquet(legs_path))
-        stored = session.read.parquet(legs_path).where(F.col("_bucket").isin(touched))
-        paired = pair_legs(stored.drop("_batch", "_bucket")).withColumn("_bucket", _bucket(buckets))
-        content = storage.stage(paired, storage.staging_path(out_path, f"batch{batch_id}"))
-        storage.overwrite_days(content, out_path, partition="_bucket")
+def _transfers(legs: DataFrame) -> DataFrame:
+    """All legs so far of each payment id that a batch brings legs for."""
+    # In a stream this is the batch's own time, the same when the batch is repeated.
+    arrived = legs.where(F.col(PUID).isNotNull()).withColumn("_arrived", F.current_timestamp())
+    return arrived.groupBy(PUID).agg(F.collect_list(F.struct(*LEG_COLUMNS, "_arrived")).alias("legs")).select("legs")
+
 
-    _run(stream.writeStream.foreachBatch(pair_batch), f"{store}/_checkpoint_pairing")
-    return spark.read.parquet(out_path).select(*LEDGER_SCHEMA.fieldNames())
+def _pairing_changes(legs: DataFrame) -> DataFrame:
+    """Ledger rows that a batch adds (``change`` 1) and retracts (-1), from the legs of its payment ids."""
+    before = legs.where(F.col("_arrived") < F.col("_last"))
+    return (
+        pair_legs(legs.select(*LEG_COLUMNS)).withColumn("change", F.lit(1))
+        .unionByName(pair_legs(before.select(*LEG_COLUMNS)).withColumn("change", F.lit(-1)))
+    )
 
 
-# Daily flows -------------------------------------------------------------------------
+def _run_changes(stream: DataFrame, mode: str, path: str, name: str, changes: Callable[[DataFrame], DataFrame]) -> None:
+    """Store ``changes`` of each batch below ``path``; a repeated batch replaces its own rows only.
+
+    The batch is stored first and read by the caller's session, where adaptive execution is on."""
+    spark = stream.sparkSession
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        with storage.staged(spark, batch, storage.staging_path(path, f"{name}{batch_id}")) as rows:
+            (changes(rows).withColumn("_batch", F.lit(f"{name}{batch_id}")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(path))
 
-def _day_of(feed: str) -> F.Column:
-    if feed == "term_deposit_postings":
-        return F.expr("to_date(try_to_timestamp(cast(post_date AS STRING), 'yyyyMMdd'))")
-    if feed == "card_postings":
-        return F.to_date("record_from")
-    return F.to_date("transaction_datetime")
+    _run(stream.writeStream.outputMode(mode).foreachBatch(add), f"{path}_checkpoint_{name}")
 
 
-def _puid() -> F.Column:
-    return F.coalesce("transfer_puid", "payment_puid", "bpay_puid")
+def _run_pairing(legs: DataFrame, path: str, changes: Callable[[DataFrame], DataFrame]) -> None:
+    """Store ``changes`` of the ledger rows that each batch of legs with a payment id adds and retracts."""
+    transfers = _transfers(legs).select(F.array_max("legs._arrived").alias("_last"), F.inline("legs"))
+    _run_changes(transfers, "update", path, "paired", lambda rows: changes(_pairing_changes(rows)))
+
+
+def _standing(changes: DataFrame) -> DataFrame:
+    """The ledger rows that no retraction took back, each as often as it holds."""
+    columns = LEDGER_SCHEMA.fieldNames()
+    left = changes.groupBy(*columns).agg(F.sum("change").cast("int").alias("_times")).where("_times > 0")
+    return left.withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(*columns)
+
+
+def stream_leg_pairing(
+    spark: SparkSession, base: str, store: str, as_of=lg.DEFAULT_AS_OF, max_files: int | None = None
+) -> DataFrame:
+    """Pair transfer legs from both deposit feeds as they stream in."""
+    legs = lg.enriched_deposit_legs(_streamed(spark, base, DEPOSIT_FEEDS, max_files), as_of)
+    alone, changes = f"{store}/legs_without_payment_id", f"{store}/pairing_changes"
+    single = unpaired_rows(legs.where(F.col(PUID).isNull()))
+    _run(single.writeStream.format("parquet").option("path", alone), f"{alone}_checkpoint")
+    _run_pairing(legs, changes, lambda rows: rows)
+    schema = T.StructType([*LEDGER_SCHEMA.fields, T.StructField("change", T.IntegerType())])
+    paired = _standing(storage.read_or_empty(spark, changes, schema))
+    return storage.read_or_empty(spark, alone, LEDGER_SCHEMA).unionByName(paired)
+
+
+# Daily flows -------------------------------------------------------------------------
 
 
 def stream_daily_flows(
     spark: SparkSession, base: str, store: str, as_of=lg.DEFAULT_AS_OF, max_files: int | None = None
 ) -> DataFrame:
     """Daily flow snapshot maintained as the four transaction feeds stream in."""
-    raw_path = f"{store}/raw"
-    sink = f"{store}/daily_flows_snapshot"
-    stream = envelope(spark, base, FLOW_FEEDS, max_files)
-    cutoff = utc_instant(as_of)
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        staged = storage.stage(batch.withColumn("_batch", F.lit(batch_id)), storage.staging_path(raw_path, f"batch{batch_id}"))
-        if staged.limit(1).count() == 0:
-            return
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_feed", "_batch").parquet(raw_path))
-        stored = session.read.parquet(raw_path)
-        new = stored.where(F.col("_batch") == batch_id)
-        affected_frames = []
-        for feed in FLOW_FEEDS:
-            rows = _feed_rows(new, feed)
-            affected_frames.append(rows.select(_day_of(feed).alias("transaction_date")))
-        new_puids = None
-        for feed in DEPOSIT_FEEDS:
-            p = _feed_rows(new, feed).where(F.col("transaction_datetime") < cutoff).select(_puid().alias("_p"))
-            new_puids = p if new_puids is None else new_puids.unionByName(p)
-        new_puids = new_puids.where(F.col("_p").isNotNull()).distinct()
-        for feed in DEPOSIT_FEEDS:
-            partners = _feed_rows(stored, feed).join(new_puids, _puid() == F.col("_p"), "left_semi")
-            affected_frames.append(partners.select(_day_of(feed).alias("transaction_date")))
-        affected_df = affected_frames[0]
-        for f in affected_frames[1:]:
-            affected_df = affected_df.unionByName(f)
-        days = storage.distinct_days(affected_df)
-        in_days = storage._day_filter(days)
-        frames = {}
-        for feed in FLOW_FEEDS:
-            rows = _feed_rows(stored, feed)
-            frames[feed] = rows.where(in_days_for(feed, days))
-        for feed in DEPOSIT_FEEDS:
-            rows = _feed_rows(stored, feed)
-            on_days = rows.where(in_days_for(feed, days)).where(F.col("transaction_datetime") < cutoff)
-            day_puids = on_days.select(_puid().alias("_p")).where(F.col("_p").isNotNull()).distinct()
-            frames[feed] = on_days.unionByName(
-                rows.join(day_puids, _puid() == F.col("_p"), "left_semi").where(~in_days_for(feed, days))
-            )
-        snapshot = fl.daily_flows_snapshot(fl.FlowInputs(FrameSources(session, base, frames), as_of))
-        content = storage.stage(snapshot.where(in_days), storage.staging_path(sink, f"batch{batch_id}"))
-        storage.overwrite_days(content, sink)
-
-    def in_days_for(feed: str, days) -> F.Column:
-        d = _day_of(feed)
-        known = [x for x in days if x is not None]
-        cond = d.isin(known) if known else F.lit(False)
-        if any(x is None for x in days):
-            cond = cond | d.isNull()
-        return F.coalesce(cond, F.lit(False))
-
-    _run(stream.writeStream.foreachBatch(refresh), f"{store}/_checkpoint_flows")
-    columns = fl.daily_flows_snapshot(fl.FlowInputs(Sources(spark, base), as_of)).columns
-    return storage.read_table(spark, sink).select(*columns)
+    sums = f"{store}/flow_changes"
+    src = _streamed(spark, base, FLOW_FEEDS, max_files)
+    lookups = lg.Lookups(src)
+    legs = lg.enriched_deposit_legs(src, as_of, lookups)
+    settled = unpaired_rows(legs.where(F.col(PUID).isNull())).unionByName(lookups.postings)
+    inputs = fl.FlowInputs(Sources(spark, base), as_of)
+
+    def summed(changes: DataFrame) -> DataFrame:
+        return fl.snapshot_changes(inputs, changes)
+
+    _run_changes(settled.withColumn("change", F.lit(1)), "append", sums, "settled", summed)
+    _run_pairing(legs, sums, summed)
+    return fl.snapshot_of_changes(storage.read_or_empty(spark, sums, fl.CHANGE_SCHEMA))
 
 
 # Named jobs --------------------------------------------------------------------------
