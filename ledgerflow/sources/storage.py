@@ -174,8 +174,9 @@ def clear_days(spark: SparkSession, path: str, days: Sequence, partition: str =
     spark.sql(f"CREATE TABLE `{name}` ({cols}) USING parquet PARTITIONED BY (`{partition}`) LOCATION '{path}'")
     try:
         for day in days:
+            value = "NULL" if day is None else f"DATE'{day.isoformat()}'"
             spark.sql(
-                f"INSERT OVERWRITE TABLE `{name}` PARTITION (`{partition}` = DATE'{day.isoformat()}') "
+                f"INSERT OVERWRITE TABLE `{name}` PARTITION (`{partition}` = {value}) "
                 f"SELECT {empty} WHERE false"
             )
     finally:
@@ -245,7 +246,7 @@ def merge_upsert(
     if not replaced_days <= source_days:
         emptied = set(days) - set(distinct_days(new_content, partition))
     overwrite_days(new_content, path, partition)
-    clear_days(spark, path, sorted(d for d in emptied if d is not None), partition)
+    clear_days(spark, path, list(emptied), partition)
 
 
 def sync_columns(stored: DataFrame, schema: T.StructType) -> DataFrame:

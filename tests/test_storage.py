@@ -32,6 +32,15 @@ def test_merge_upsert_moves_keys_between_days(spark, tmp_path):
     assert got == [("a", D2, "5.00"), ("b", D2, "1.00"), ("c", D3, "1.00"), ("d", D2, "1.00")]
 
 
+def test_merge_upsert_clears_the_rows_without_a_day(spark, tmp_path):
+    """The only row without a day gets one: it must not stay behind as well."""
+    path = str(tmp_path / "n")
+    storage.write_snapshot(source_frame(spark, "posting_revisions", [rev("a", None, D1), rev("b", D2, D2)]), path)
+    storage.merge_upsert(spark, source_frame(spark, "posting_revisions", [rev("a", D1, D3)]), path, ["key_hash"])
+    got = sorted((r.key_hash, r.transaction_date) for r in storage.read_table(spark, path).collect())
+    assert got == [("a", D1), ("b", D2)]
+
+
 def test_schema_sync_adds_drops_and_widens(spark, tmp_path):
     path = str(tmp_path / "s")
     old = source_frame(spark, "posting_revisions", [rev("a", D1, D1, "12.34")]).drop("channel").withColumn(
