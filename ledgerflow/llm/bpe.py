@@ -33,7 +33,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import read
+from ledgerflow.llm.tables import read, stored
 from ledgerflow.session import fresh_store
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -253,10 +253,23 @@ class Coder:
 
 
 def frequent_words(documents: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
-    """The ``most`` frequent words of up to ``LEXICON_BYTES`` that follow a space, in all documents; equal counts in the words' order."""
+    """Frequent words of up to ``LEXICON_BYTES`` that follow a space, in all documents: ``most`` at the most.
+
+    Counts are rounded down to 8 binary digits, which leaves few different ones however large the corpus. They tell
+    from which count on the words are few enough, so only words of the answer reach the driver. Words that occur
+    once are no help in a lexicon."""
     words = documents.select(F.explode(F.slice(F.split("text", " "), 2, 2**31 - 1)).alias("word")).where("word != ''")
     words = words.where(F.octet_length("word") <= LEXICON_BYTES)
-    return [row["word"] for row in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).collect()]
+    spare = F.greatest(F.length(F.bin("count")) - 8, F.lit(0))
+    level = F.call_function("shiftleft", F.call_function("shiftright", F.col("count"), spare), spare)
+    counted = stored(words.groupBy("word").count().where("count > 1").select("word", level.alias("level")), "word-counts")
+    least, total = None, 0
+    for row in counted.groupBy("level").count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > most:
+            break
+        least = row["level"]
+    return [] if least is None else [row["word"] for row in counted.where(F.col("level") >= least).select("word").collect()]
 
 
 def _shared_file(spark: SparkSession, data: bytes, name: str) -> str:

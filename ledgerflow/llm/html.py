@@ -244,7 +244,11 @@ def extract(pages: DataFrame) -> DataFrame:
         texts = sorted(html for batch in batches for html in batch["html"] if html)
         yield pd.DataFrame({"trees": [repr(fit(texts))]})
 
-    sample = pages.where("html is not null").orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES).select("html")
+    # The ids are chosen first, so that no task gathers more whole pages than are learnt from.
+    ids = pages.where("html is not null").select(F.col("page_id").alias("_id")).distinct()
+    chosen = F.broadcast(ids.orderBy(F.xxhash64("_id"), "_id").limit(TRAINING_PAGES))
+    known = pages.where("html is not null").join(chosen, F.col("page_id").eqNullSafe(F.col("_id")), "left_semi")
+    sample = known.groupBy("page_id").agg(F.min("html").alias("html")).select("html")
     row = sample.repartition(1).mapInPandas(fitted, "trees string").first()
     trees = pages.sparkSession.sparkContext.broadcast(row["trees"] if row else repr(fit([])))
 

@@ -7,7 +7,7 @@ stands for, so an identifier found in the rewritten text is reported by its plac
 Spans count code points; their ends are exclusive.
 
 Odd rows: a null text counts as an empty one. Rows that repeat an id are scanned one by one.
-Very long runs of digits or letters take time in proportion to their length.
+Very long texts and runs of spaces, digits or letters take time in proportion to their length.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -45,7 +45,9 @@ LOOKALIKES |= {code: str(unicodedata.digit(chr(code))) for code in range(0x660,
 LOOKALIKE = re.compile("[" + "".join(re.escape(chr(code)) for code in sorted(LOOKALIKES)) + "]")
 
 DIGITS = {word: str(i) for i, word in enumerate("zero one two three four five six seven eight nine".split())}
-DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
+#: A whole run of spaces: tried from its first one only, so that long runs take time in proportion to their length.
+SPACES = r"(?:(?<!\s)\s++)"
+DOT = rf"(?:{SPACES}?+[\[({{<]\s*+(?:dot|\.)\s*+[\])}}>]\s*+|{SPACES}dot\s++)"
 COUNTRIES = """
     ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg
     ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg gh gi
@@ -60,7 +62,7 @@ ENDING = f"(?:com|org|net|edu|gov|info|biz|{'|'.join(COUNTRIES)})"
 #: A dot that a sentence speaks of, as in "look at the dot in the middle": these endings are words too.
 SPOKEN = r"(?:an?|the|this|that|each|every)\s+dot\s+(?:am|as|at|be|by|do|in|is|it|me|my|no|so|to|us)\b"
 DISGUISE = re.compile(
-    rf"""(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|\s+at\s+(?!{SPOKEN})(?=[a-z0-9-]+{DOT}(?:[a-z0-9-]+{DOT})?{ENDING}\b))
+    rf"""(?P<at>{SPACES}?+[\[({{<]\s*+(?:at|@)\s*+[\])}}>]\s*+|{SPACES}at\s++(?!{SPOKEN})(?=[a-z0-9-]+{DOT}(?:[a-z0-9-]+{DOT})?{ENDING}\b))
     |(?P<dot>{DOT})
     |(?P<plus>\bplus\s+(?=[0-9]|(?:{'|'.join(DIGITS)})\b))
     |\b(?P<digit>{'|'.join(DIGITS)})\b
@@ -139,8 +141,15 @@ def find(text: str | None) -> tuple[list[Span], list[Span]]:
     if not text:
         return [], []
     base = identifiers(text)
-    more = [x for x in disguised(text) if not any(x[0] == y[0] and x[1] < y[2] and y[1] < x[2] for y in base)]
-    return base, sorted(base + more)
+    # Base spans of a kind stand in order and don't overlap, so only the last one that starts before the end can meet.
+    starts = [[start for kind, start, _ in base if kind == k] for k in range(len(KINDS))]
+    ends = [[end for kind, _, end in base if kind == k] for k in range(len(KINDS))]
+
+    def met(kind: int, start: int, end: int) -> bool:
+        last = bisect_left(starts[kind], end) - 1
+        return last >= 0 and ends[kind][last] > start
+
+    return base, sorted(base + [span for span in disguised(text) if not met(*span)])
 
 
 def mask(text: str | None) -> str | None:

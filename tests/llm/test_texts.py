@@ -87,6 +87,14 @@ def test_every_disguise_leaves_a_trace(text):
     assert pii.DISGUISE.search(text) and pii.TRACE.search(text)
 
 
+def test_personal_data_in_very_long_texts():
+    """Made-up addresses and runs of spaces, so long that work growing with their square would never end."""
+    addresses = " ".join(f"a{i}@b.com" for i in range(50_000))
+    base, spans = pii.find(f"one{' ' * 500_000}{addresses} jane at example dot org")
+    assert len(base) == 50_000 and len(spans) == 50_001
+    assert pii.find("( dot " * 100_000) == ([], [])
+
+
 def test_masks_and_odd_rows(spark):
     assert pii.mask("to a@b.co, +1 (555) 010-9999") == "to [EMAIL], [PHONE]"
     assert pii.scan(spark.createDataFrame(ODD, SCHEMA)).where("spans != ''").count() == 0
@@ -106,6 +114,20 @@ def test_bpe_equals_the_library(spark):
         assert got[doc_id].decoded == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("most", [0, 5, 40, 1000])
+def test_lexicon_takes_the_most_frequent_words(spark, most):
+    counts = {f"w{i}": 1 + 2000 // (i + 1) for i in range(300)}
+    texts = [(i, " " + " ".join([word] * count)) for i, (word, count) in enumerate(counts.items())]
+    found = bpe.frequent_words(spark.createDataFrame([*texts, (-1, None), (-2, "")], "doc_id long, text string"), most)
+    assert len(found) == len(set(found)) <= most
+    if found:
+        left_out = [0, *(count for word, count in counts.items() if word not in found)]
+        # Counts are compared by their first 8 binary digits.
+        assert min(counts[word] for word in found) * 129 >= max(left_out) * 128
+        assert len(found) >= min(most, len(counts)) * 0.8
+    assert bool(found) == (most > 0)
+
+
 def test_bpe_of_repeated_long_words(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER)
     text = f"see {'漢字' * 1000} and {'ab' * 2000}"
