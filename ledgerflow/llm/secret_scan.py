@@ -140,6 +140,10 @@ def secrets(spark: SparkSession, base: str, ledger: str | None = None) -> DataFr
     def spans(column: Column) -> Column:
         return F.array_join(F.transform(column, lambda x: F.concat_ws(":", F.get(names, x["rule"]), x["start"], x["end"])), ",")
 
+    def count(number: int) -> Column:
+        # A second parameter of the lambda, even one with a default, would be given the place in the array.
+        return F.size(F.filter("found", lambda x: x["rule"] == number)).cast("long")
+
     base_found = F.filter("found", lambda x: x["rule"] < len(BASE))
-    counts = [F.size(F.filter("found", lambda x, i=i: x["rule"] == i)).cast("long").alias(f"n_{rule.name}") for i, rule in enumerate(BASE)]
+    counts = [count(i).alias(f"n_{rule.name}") for i, rule in enumerate(BASE)]
     return found.select("doc_id", *counts, F.sha2(spans(base_found), 256).alias("base_sha256"), spans(F.col("found")).alias("spans"))

@@ -111,6 +111,15 @@ def test_secrets_equal_the_plain_patterns(spark, tmp_path):
     assert {x.doc_id: [tuple(span) for span in x.found if span.rule < 3] for x in got} == {i: plain_secrets(text) for i, text in enumerate(texts)}
 
 
+def test_secrets_are_counted_by_their_rule(spark, tmp_path):
+    digits = "0123456789abcdef" * 2
+    texts = [f"token={digits}", f"{digits} AKIA{'B' * 12} {digits}", None, f"AKIA{'C' * 12} secret: abcdefgh"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = secret_scan.secrets(spark, str(tmp_path), str(tmp_path / "ledger")).collect()
+    want = {i: [sum(rule == k for _, rule, _ in plain_secrets(text or "")) for k in range(3)] for i, text in enumerate(texts)}
+    assert {x.doc_id: [x.n_assign, x.n_access, x.n_hex] for x in got} == want
+
+
 def test_later_scans_read_only_what_is_new(spark, tmp_path):
     ledger, key = str(tmp_path / "ledger"), "AKIA" + "B" * 12
     first = [(1, key, "", 1), (2, key, "", 1), (3, None, "", 1), (None, "", None, None), (1, "old " + key, "", 1)]
