@@ -96,6 +96,19 @@ def decimal_text(c: ColumnOrName) -> Column:
     return F.when(s.contains("."), F.regexp_replace(s, r"\.?0+$", "")).otherwise(s)
 
 
+def packed_hash(c: ColumnOrName) -> Column:
+    """A text as bytes that only equal texts share; a lower-case hex SHA-256 takes 32 of them, half its length."""
+    # Any other text gets 33 bytes in front, so that it can't be taken for a hash.
+    other = F.encode(F.concat(F.lit("=" * 33), _col(c)), "UTF-8")
+    return F.when(_col(c).rlike("^[0-9a-f]{64}\\z"), F.unhex(_col(c))).otherwise(other)
+
+
+def unpacked_hash(c: ColumnOrName) -> Column:
+    """The text that ``packed_hash`` packed."""
+    text = F.substring(F.decode(_col(c), "UTF-8"), 34, 2**31 - 1)
+    return F.when(F.octet_length(_col(c)) == 32, F.lower(F.hex(_col(c)))).otherwise(text)
+
+
 def sha256_hex(c: ColumnOrName) -> Column:
     """Lower-case hex SHA-256 of the text's UTF-8 bytes (NULL stays NULL)."""
     return F.sha2(_col(c), 256)

@@ -14,7 +14,7 @@ All shuffles are on the puid. The legs are read more than once, so pass stored r
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ PUID = "transaction_puid"
 ACCOUNT = "src_account_number"
 COUNTERPARTY = "dst_account_number"
 RAW_COUNTERPARTY = (COUNTERPARTY, "dst_bsb_number")
+#: The runs that have a row, as a sum of powers of two: 1 for the first run, 2 for the second, and so on.
+RUNS = "runs"
 
 
 def _ledger_shape(paired: Column, other: Callable[[str], Column]) -> list[Column]:
@@ -77,6 +79,54 @@ def _paired(legs: DataFrame) -> DataFrame:
     return joined.select(*_ledger_shape(paired, lambda f: F.col(f"_other_{f}")), paired.alias("_paired"))
 
 
+def pair_legs_of_runs(legs: DataFrame, closed: Sequence[Column]) -> DataFrame:
+    """``pair_legs`` for several runs in one pass; ``runs`` tells which of them have a row.
+
+    A run knows the legs before its instant in ``closed``. A payment id may pair in one run and not in
+    another, so a leg can have a row without its counterparty for some runs and rows with it for others.
+    """
+
+    def runs(condition: Callable[[int, Column], Column]) -> Column:
+        return sum((F.when(condition(i, end), F.lit(2**i)).otherwise(F.lit(0)) for i, end in enumerate(closed)), F.lit(0))
+
+    at = F.col("transaction_datetime")
+    known = runs(lambda i, end: at < end)
+    with_puid = legs.where(F.col(PUID).isNotNull())
+    stats = [
+        column
+        for i, end in enumerate(closed)
+        for column in (
+            F.count(F.when(at < end, F.col(COUNTERPARTY))).alias(f"named{i}"),
+            F.min(F.when(at < end, F.col(ACCOUNT))).alias(f"low{i}"),
+            F.max(F.when(at < end, F.col(ACCOUNT))).alias(f"high{i}"),
+        )
+    ]
+    pairable = (
+        with_puid.groupBy(F.col(PUID).alias("_puid"))
+        .agg(*stats)
+        .select("_puid", runs(lambda i, end: (F.col(f"named{i}") == 2) & (F.col(f"low{i}") != F.col(f"high{i}"))).alias("_pairs"))
+        .where("_pairs > 0")
+    )
+    others = with_puid.select(
+        F.col(PUID).alias("_puid"), at.alias("_other_at"), *[F.col(f"src_{f}").alias(f"_other_{f}") for f in SIDE_FIELDS]
+    ).join(pairable, "_puid")
+    # Beside its other legs, a leg meets its payment id once more, for the runs in which it has no counterparty.
+    others = others.withColumn("_alone", F.lit(False)).unionByName(pairable.withColumn("_alone", F.lit(True)), allowMissingColumns=True)
+    joined = with_puid.join(
+        others, (F.col(PUID) == F.col("_puid")) & (F.col("_alone") | (F.col(ACCOUNT) != F.col("_other_account_number"))), "left"
+    )
+    paired = F.coalesce(~F.col("_alone"), F.lit(False))
+    # A payment id pairs in a run if two accounts are known there, so each leg with an account then has another one.
+    in_pairs = F.when(F.col(ACCOUNT).isNull(), F.lit(0)).otherwise(F.coalesce("_pairs", F.lit(0)))
+    both_known = runs(lambda i, end: F.greatest(at, "_other_at") < end)
+    of_row = F.when(paired, both_known.bitwiseAND(F.col("_pairs"))).otherwise(known.bitwiseAND(F.bitwise_not(in_pairs)))
+    out = joined.select(*_ledger_shape(paired, lambda f: F.col(f"_other_{f}")), of_row.alias(RUNS)).where(F.col(RUNS) > 0)
+    unpaired = legs.where(F.col(PUID).isNull()).select(
+        *_ledger_shape(F.lit(False), lambda f: F.lit(None).cast("string")), known.alias(RUNS)
+    )
+    return out.unionByName(unpaired.where(F.col(RUNS) > 0))
+
+
 def _paired_strictly(legs: DataFrame) -> DataFrame:
     """Legs with a puid, once each; the two that name a counterparty take each other's fields."""
     named = F.col(COUNTERPARTY).isNotNull()

@@ -11,6 +11,8 @@ them when small and splits skewed accounts otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,12 +21,14 @@ from ledgerflow.functions.columns import flow_direction, sha256_hex
 from ledgerflow.operators.lookups import (
     FLAG_KEY,
     account_flags,
+    account_flags_of_runs,
     institution_directory,
     monthly_flag_totals,
     owned_account_keys,
 )
+from ledgerflow.operators.pairing import RUNS
 from ledgerflow.operators.rollup import fingerprint, key_text, rollup_long, rollup_wide, side_key_fields, value_text
-from ledgerflow.plans.ledger import DEFAULT_AS_OF, Lookups, unified_ledger
+from ledgerflow.plans.ledger import DEFAULT_AS_OF, Lookups, ledger_of_runs, unified_ledger
 from ledgerflow.sources.schemas import LONG_SIDE, SNAPSHOT_SIDE, WIDE_TYPES
 from ledgerflow.sources.storage import stage, write_snapshot
 from ledgerflow.sources.tables import Sources
@@ -109,12 +113,14 @@ class FlowInputs:
         return account_flags(self.src.deposit_accounts, self.src.account_links, self.src.customer_monthly, self.as_of)
 
 
-def _join_lookups(ledger: DataFrame, flags: DataFrame, directory: DataFrame, how: str) -> DataFrame:
+def _join_lookups(
+    ledger: DataFrame, flags: DataFrame, directory: DataFrame, how: str, flag: str = "all_retail_mfi_flag"
+) -> DataFrame:
     f = flags.select(
         F.col("account_number").alias("_f_account"),
         F.col("product_code").alias("_f_product"),
         F.col("sub_product_code").alias("_f_sub"),
-        "all_retail_mfi_flag",
+        flag,
     )
     j = ledger.join(
         f,
@@ -168,6 +174,21 @@ def daily_flows_snapshot(inputs: FlowInputs) -> DataFrame:
     )
 
 
+def daily_flows_snapshots(src: Sources, dates: Sequence) -> DataFrame:
+    """``daily_flows_snapshot`` of several run dates as one table; ``run`` is a date's number in ``dates``.
+
+    Ledger, pairing and lookups are worked out once for all dates; only the grouping tells the runs apart.
+    """
+    flags = account_flags_of_runs(src.deposit_accounts, src.account_links, src.customer_monthly, dates)
+    joined = _join_lookups(ledger_of_runs(src, dates), flags, institution_directory(src.bsb_directory), "left", "flags")
+    each = F.array_compact(F.array(*(F.when(F.col(RUNS).bitwiseAND(F.lit(2**i)) > 0, F.lit(i)) for i in range(len(dates)))))
+    by_run = joined.withColumn("run", F.explode(each)).withColumn("all_retail_mfi_flag", F.get("flags", F.col("run")))
+    rows = _flow_rows(by_run, SNAPSHOT_SIDE, "run")
+    return fingerprint(rollup_long(rows, ["run", *SNAPSHOT_DIMS]), SNAPSHOT_KEY, LONG_MEASURES).select(
+        "run", "row_key", "hash_diff", *SNAPSHOT_DIMS, *LONG_MEASURES
+    )
+
+
 def snapshot_changes(inputs: FlowInputs, changes: DataFrame) -> DataFrame:
     """What added (``change`` 1) and retracted (-1) ledger rows add to each flow of the snapshot.
 

@@ -11,13 +11,15 @@ is read and enriched once, however many runs of a job pair them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import as_date, card_amount, signed_amount, utc_instant
 from ledgerflow.operators.conform import conform, union_all
 from ledgerflow.operators.lookups import cost_centre_map, marketing_codes
-from ledgerflow.operators.pairing import pair_legs
+from ledgerflow.operators.pairing import RUNS, pair_legs, pair_legs_of_runs
 from ledgerflow.operators.taxonomy import product_taxonomy
 from ledgerflow.session import fresh_store
 from ledgerflow.sources.schemas import LEDGER_SCHEMA, LEG_COLUMNS
@@ -286,3 +288,11 @@ def unified_ledger(src: Sources, as_of=DEFAULT_AS_OF, lookups: Lookups | None =
     return union_all([deposit_transactions(src, as_of, lookups=lookups), lookups.postings]).select(
         *LEDGER_SCHEMA.fieldNames()
     )
+
+
+def ledger_of_runs(src: Sources, dates: Sequence) -> DataFrame:
+    """The ledgers of several run dates as one: each row once, with the ``runs`` that have it."""
+    lookups = Lookups(src)
+    deposits = pair_legs_of_runs(lookups.deposit_legs(max(map(as_date, dates))), [utc_instant(d) for d in dates])
+    postings = lookups.postings.withColumn(RUNS, F.lit(2 ** len(dates) - 1))
+    return union_all([deposits, postings]).select(*LEDGER_SCHEMA.fieldNames(), RUNS)

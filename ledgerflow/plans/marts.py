@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import utc_instant
+from ledgerflow.functions.columns import packed_hash, unpacked_hash, utc_instant
 from ledgerflow.operators.conform import fill_unknown
 from ledgerflow.operators.joins import null_safe_join
 from ledgerflow.operators.versioning import (
@@ -167,30 +167,45 @@ def restatement_by_day(report: DataFrame) -> DataFrame:
     )
 
 
+def stacked(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two snapshots as one table, the old one as ``run`` 0 and the new one as ``run`` 1."""
+    return old.withColumn("run", F.lit(0)).unionByName(new.withColumn("run", F.lit(1)))
+
+
+def _by_run(measures: dict[str, str]) -> list[F.Column]:
+    """Sums of measures over the old and over the new rows of stacked snapshots, by the names given."""
+    return [
+        F.sum(F.when(F.col("run") == run, F.col(m))).alias(f"{tag}_{name}")
+        for run, tag in enumerate(("old", "new"))
+        for m, name in measures.items()
+    ]
+
+
 def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Classify each ``(transaction_date, row_key)`` between two snapshots.
+    """Classify each ``(transaction_date, row_key)`` between two snapshots."""
+    return diff_of_runs(stacked(old, new))
 
-    Per key and side: summed amount and count and the set of ``hash_diff`` values (NULL
-    kept as a value; the set only exceeds one element when groups share a key). One
-    full outer join on the key decides new, deleted, changed or unchanged.
-    """
 
-    def side(df: DataFrame, tag: str) -> DataFrame:
-        return df.groupBy(*KEY).agg(
-            F.sum("transaction_amount").alias(f"{tag}_amount"),
-            F.sum("transaction_count").cast("bigint").alias(f"{tag}_count"),
-            F.array_sort(F.collect_set(F.coalesce(F.col("hash_diff"), F.lit("")))).alias(f"_{tag}_hashes"),
-            F.lit(True).alias(f"_{tag}"),
-        )
+def diff_of_runs(snapshots: DataFrame) -> DataFrame:
+    """Classify each ``(transaction_date, row_key)`` between two ``stacked`` snapshots.
 
-    j = null_safe_join(side(old, "old"), side(new, "new"), KEY, "full_outer")
+    Per key and side: summed amount and count and the set of ``hash_diff`` values (NULL
+    kept as a value; the set only exceeds one element when groups share a key). Both sides
+    meet in one grouping by the key, and hashes are packed on their way there.
+    """
+    value = packed_hash(F.coalesce(F.col("hash_diff"), F.lit("")))
+    hashes = [F.array_sort(F.collect_set(F.when(F.col("run") == run, value))).alias(f"_{tag}") for run, tag in enumerate(("old", "new"))]
+    sums = _by_run({"transaction_amount": "amount", "transaction_count": "count"})
+    keys = snapshots.groupBy("transaction_date", packed_hash("row_key").alias("_key")).agg(*sums, *hashes)
     change = (
-        F.when(F.col("_old").isNull(), F.lit("new"))
-        .when(F.col("_new").isNull(), F.lit("deleted"))
-        .when(F.col("_old_hashes") != F.col("_new_hashes"), F.lit("changed"))
+        F.when(F.size("_old") == 0, F.lit("new"))
+        .when(F.size("_new") == 0, F.lit("deleted"))
+        .when(F.col("_old") != F.col("_new"), F.lit("changed"))
         .otherwise(F.lit("unchanged"))
     )
-    return j.select(*KEY, change.alias("change"), "old_amount", "old_count", "new_amount", "new_count")
+    return keys.select(
+        "transaction_date", unpacked_hash("_key").alias("row_key"), change.alias("change"), "old_amount", "old_count", "new_amount", "new_count"
+    )
 
 
 FLOW = ["transaction_date", "flow_direction", "transaction_type"] + [c for c in SNAPSHOT_DIMS if c.startswith("src_")]

@@ -7,9 +7,11 @@ from ledgerflow.functions.columns import (
     card_amount,
     decimal_text,
     flow_direction,
+    packed_hash,
     prior_month_end,
     signed_amount,
     trim_ws,
+    unpacked_hash,
 )
 
 
@@ -52,3 +54,13 @@ def test_sha2_matches_python_hashlib(spark):
     text = "2024-01-02|IN|MERIDIAN BANK|ß"
     got = spark.range(1).select(F.sha2(F.lit(text), 256)).first()[0]
     assert got == hashlib.sha256(text.encode("utf-8")).hexdigest()
+
+
+def test_packed_hashes_come_back(spark):
+    # Made-up texts: a hash, and others that are nearly one.
+    known = hashlib.sha256(b"a").hexdigest()
+    texts = [known, known.upper(), known + "\n", known[1:], "é", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string").select("s", packed_hash("s").alias("p"))
+    got = df.select("s", unpacked_hash("p").alias("u"), F.octet_length("p").alias("n")).collect()
+    assert [row.u for row in got] == texts
+    assert [row.n == 32 for row in got] == [True] + [False] * 6

@@ -1,9 +1,13 @@
 import datetime as dt
+import random
+from collections import Counter
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.operators.pairing import pair_legs
+from ledgerflow.functions.columns import utc_instant
+from ledgerflow.operators.pairing import pair_legs, pair_legs_of_runs
 from ledgerflow.sources.schemas import LEDGER_SCHEMA, LEG_COLUMNS
 
 LEG_SCHEMA = T.StructType([f for f in LEDGER_SCHEMA.fields if f.name in LEG_COLUMNS])
@@ -67,3 +71,16 @@ def test_repeated_legs_are_separate(spark):
     # Two counterparty legs (the copies) on one account name each other's account
     # through the third leg: the puid pairs, every leg takes every other-account leg.
     assert len(got) == 4
+
+
+def test_runs_pair_in_one_pass_as_each_alone(spark):
+    r = random.Random(5)
+    made = [leg(str(i), r.choice([None, *map(str, range(150))]), r.choice(["A", "B", "C", None]), r.choice(["X", None])) for i in range(600)]
+    days = [dt.datetime(2024, 1, r.randint(1, 9), tzinfo=dt.timezone.utc) for _ in made]
+    at = LEG_COLUMNS.index("transaction_datetime")
+    legs = spark.createDataFrame([(*row[:at], day, *row[at + 1 :]) for row, day in zip(made, days, strict=True)], LEG_SCHEMA)
+    ends = [utc_instant(day) for day in ("2024-01-08", "2024-01-03", "2024-01-06")]
+    together = [tuple(row) for row in pair_legs_of_runs(legs, ends).collect()]
+    for i, end in enumerate(ends):
+        alone = pair_legs(legs.where(F.col("transaction_datetime") < end)).collect()
+        assert Counter(row[:-1] for row in together if row[-1] & 2**i) == Counter(map(tuple, alone))

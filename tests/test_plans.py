@@ -1,5 +1,7 @@
 """Plan checks: built-in expressions only, no product joins, filters and columns pruned at the scan."""
 
+from collections import Counter
+
 import pytest
 
 from ledgerflow.plans import flows, jobs
@@ -76,3 +78,17 @@ def test_change_log_windows_partition_by_day_and_key(spark):
     assert "hashpartitioning(transaction_date" in plan
     # Top-1 per key runs partially before the shuffle.
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("name", ["snapshot_diff"])
+def test_two_snapshots_share_one_pass_over_the_ledger(spark, small, name):
+    plan = physical(getattr(jobs, name)(spark, small))
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "customer_monthly.parquet" in line]) == 1
+
+
+def test_snapshots_of_several_runs_equal_each_alone(spark, small):
+    dates = ["2024-07-01", "2024-05-01", "2024-06-01"]
+    together = [tuple(row) for row in flows.daily_flows_snapshots(Sources(spark, small), dates).collect()]
+    for i, as_of in enumerate(dates):
+        alone = flows.daily_flows_snapshot(flows.FlowInputs(Sources(spark, small), as_of)).collect()
+        assert Counter(row[1:] for row in together if row[0] == i) == Counter(map(tuple, alone))
