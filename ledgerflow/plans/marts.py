@@ -213,31 +213,29 @@ COUNTERPARTY = [c for c in SNAPSHOT_DIMS if c.startswith("dst_")]
 
 
 def restatement_causes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per day and cause, how many flows two snapshots report differently, and their amounts in each.
+    """Why two snapshots report flows differently, as ``causes_of_runs`` tells."""
+    return causes_of_runs(stacked(old, new))
+
+
+def causes_of_runs(snapshots: DataFrame) -> DataFrame:
+    """Per day and cause, how many flows two ``stacked`` snapshots report differently, and their amounts in each.
 
     A flow is what one side of a transaction knows: day, direction, type and source. Its cause is the first
     level on which the snapshots differ: ``transactions`` if the flow's own totals do, ``counterparty`` if only
     their split by destination does, ``owner_flag`` if only the split by destination and owner flag does.
 
-    Both snapshots are stacked and dealt out by flow once; each level then adds up the one below it where it lies.
+    Both snapshots are dealt out by flow once; each level then adds up the one below it where it lies.
     """
-    measures = {f"{tag}_{m}": m for tag in ("old", "new") for m in MEASURES}
-
-    def side(snapshot: DataFrame, tag: str) -> DataFrame:
-        values = [
-            (F.col(m) if name.startswith(tag) else F.lit(None).cast(snapshot.schema[m].dataType)).alias(name)
-            for name, m in measures.items()
-        ]
-        return snapshot.select(*FLOW, *COUNTERPARTY, "all_retail_mfi_flag", *values)
 
     def equal() -> F.Column:
         return F.col("old_transaction_amount").eqNullSafe(F.col("new_transaction_amount")) & F.col(
             "old_transaction_count"
         ).eqNullSafe(F.col("new_transaction_count"))
 
-    sums = [F.sum(name).alias(name) for name in measures]
-    rows = side(old, "old").unionByName(side(new, "new")).repartition(*FLOW)
-    by_flag = rows.groupBy(*FLOW, *COUNTERPARTY, "all_retail_mfi_flag").agg(*sums).withColumn("same_flags", equal())
+    first = _by_run({m: m for m in MEASURES})
+    sums = [F.sum(f"{tag}_{m}").alias(f"{tag}_{m}") for tag in ("old", "new") for m in MEASURES]
+    rows = snapshots.select("run", *FLOW, *COUNTERPARTY, "all_retail_mfi_flag", *MEASURES).repartition(*FLOW)
+    by_flag = rows.groupBy(*FLOW, *COUNTERPARTY, "all_retail_mfi_flag").agg(*first).withColumn("same_flags", equal())
     by_counterparty = by_flag.groupBy(*FLOW, *COUNTERPARTY).agg(*sums, F.every("same_flags").alias("same_flags"))
     by_counterparty = by_counterparty.withColumn("same_counterparties", equal())
     flows = by_counterparty.groupBy(*FLOW).agg(*sums, *(F.every(c).alias(c) for c in ("same_flags", "same_counterparties")))

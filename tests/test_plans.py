@@ -80,7 +80,7 @@ def test_change_log_windows_partition_by_day_and_key(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-@pytest.mark.parametrize("name", ["snapshot_diff"])
+@pytest.mark.parametrize("name", ["snapshot_diff", "restatement_causes"])
 def test_two_snapshots_share_one_pass_over_the_ledger(spark, small, name):
     plan = physical(getattr(jobs, name)(spark, small))
     assert len([line for line in plan.splitlines() if "FileScan" in line and "customer_monthly.parquet" in line]) == 1
