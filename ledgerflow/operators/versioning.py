@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 KEY = ["transaction_date", "row_key"]
 TIME = "_insert_time"
 DELETED = "_deleted_flg"
+#: What each of several runs reports of a keyed row: an array of versions, NULL for runs without it.
+REPORTED = "reported"
+#: By which, beside the day, rows that share a key lie together.
+PART = "part"
 
 
 def _window(key: Sequence[str] = KEY) -> Window:
@@ -113,3 +117,47 @@ def change_set(live: DataFrame | None, snapshot: DataFrame, key: Sequence[str] =
         *[F.when(deleted, F.col(f"l.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in cols],
         F.when(deleted, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias(DELETED),
     )
+
+
+def change_sets(reported: DataFrame, runs: int, compared: Sequence[Column | None] = ()) -> DataFrame:
+    """The ``change_set`` of each of several runs into an empty log, in one pass; ``run`` is the run's number.
+
+    ``reported`` has a row per key and distinct dimensions with what every run reports of it. A run is
+    compared with the row that the runs before it left live, which is found key by key: no run's rows are
+    stored or moved for the next one. ``compared`` may limit runs to some rows, as a window of days does.
+    """
+    same_key = Window.partitionBy(PART, *KEY)
+    number = F.row_number().over(same_key.orderBy("row_key"))
+    # ``_live`` is the run whose version of the row is the key's live one, NULL for all other rows.
+    rows = reported.withColumns({"_number": number, "_live": F.lit(None).cast("int")})
+
+    def version(run: Column) -> Column:
+        return F.get(REPORTED, run)
+
+    changes = []
+    for i in range(runs):
+        limit = F.lit(True) if i >= len(compared) or compared[i] is None else F.coalesce(compared[i], F.lit(False))
+        here = version(F.lit(i)).isNotNull()
+        live = F.struct(version(F.col("_live"))["hash_diff"].alias("hash_diff"))
+        rows = rows.withColumns(
+            {"_before": F.max(F.when(F.col("_live").isNotNull(), live)).over(same_key), "_reported": F.max(here).over(same_key)}
+        )
+        value = version(F.lit(i))["hash_diff"]
+        appended = limit & here & (F.col("_before").isNull() | ~F.col("_before.hash_diff").eqNullSafe(value))
+        withdrawn = limit & F.col("_live").isNotNull() & ~F.col("_reported")
+        rows = rows.withColumn(
+            f"_change{i}",
+            F.when(appended, F.struct(F.lit(i).alias("run"), F.lit(0).cast("bigint").alias(DELETED), version(F.lit(i)).alias("version"))).when(
+                withdrawn, F.struct(F.lit(i).alias("run"), F.lit(1).cast("bigint").alias(DELETED), version(F.col("_live")).alias("version"))
+            ),
+        )
+        changes.append(f"_change{i}")
+        # Of several rows appended for a key, the one with the greatest hash (NULL lowest) is live.
+        rows = rows.withColumn("_newest", F.max(F.when(appended, F.struct(value.alias("value"), "_number"))).over(same_key))
+        stays = F.when(~withdrawn, F.col("_live"))
+        rows = rows.withColumn(
+            "_live", F.when(F.col("_newest").isNull(), stays).when(appended & (F.col("_newest._number") == F.col("_number")), F.lit(i))
+        )
+    dims = [c for c in reported.columns if c not in (REPORTED, PART)]
+    each = rows.select(PART, *dims, F.explode(F.array_compact(F.array(*changes))).alias("_change"))
+    return each.select(PART, *dims, "_change.version.*", f"_change.{DELETED}", "_change.run")

@@ -28,6 +28,7 @@ from ledgerflow.operators.lookups import (
 )
 from ledgerflow.operators.pairing import RUNS
 from ledgerflow.operators.rollup import fingerprint, key_text, rollup_long, rollup_wide, side_key_fields, value_text
+from ledgerflow.operators.versioning import PART, REPORTED
 from ledgerflow.plans.ledger import DEFAULT_AS_OF, Lookups, ledger_of_runs, unified_ledger
 from ledgerflow.sources.schemas import LONG_SIDE, SNAPSHOT_SIDE, WIDE_TYPES
 from ledgerflow.sources.storage import stage, write_snapshot
@@ -56,6 +57,8 @@ SNAPSHOT_KEY = side_key_fields(SNAPSHOT_SIDE) + [("all_retail_mfi_flag", False),
 LONG_KEY = side_key_fields(LONG_SIDE) + [("all_retail_mfi_flag", False), ("transaction_type", False)]
 WIDE_KEY = side_key_fields(LONG_SIDE)
 LONG_MEASURES = ["transaction_amount", "transaction_count"]
+#: Into how many parts the flows of a day are dealt out, so that a large day is no single task's work.
+PARTS_OF_A_DAY = 4
 
 
 def wide_buckets() -> list[tuple[str, F.Column]]:
@@ -189,6 +192,57 @@ def daily_flows_snapshots(src: Sources, dates: Sequence) -> DataFrame:
     )
 
 
+def rows_of_runs(src: Sources, dates: Sequence) -> DataFrame:
+    """Ledger rows of several run dates after the lookup joins, once for each owner flag that they have in any run.
+
+    ``runs`` tells the runs in which a row has its flag, as in ``ledger_of_runs``.
+    """
+    account = account_flags_of_runs(src.deposit_accounts, src.account_links, src.customer_monthly, dates)
+    ledger = ledger_of_runs(src, dates, unused=["transaction_id", "transaction_status"])
+    joined = _join_lookups(ledger, account, institution_directory(src.bsb_directory), "left", "flags")
+
+    def having(flag: str | None) -> F.Column:
+        runs = sum((F.when(F.get("flags", F.lit(i)).eqNullSafe(F.lit(flag)), F.lit(2**i)).otherwise(F.lit(0)) for i in range(len(dates))), F.lit(0))
+        return F.struct(F.lit(flag).cast("string").alias("flag"), F.col(RUNS).bitwiseAND(runs).alias(RUNS))
+
+    each = F.filter(F.array(having("Y"), having("N"), having(None)), lambda x: x[RUNS] > 0)
+    by_flag = joined.withColumn("_each", F.explode(each))
+    return by_flag.withColumns({"all_retail_mfi_flag": F.col("_each.flag"), RUNS: F.col(f"_each.{RUNS}")})
+
+
+def flows_of_runs(rows: DataFrame, runs: int, side_fields: Sequence[str], dims: Sequence[str], key_fields: Sequence) -> DataFrame:
+    """The flows that any run reports, once each, from ``rows_of_runs``.
+
+    ``reported`` holds what each run says of the flow (``hash_diff``, amount and count), NULL where a run
+    doesn't have it. Flows are dealt out by day and ``PART``, a number that equal keys share, before their
+    fingerprints are worked out: all that follows by day and key stays where it is, up to the stored files.
+    """
+    by_runs = _flow_rows(rows, side_fields, RUNS).groupBy(*dims, RUNS).agg(
+        F.sum("transaction_amount").alias("transaction_amount"), F.count(F.lit(1)).alias("transaction_count")
+    )
+    part = F.pmod(F.xxhash64(key_text(key_fields)), F.lit(PARTS_OF_A_DAY)).cast("int")
+    dealt = by_runs.withColumn(PART, part).repartition("transaction_date", PART)
+    measures = []
+    for i in range(runs):
+        known = F.col(RUNS).bitwiseAND(F.lit(2**i)) > 0
+        measures.append(F.sum(F.when(known, F.col("transaction_amount"))).cast("decimal(28,2)").alias(f"amount{i}"))
+        measures.append(F.sum(F.when(known, F.col("transaction_count"))).alias(f"count{i}"))
+    reported = [
+        F.when(
+            F.col(f"count{i}").isNotNull(),
+            F.struct(
+                sha256_hex(value_text([f"amount{i}", f"count{i}"])).alias("hash_diff"),
+                F.col(f"amount{i}").alias("transaction_amount"),
+                F.col(f"count{i}").alias("transaction_count"),
+            ),
+        )
+        for i in range(runs)
+    ]
+    return dealt.groupBy(PART, *dims).agg(*measures).select(
+        PART, sha256_hex(key_text(key_fields)).alias("row_key"), *dims, F.array(*reported).alias(REPORTED)
+    )
+
+
 def snapshot_changes(inputs: FlowInputs, changes: DataFrame) -> DataFrame:
     """What added (``change`` 1) and retracted (-1) ledger rows add to each flow of the snapshot.
 

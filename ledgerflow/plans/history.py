@@ -24,16 +24,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.columns import as_date, as_instant, utc_instant
-from ledgerflow.operators.versioning import DELETED, TIME, change_set, live_version
+from ledgerflow.operators.versioning import DELETED, TIME, change_set, change_sets, live_version
 from ledgerflow.plans.flows import (
     LONG_MEASURES,
     SNAPSHOT_DIMS,
+    SNAPSHOT_KEY,
     FlowInputs,
     daily_flows_long_run,
     daily_flows_snapshot,
     daily_flows_wide_run,
+    flows_of_runs,
+    rows_of_runs,
 )
 from ledgerflow.sources import storage
+from ledgerflow.sources.schemas import SNAPSHOT_SIDE
 from ledgerflow.sources.tables import Sources
 
 RUN_DATES = ["2024-05-01", "2024-06-01", "2024-07-01"]
@@ -119,14 +123,18 @@ def _live_after(spark: SparkSession, log_path: str, runs: Sequence, without: str
 
 def append_attempt(changes: DataFrame, log_path: str) -> str:
     """Append one attempt's rows, unseen by readers until the attempt is entered."""
-    attempt = f"attempt-{uuid.uuid4().hex[:12]}"
+    attempt = _new_attempt()
     folder = _log_folder(log_path, _entered_runs(changes.sparkSession, log_path))
     storage.append_rows(changes.withColumn(ATTEMPT, F.lit(attempt)), folder, within=[ATTEMPT])
     return attempt
 
 
-def _enter(spark: SparkSession, log_path: str, *entry) -> None:
-    spark.createDataFrame([entry], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{log_path}_runs")
+def _new_attempt() -> str:
+    return f"attempt-{uuid.uuid4().hex[:12]}"
+
+
+def _enter(spark: SparkSession, log_path: str, *entries: tuple) -> None:
+    spark.createDataFrame(entries, RUN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{log_path}_runs")
 
 
 def change_log_run(
@@ -163,7 +171,27 @@ def change_log_run(
     written = written.where(F.col(ATTEMPT) == attempt).drop(ATTEMPT)
     # What is live now is decided among the rows live before and those just written.
     storage.stage(live_version(written if live is None else live.unionByName(written)), f"{log_path}_live/{attempt}")
-    _enter(spark, log_path, run, len(entered), attempt, entered[-1].log if entered else None, attempt)
+    _enter(spark, log_path, (run, len(entered), attempt, entered[-1].log if entered else None, attempt))
+
+
+def start_log(rows: DataFrame, log_path: str, dates: Sequence, last_window: tuple | None = None) -> None:
+    """Fill an empty change log with the runs at ``dates``, given their rows as ``rows_of_runs`` has them.
+
+    The log holds what a ``change_log_run`` for each date would have appended. All runs are entered at
+    once, without tables of live rows: the next run finds the live rows in the log, and stores its own.
+    """
+    flows = flows_of_runs(rows, len(dates), SNAPSHOT_SIDE, SNAPSHOT_DIMS, SNAPSHOT_KEY)
+    compared = [None] * len(dates)
+    if last_window is not None:
+        compared[-1] = F.col("transaction_date").between(*(F.lit(as_date(d)) for d in last_window))
+    attempts = [_new_attempt() for _ in dates]
+    times = F.array(*(utc_instant(run_time_for(d)) for d in dates))
+    changes = change_sets(flows, len(dates), compared).withColumns(
+        {TIME: F.get(times, F.col("run")), ATTEMPT: F.get(F.array(*map(F.lit, attempts)), F.col("run"))}
+    )
+    storage.append_rows(changes.select(*log_schema().fieldNames(), ATTEMPT), log_path, within=[ATTEMPT], dealt=True)
+    runs = [run_time_for(d).isoformat() for d in dates]
+    _enter(rows.sparkSession, log_path, *((run, i, attempt, None, None) for i, (run, attempt) in enumerate(zip(runs, attempts, strict=True))))
 
 
 def compact_log(spark: SparkSession, log_path: str) -> None:
@@ -179,7 +207,7 @@ def compact_log(spark: SparkSession, log_path: str) -> None:
     name = f"compacted-{uuid.uuid4().hex[:12]}"
     storage.append_rows(log.withColumn(ATTEMPT, F.lit(COMPACTED)), f"{log_path}_{name}", within=[ATTEMPT])
     storage.stage(live_version(_attempts(spark, log_path, entered)), f"{log_path}_live/{name}")
-    _enter(spark, log_path, entered[-1].run, len(entered), COMPACTED, name, name)
+    _enter(spark, log_path, (entered[-1].run, len(entered), COMPACTED, name, name))
 
 
 def log_by_day(spark: SparkSession, log_path: str) -> DataFrame:
@@ -225,7 +253,14 @@ def build_change_log(
     dates: Sequence = RUN_DATES,
     last_window: tuple | None = None,
 ) -> DataFrame:
-    """Run the change log at each date (run time 06:00 UTC) and return the stored log."""
+    """Run the change log at each date (run time 06:00 UTC) and return the stored log.
+
+    Runs into an empty log are worked out together; a log that has runs is extended one by one.
+    """
+    days = [as_date(d) for d in dates]
+    if not _entered_runs(spark, log_path) and days == sorted(set(days)):
+        start_log(rows_of_runs(Sources(spark, base), dates), log_path, dates, last_window)
+        return read_log(spark, log_path)
     first = FlowInputs(Sources(spark, base), dates[0], latest=max(map(as_date, dates)))
     for i, as_of in enumerate(dates):
         inputs = first.for_run(as_of)

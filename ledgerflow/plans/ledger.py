@@ -38,11 +38,13 @@ class Lookups:
     """Stage lookups and enriched rows that the runs of one job share.
 
     ``latest`` is the last run date of a job with several runs: rows enriched for it
-    serve the earlier runs too, which only filter them by time.
+    serve the earlier runs too, which only filter them by time. ``unused`` names columns of
+    the legs that the job never reads: they are stored as NULL.
     """
 
-    def __init__(self, src: Sources, latest=None):
+    def __init__(self, src: Sources, latest=None, unused: Sequence[str] = ()):
         self.src = src
+        self.unused = unused
         self.latest = latest
         self._taxonomy = None
         self._cost_centres = None
@@ -54,7 +56,7 @@ class Lookups:
         """Enriched deposit legs of the days closed by ``as_of``, read from storage."""
         if self._legs is None or as_date(as_of) > self._closed:
             self._closed = max(as_date(as_of), as_date(self.latest or as_of))
-            legs = enriched_deposit_legs(self.src, self._closed, self)
+            legs = enriched_deposit_legs(self.src, self._closed, self).withColumns({c: F.lit(None).cast("string") for c in self.unused})
             self._legs = stage(legs, fresh_store(self.src.spark, "deposit_legs"))
         return self._legs.where(F.col("transaction_datetime") < utc_instant(as_of))
 
@@ -290,9 +292,9 @@ def unified_ledger(src: Sources, as_of=DEFAULT_AS_OF, lookups: Lookups | None =
     )
 
 
-def ledger_of_runs(src: Sources, dates: Sequence) -> DataFrame:
+def ledger_of_runs(src: Sources, dates: Sequence, unused: Sequence[str] = ()) -> DataFrame:
     """The ledgers of several run dates as one: each row once, with the ``runs`` that have it."""
-    lookups = Lookups(src)
+    lookups = Lookups(src, unused=unused)
     deposits = pair_legs_of_runs(lookups.deposit_legs(max(map(as_date, dates))), [utc_instant(d) for d in dates])
     postings = lookups.postings.withColumn(RUNS, F.lit(2 ** len(dates) - 1))
     return union_all([deposits, postings]).select(*LEDGER_SCHEMA.fieldNames(), RUNS)

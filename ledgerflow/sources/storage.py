@@ -11,7 +11,8 @@ partitions it replaces:
 
 Rows are rebalanced by day before writing so that each day is written as few files
 rather than one file per task, while a large day is still split across tasks;
-``MAX_RECORDS_PER_FILE`` bounds file size.
+``MAX_RECORDS_PER_FILE`` bounds file size. Files are compressed with ``CODEC``, which makes half
+of the hashes' text, where the default leaves it as it is.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from ledgerflow.operators.joins import null_safe_on
 
 DAY = "transaction_date"
 MAX_RECORDS_PER_FILE = 5_000_000
+CODEC = "zstd"
 
 
 def _clustered(df: DataFrame, partition: str) -> DataFrame:
@@ -77,13 +79,14 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema) if stored is None else stored
 
 
-def write_snapshot(df: DataFrame, path: str, partition: str = DAY) -> None:
-    """Replace the whole day-partitioned table with ``df``."""
+def write_snapshot(df: DataFrame, path: str, partition: str = DAY, dealt: bool = False) -> None:
+    """Replace the whole day-partitioned table with ``df``; ``dealt`` as in ``append_rows``."""
     (
-        _clustered(df, partition)
+        (df if dealt else _clustered(df, partition))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .option("compression", CODEC)
         .partitionBy(partition)
         .parquet(path)
     )
@@ -96,18 +99,20 @@ def overwrite_days(df: DataFrame, path: str, partition: str = DAY) -> None:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .option("compression", CODEC)
         .partitionBy(partition)
         .parquet(path)
     )
 
 
-def append_rows(df: DataFrame, path: str, partition: str = DAY, within: Sequence[str] = ()) -> None:
+def append_rows(df: DataFrame, path: str, partition: str = DAY, within: Sequence[str] = (), dealt: bool = False) -> None:
     """Append ``df`` to the day-partitioned table (created when absent); ``within`` names
-    further partition columns below the day."""
+    further partition columns below the day. ``dealt`` says that each day's rows already lie in few tasks."""
     (
-        _clustered(df, partition)
+        (df if dealt else _clustered(df, partition))
         .write.mode("append")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .option("compression", CODEC)
         .partitionBy(partition, *within)
         .parquet(path)
     )
@@ -120,7 +125,7 @@ def stage(df: DataFrame, staging_path: str) -> DataFrame:
     so that a lost executor recomputes from the staged files, never from a table that is
     being replaced.
     """
-    df.write.mode("overwrite").parquet(staging_path)
+    df.write.mode("overwrite").option("compression", CODEC).parquet(staging_path)
     return df.sparkSession.read.schema(df.schema).parquet(staging_path)
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.operators.versioning import change_set, last_delete_times, live_version
+from ledgerflow.operators.versioning import change_set, change_sets, last_delete_times, live_version
 from ledgerflow.plans import history as hi
 from ledgerflow.plans import marts as mt
 from ledgerflow.plans.flows import SNAPSHOT_DIMS, WIDE_DIMS, WIDE_MEASURES
@@ -243,3 +243,45 @@ def test_wide_marts_show_the_newest_and_the_first_row_of_a_key(spark):
         view = mt.publish_view(mart(table), "wide_mart")
         assert view.columns == [*WIDE_DIMS, *WIDE_MEASURES]
         assert {(r.src_fi, r.total_amount) for r in spark.table("wide_mart").collect()} == want
+
+
+# What three runs report of each row: keys shared by several rows, a key and hashes that are NULL, rows that go and return.
+REPORTS = [
+    ("steady", "a", ["h1", "h1", "h1"]), ("shared", "a", ["h1", "h1", "h3"]), ("shared", "b", ["h2", "h2", None]), ("gone", "a", ["h1", None, None]),
+    ("back", "a", ["h1", None, "h1"]), ("late", "a", [None, None, "h1"]), ("reverted", "a", ["h1", "h2", "h1"]), ("moved", "a", ["h1", None, None]),
+    ("moved", "b", [None, "h1", "h2"]), (None, "a", ["h1", "h1", None]), (None, "b", ["h2", "h3", "h3"]), ("unpriced", "a", ["null", "null", "h1"]),
+]
+
+
+def reported_by_runs(spark):
+    """The rows of all runs as ``change_sets`` takes them, and each run's own."""
+    value = "struct<hash_diff: string, n: int>"
+    known = [(1, DAY, key, dim, [h and (None if h == "null" else h, i) for i, h in enumerate(hashes)]) for key, dim, hashes in REPORTS]
+    together = spark.createDataFrame(known, f"part int, transaction_date date, row_key string, dim string, reported array<{value}>")
+    schema = "transaction_date date, row_key string, dim string, hash_diff string, n int"
+    return together, [spark.createDataFrame([(*r[1:4], *r[4][i]) for r in known if r[4][i]], schema) for i in range(3)]
+
+
+@pytest.mark.parametrize("windowed", [False, True])
+def test_runs_worked_out_together_append_what_each_would(spark, windowed):
+    together, runs = reported_by_runs(spark)
+    outside = F.lit(False) if windowed else None
+    want, log = [], None
+    for i, run in enumerate(runs[: 2 if windowed else 3]):
+        changes = change_set(None if log is None else live_version(log), run).withColumn("_insert_time", F.lit(RUNS[i]))
+        want += [(i, r.row_key, r.dim, r.hash_diff, r.n, r._deleted_flg) for r in changes.collect()]
+        log = changes if log is None else log.unionByName(changes)
+    got = change_sets(together, 3, [None, None, outside]).select("run", "row_key", "dim", "hash_diff", "n", "_deleted_flg")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_a_new_log_takes_one_pass(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(hi, "change_log_run", None)
+    log = hi.build_change_log(spark, small, str(tmp_path / "log"))
+    assert {r[0] for r in log.select(F.date_format("_insert_time", "yyyy-MM-dd")).distinct().collect()} == set(hi.RUN_DATES)
+    monkeypatch.undo()
+    # The last run once more, against live rows that are found in the log.
+    before = log_rows(log)
+    inputs = hi.FlowInputs(hi.Sources(spark, small), hi.RUN_DATES[-1])
+    hi.change_log_run(spark, hi.daily_flows_snapshot(inputs), str(tmp_path / "log"), hi.run_time_for(hi.RUN_DATES[-1]))
+    assert log_rows(hi.read_log(spark, str(tmp_path / "log"))) == before
