@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.columns import packed_hash
+
 KEY = ["transaction_date", "row_key"]
 TIME = "_insert_time"
 DELETED = "_deleted_flg"
@@ -161,3 +163,20 @@ def change_sets(reported: DataFrame, runs: int, compared: Sequence[Column | None
     dims = [c for c in reported.columns if c not in (REPORTED, PART)]
     each = rows.select(PART, *dims, F.explode(F.array_compact(F.array(*changes))).alias("_change"))
     return each.select(PART, *dims, "_change.version.*", f"_change.{DELETED}", "_change.run")
+
+
+def merged_versions(reported: DataFrame) -> DataFrame:
+    """What merging several runs on key and ``hash_diff`` leaves: the rows of the last run that reports a value.
+
+    ``reported`` is as for ``change_sets``; ``first_run`` and ``last_run`` number the runs that report the value.
+    """
+    dims = [c for c in reported.columns if c not in (REPORTED, PART)]
+    versions = reported.select(PART, *dims, F.posexplode(REPORTED).alias("_run", "_version")).where("_version is not null")
+    same_value = Window.partitionBy(PART, *KEY, "hash_diff")
+    runs = {"first_run": F.min("_run").over(same_value), "last_run": F.max("_run").over(same_value)}
+    return versions.select(*dims, PART, "_run", "_version.*").withColumns(runs).where("_run = last_run").drop("_run", PART)
+
+
+def packed(rows: DataFrame) -> DataFrame:
+    """Rows whose ``row_key`` and ``hash_diff`` take half the room on their way through a window; order and equality stay."""
+    return rows.withColumns({c: packed_hash(c) for c in ("row_key", "hash_diff")})

@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.columns import as_date, as_instant, utc_instant
-from ledgerflow.operators.versioning import DELETED, TIME, change_set, change_sets, live_version
+from ledgerflow.operators.versioning import DELETED, TIME, change_set, change_sets, live_version, merged_versions
 from ledgerflow.plans.flows import (
+    LONG_DIMS,
+    LONG_KEY,
     LONG_MEASURES,
     SNAPSHOT_DIMS,
     SNAPSHOT_KEY,
@@ -37,7 +39,7 @@ from ledgerflow.plans.flows import (
     rows_of_runs,
 )
 from ledgerflow.sources import storage
-from ledgerflow.sources.schemas import SNAPSHOT_SIDE
+from ledgerflow.sources.schemas import LONG_SIDE, SNAPSHOT_SIDE
 from ledgerflow.sources.tables import Sources
 
 RUN_DATES = ["2024-05-01", "2024-06-01", "2024-07-01"]
@@ -194,6 +196,16 @@ def start_log(rows: DataFrame, log_path: str, dates: Sequence, last_window: tupl
     _enter(rows.sparkSession, log_path, *((run, i, attempt, None, None) for i, (run, attempt) in enumerate(zip(runs, attempts, strict=True))))
 
 
+def start_merged(rows: DataFrame, path: str, dates: Sequence, keep_first_insert: bool = False) -> DataFrame:
+    """Write the long table that a ``merge_run`` for each date would leave, given the runs' rows as ``rows_of_runs`` has them."""
+    merged = merged_versions(flows_of_runs(rows, len(dates), LONG_SIDE, LONG_DIMS, LONG_KEY))
+    times = F.array(*(utc_instant(run_time_for(d)) for d in dates))
+    stamps = {"_insert_time": F.get(times, F.col("first_run" if keep_first_insert else "last_run")), "_update_time": F.get(times, F.col("last_run"))}
+    stamped = merged.withColumns(stamps).select("row_key", "hash_diff", *LONG_DIMS, *LONG_MEASURES, *stamps)
+    storage.write_snapshot(stamped, path, dealt=True)
+    return storage.read_table(rows.sparkSession, path, stamped.schema)
+
+
 def compact_log(spark: SparkSession, log_path: str) -> None:
     """Rewrite the change log into few files a day, and its live rows into a table of their own.
 
@@ -277,7 +289,12 @@ def build_merged(
     dates: Sequence = RUN_DATES,
     keep_first_insert: bool = False,
 ) -> DataFrame:
-    """Merge the long or wide rollup of each run date into the table at ``path``."""
+    """Merge the long or wide rollup of each run date into the table at ``path``.
+
+    Long runs into an empty table are worked out together, all others one by one.
+    """
+    if generation == "long" and storage.read_table(spark, path) is None:
+        return start_merged(rows_of_runs(Sources(spark, base), dates), path, dates, keep_first_insert)
     build = {"long": daily_flows_long_run, "wide": daily_flows_wide_run}[generation]
     first = FlowInputs(Sources(spark, base), dates[0], latest=max(map(as_date, dates)))
     for as_of in dates:

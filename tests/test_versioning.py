@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.operators.versioning import change_set, change_sets, last_delete_times, live_version
+from ledgerflow.operators.versioning import change_set, change_sets, last_delete_times, live_version, merged_versions
 from ledgerflow.plans import history as hi
 from ledgerflow.plans import marts as mt
 from ledgerflow.plans.flows import SNAPSHOT_DIMS, WIDE_DIMS, WIDE_MEASURES
@@ -275,8 +275,18 @@ def test_runs_worked_out_together_append_what_each_would(spark, windowed):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
 
 
-def test_a_new_log_takes_one_pass(spark, small, tmp_path, monkeypatch):
-    monkeypatch.setattr(hi, "change_log_run", None)
+def test_merging_runs_together_keeps_the_last_row_of_each_value(spark):
+    rows = merged_versions(reported_by_runs(spark)[0]).where("row_key in ('shared', 'reverted', 'unpriced')")
+    got = {(r.row_key, r.dim, r.hash_diff, r.n, r.first_run, r.last_run) for r in rows.collect()}
+    assert got == {
+        ("shared", "a", "h1", 1, 0, 1), ("shared", "a", "h3", 2, 2, 2), ("shared", "b", "h2", 1, 0, 1),
+        ("reverted", "a", "h1", 2, 0, 2), ("reverted", "a", "h2", 1, 1, 1), ("unpriced", "a", None, 1, 0, 1), ("unpriced", "a", "h1", 2, 2, 2),
+    }
+
+
+def test_a_new_log_and_a_new_long_table_take_one_pass(spark, small, tmp_path, monkeypatch):
+    for run in ("change_log_run", "merge_run"):
+        monkeypatch.setattr(hi, run, None)
     log = hi.build_change_log(spark, small, str(tmp_path / "log"))
     assert {r[0] for r in log.select(F.date_format("_insert_time", "yyyy-MM-dd")).distinct().collect()} == set(hi.RUN_DATES)
     monkeypatch.undo()
@@ -285,3 +295,5 @@ def test_a_new_log_takes_one_pass(spark, small, tmp_path, monkeypatch):
     inputs = hi.FlowInputs(hi.Sources(spark, small), hi.RUN_DATES[-1])
     hi.change_log_run(spark, hi.daily_flows_snapshot(inputs), str(tmp_path / "log"), hi.run_time_for(hi.RUN_DATES[-1]))
     assert log_rows(hi.read_log(spark, str(tmp_path / "log"))) == before
+    monkeypatch.setattr(hi, "merge_run", None)
+    assert hi.build_merged(spark, small, str(tmp_path / "long"), "long").count() > 0
