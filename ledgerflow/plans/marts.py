@@ -21,6 +21,7 @@ from ledgerflow.operators.versioning import (
     first_version_since_delete,
     latest_version,
     live_version,
+    packed,
     validity_intervals,
 )
 from ledgerflow.plans.flows import LONG_DIMS, SNAPSHOT_DIMS, WIDE_DIMS, WIDE_MEASURES
@@ -114,22 +115,23 @@ def restatement_report(log: DataFrame) -> DataFrame:
     (null-safe); ``late``: first reported after the log's first run; else ``unchanged``.
     """
     first_run = log.agg(F.unix_micros(F.min(TIME))).first()[0]
-    first = first_version(log).select(
-        "row_key",
+    # Both versions of a key come out of one grouping, by time and hash as ``first_version`` and ``latest_version`` rank.
+    version = F.struct(TIME, "hash_diff", DELETED, *MEASURES)
+    keys = packed(log).groupBy(*KEY).agg(F.min(version).alias("_first"), F.max(version).alias("_newest"))
+    live = F.col(f"_newest.{DELETED}") == 0
+    j = keys.select(
+        unpacked_hash("row_key").alias("row_key"),
         "transaction_date",
-        F.col("transaction_amount").alias("first_amount"),
-        F.col("transaction_count").alias("first_count"),
-        F.col(TIME).alias("first_reported"),
-    )
-    current = live_version(log).select(
-        *KEY,
-        F.col("transaction_amount").alias("current_amount"),
-        F.col("transaction_count").alias("current_count"),
-        F.lit(True).alias("_live"),
+        F.col("_first.transaction_amount").alias("first_amount"),
+        F.col("_first.transaction_count").alias("first_count"),
+        F.col(f"_first.{TIME}").alias("first_reported"),
+        F.when(live, F.col("_newest.transaction_amount")).alias("current_amount"),
+        F.when(live, F.col("_newest.transaction_count")).alias("current_count"),
+        live.alias("_live"),
+        F.timestamp_micros(F.lit(first_run)).alias("_first_run"),
     )
-    j = null_safe_join(first, current, KEY, "left").withColumn("_first_run", F.timestamp_micros(F.lit(first_run)))
     status = (
-        F.when(F.col("_live").isNull(), F.lit("withdrawn"))
+        F.when(~F.col("_live"), F.lit("withdrawn"))
         .when(
             ~F.col("current_amount").eqNullSafe(F.col("first_amount"))
             | ~F.col("current_count").eqNullSafe(F.col("first_count")),
