@@ -44,7 +44,7 @@ def _snapshot_mart(rows: DataFrame) -> DataFrame:
 
 def current_flows(log: DataFrame) -> DataFrame:
     """The live version of every daily flow group."""
-    return _snapshot_mart(live_version(log))
+    return _snapshot_mart(live_version(packed(log)))
 
 
 def initial_flows(log: DataFrame) -> DataFrame:
