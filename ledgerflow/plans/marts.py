@@ -49,7 +49,7 @@ def current_flows(log: DataFrame) -> DataFrame:
 
 def initial_flows(log: DataFrame) -> DataFrame:
     """Each group as first reported; groups ever withdrawn are left out."""
-    return _snapshot_mart(first_live_version(log))
+    return _snapshot_mart(first_live_version(packed(log)))
 
 
 def initial_flows_after_last_delete(log: DataFrame) -> DataFrame:
