@@ -54,7 +54,7 @@ def initial_flows(log: DataFrame) -> DataFrame:
 
 def initial_flows_after_last_delete(log: DataFrame) -> DataFrame:
     """Each group's first value since its last withdrawal."""
-    return _snapshot_mart(first_version_since_delete(log))
+    return _snapshot_mart(first_version_since_delete(packed(log)))
 
 
 HISTORY_TEXT = LONG_TEXT
