@@ -62,12 +62,13 @@ HISTORY_TEXT = LONG_TEXT
 
 def flow_history(log: DataFrame) -> DataFrame:
     """Every version with its validity interval, tombstones included."""
-    return _versions(validity_intervals(log))
+    return _versions(validity_intervals(packed(log)))
 
 
 def _versions(rows: DataFrame) -> DataFrame:
+    """Versions in the history's columns, from rows with packed keys."""
     h = rows.select(
-        F.col("row_key").alias("_id"), "_eff_from", "_eff_to", DELETED, *LONG_DIMS, *MEASURES
+        unpacked_hash("row_key").alias("_id"), "_eff_from", "_eff_to", DELETED, *LONG_DIMS, *MEASURES
     )
     return fill_unknown(h, HISTORY_TEXT)
 
@@ -76,7 +77,7 @@ def flows_known_at(log: DataFrame, known_at="2024-06-15T00:00:00+00:00") -> Data
     """The daily flows as they were reported at ``known_at``, one row per ``_id``."""
     at = utc_instant(known_at)
     valid = (F.col("_eff_from") <= at) & (F.col("_eff_to").isNull() | (at <= F.col("_eff_to")))
-    live = live_version(validity_intervals(log).where(valid))
+    live = live_version(validity_intervals(packed(log)).where(valid))
     return _versions(live).select("_id", *LONG_DIMS, *MEASURES)
 
 
