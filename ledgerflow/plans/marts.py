@@ -87,7 +87,7 @@ def _long_mart(rows: DataFrame) -> DataFrame:
 
 def current_flows_long(table: DataFrame) -> DataFrame:
     """Most recently written second-generation row per key."""
-    return _long_mart(latest_version(table))
+    return _long_mart(latest_version(packed(table)))
 
 
 def initial_flows_long(table: DataFrame) -> DataFrame:
