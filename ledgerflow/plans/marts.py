@@ -92,7 +92,7 @@ def current_flows_long(table: DataFrame) -> DataFrame:
 
 def initial_flows_long(table: DataFrame) -> DataFrame:
     """Earliest-stamped second-generation row per key."""
-    return _long_mart(first_version(table))
+    return _long_mart(first_version(packed(table)))
 
 
 def _wide_mart(rows: DataFrame) -> DataFrame:
