@@ -92,3 +92,12 @@ def test_snapshots_of_several_runs_equal_each_alone(spark, small):
     for i, as_of in enumerate(dates):
         alone = flows.daily_flows_snapshot(flows.FlowInputs(Sources(spark, small), as_of)).collect()
         assert Counter(row[1:] for row in together if row[0] == i) == Counter(map(tuple, alone))
+
+
+def test_marts_move_hashes_in_half_their_room(spark):
+    from ledgerflow.plans import history, marts
+
+    log = spark.createDataFrame([], history.log_schema())
+    for mart in (marts.current_flows, marts.initial_flows, marts.initial_flows_after_last_delete, marts.flow_history, marts.flows_known_at):
+        plan = physical(mart(log))
+        assert "unhex(row_key" in plan and plan.count("Exchange hashpartitioning") == 1
