@@ -210,18 +210,25 @@ def rows_of_runs(src: Sources, dates: Sequence) -> DataFrame:
     return by_flag.withColumns({"all_retail_mfi_flag": F.col("_each.flag"), RUNS: F.col(f"_each.{RUNS}")})
 
 
-def flows_of_runs(rows: DataFrame, runs: int, side_fields: Sequence[str], dims: Sequence[str], key_fields: Sequence) -> DataFrame:
-    """The flows that any run reports, once each, from ``rows_of_runs``.
+def sums_of_runs(src: Sources, dates: Sequence, side_fields: Sequence[str] = SNAPSHOT_SIDE, dims: Sequence[str] = SNAPSHOT_DIMS) -> DataFrame:
+    """Amount and count of each flow and the ``runs`` that have its rows, from ``rows_of_runs``.
+
+    Those of the snapshot's flows also give the long rollup's, which tell less apart.
+    """
+    return _flow_rows(rows_of_runs(src, dates), side_fields, RUNS).groupBy(*dims, RUNS).agg(
+        F.sum("transaction_amount").alias("transaction_amount"), F.count(F.lit(1)).alias("transaction_count")
+    )
+
+
+def flows_of_runs(sums: DataFrame, runs: int, dims: Sequence[str], key_fields: Sequence) -> DataFrame:
+    """The flows that any run reports, once each, from ``sums_of_runs``.
 
     ``reported`` holds what each run says of the flow (``hash_diff``, amount and count), NULL where a run
     doesn't have it. Flows are dealt out by day and ``PART``, a number that equal keys share, before their
     fingerprints are worked out: all that follows by day and key stays where it is, up to the stored files.
     """
-    by_runs = _flow_rows(rows, side_fields, RUNS).groupBy(*dims, RUNS).agg(
-        F.sum("transaction_amount").alias("transaction_amount"), F.count(F.lit(1)).alias("transaction_count")
-    )
     part = F.pmod(F.xxhash64(key_text(key_fields)), F.lit(PARTS_OF_A_DAY)).cast("int")
-    dealt = by_runs.withColumn(PART, part).repartition("transaction_date", PART)
+    dealt = sums.withColumn(PART, part).repartition("transaction_date", PART)
     measures = []
     for i in range(runs):
         known = F.col(RUNS).bitwiseAND(F.lit(2**i)) > 0

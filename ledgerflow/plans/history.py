@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +36,10 @@ from ledgerflow.plans.flows import (
     daily_flows_snapshot,
     daily_flows_wide_run,
     flows_of_runs,
-    rows_of_runs,
+    sums_of_runs,
 )
 from ledgerflow.sources import storage
-from ledgerflow.sources.schemas import LONG_SIDE, SNAPSHOT_SIDE
+from ledgerflow.sources.schemas import LONG_SIDE
 from ledgerflow.sources.tables import Sources
 
 RUN_DATES = ["2024-05-01", "2024-06-01", "2024-07-01"]
@@ -176,13 +176,13 @@ def change_log_run(
     _enter(spark, log_path, (run, len(entered), attempt, entered[-1].log if entered else None, attempt))
 
 
-def start_log(rows: DataFrame, log_path: str, dates: Sequence, last_window: tuple | None = None) -> None:
-    """Fill an empty change log with the runs at ``dates``, given their rows as ``rows_of_runs`` has them.
+def start_log(sums: DataFrame, log_path: str, dates: Sequence, last_window: tuple | None = None) -> None:
+    """Fill an empty change log with the runs at ``dates``, given their flows as ``sums_of_runs`` has them.
 
     The log holds what a ``change_log_run`` for each date would have appended. All runs are entered at
     once, without tables of live rows: the next run finds the live rows in the log, and stores its own.
     """
-    flows = flows_of_runs(rows, len(dates), SNAPSHOT_SIDE, SNAPSHOT_DIMS, SNAPSHOT_KEY)
+    flows = flows_of_runs(sums, len(dates), SNAPSHOT_DIMS, SNAPSHOT_KEY)
     compared = [None] * len(dates)
     if last_window is not None:
         compared[-1] = F.col("transaction_date").between(*(F.lit(as_date(d)) for d in last_window))
@@ -193,17 +193,17 @@ def start_log(rows: DataFrame, log_path: str, dates: Sequence, last_window: tupl
     )
     storage.append_rows(changes.select(*log_schema().fieldNames(), ATTEMPT), log_path, within=[ATTEMPT], dealt=True)
     runs = [run_time_for(d).isoformat() for d in dates]
-    _enter(rows.sparkSession, log_path, *((run, i, attempt, None, None) for i, (run, attempt) in enumerate(zip(runs, attempts, strict=True))))
+    _enter(sums.sparkSession, log_path, *((run, i, attempt, None, None) for i, (run, attempt) in enumerate(zip(runs, attempts, strict=True))))
 
 
-def start_merged(rows: DataFrame, path: str, dates: Sequence, keep_first_insert: bool = False) -> DataFrame:
-    """Write the long table that a ``merge_run`` for each date would leave, given the runs' rows as ``rows_of_runs`` has them."""
-    merged = merged_versions(flows_of_runs(rows, len(dates), LONG_SIDE, LONG_DIMS, LONG_KEY))
+def start_merged(sums: DataFrame, path: str, dates: Sequence, keep_first_insert: bool = False) -> DataFrame:
+    """Write the long table that a ``merge_run`` for each date would leave, given the runs' flows as ``sums_of_runs`` has them."""
+    merged = merged_versions(flows_of_runs(sums, len(dates), LONG_DIMS, LONG_KEY))
     times = F.array(*(utc_instant(run_time_for(d)) for d in dates))
     stamps = {"_insert_time": F.get(times, F.col("first_run" if keep_first_insert else "last_run")), "_update_time": F.get(times, F.col("last_run"))}
     stamped = merged.withColumns(stamps).select("row_key", "hash_diff", *LONG_DIMS, *LONG_MEASURES, *stamps)
     storage.write_snapshot(stamped, path, dealt=True)
-    return storage.read_table(rows.sparkSession, path, stamped.schema)
+    return storage.read_table(sums.sparkSession, path, stamped.schema)
 
 
 def compact_log(spark: SparkSession, log_path: str) -> None:
@@ -264,14 +264,16 @@ def build_change_log(
     log_path: str,
     dates: Sequence = RUN_DATES,
     last_window: tuple | None = None,
+    sums: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Run the change log at each date (run time 06:00 UTC) and return the stored log.
 
     Runs into an empty log are worked out together; a log that has runs is extended one by one.
+    ``sums`` gives the dates' ``sums_of_runs`` if the caller shares them among tables.
     """
     days = [as_date(d) for d in dates]
     if not _entered_runs(spark, log_path) and days == sorted(set(days)):
-        start_log(rows_of_runs(Sources(spark, base), dates), log_path, dates, last_window)
+        start_log(sums_of_runs(Sources(spark, base), dates) if sums is None else sums(), log_path, dates, last_window)
         return read_log(spark, log_path)
     first = FlowInputs(Sources(spark, base), dates[0], latest=max(map(as_date, dates)))
     for i, as_of in enumerate(dates):
@@ -288,13 +290,15 @@ def build_merged(
     generation: str,
     dates: Sequence = RUN_DATES,
     keep_first_insert: bool = False,
+    sums: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Merge the long or wide rollup of each run date into the table at ``path``.
 
-    Long runs into an empty table are worked out together, all others one by one.
+    Long runs into an empty table are worked out together, all others one by one; ``sums`` as in ``build_change_log``.
     """
     if generation == "long" and storage.read_table(spark, path) is None:
-        return start_merged(rows_of_runs(Sources(spark, base), dates), path, dates, keep_first_insert)
+        flows = sums_of_runs(Sources(spark, base), dates, LONG_SIDE, LONG_DIMS) if sums is None else sums()
+        return start_merged(flows, path, dates, keep_first_insert)
     build = {"long": daily_flows_long_run, "wide": daily_flows_wide_run}[generation]
     first = FlowInputs(Sources(spark, base), dates[0], latest=max(map(as_date, dates)))
     for as_of in dates:

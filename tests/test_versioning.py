@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.operators.versioning import change_set, change_sets, last_delete_times, live_version, merged_versions
+from ledgerflow.plans import flows, jobs
 from ledgerflow.plans import history as hi
 from ledgerflow.plans import marts as mt
 from ledgerflow.plans.flows import SNAPSHOT_DIMS, WIDE_DIMS, WIDE_MEASURES
@@ -275,6 +276,16 @@ def test_runs_worked_out_together_append_what_each_would(spark, windowed):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
 
 
+def test_long_table_and_log_share_one_pass_over_the_ledger(spark, small, monkeypatch):
+    passes = []
+    of_runs = flows.rows_of_runs
+    monkeypatch.setattr(flows, "rows_of_runs", lambda *args: passes.append(1) or of_runs(*args))
+    got = log_rows(jobs.long_snapshot_reconciliation(spark, small))
+    assert len(passes) == 1
+    apart = mt.long_snapshot_reconciliation(jobs.current_flows_long(spark, small), jobs.current_flows(spark, small))
+    assert got and got == log_rows(apart)
+
+
 def test_merging_runs_together_keeps_the_last_row_of_each_value(spark):
     rows = merged_versions(reported_by_runs(spark)[0]).where("row_key in ('shared', 'reverted', 'unpriced')")
     got = {(r.row_key, r.dim, r.hash_diff, r.n, r.first_run, r.last_run) for r in rows.collect()}
