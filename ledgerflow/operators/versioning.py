@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import packed_hash
+from ledgerflow.functions.columns import packed_hash, unpacked_hash
 
 KEY = ["transaction_date", "row_key"]
 TIME = "_insert_time"
@@ -22,6 +22,12 @@ DELETED = "_deleted_flg"
 REPORTED = "reported"
 #: By which, beside the day, rows that share a key lie together.
 PART = "part"
+#: Into how many parts the rows of a day are dealt out, so that a large day is no single task's work.
+PARTS_OF_A_DAY = 4
+#: Whether a run appended the row to the log.
+CHANGED = "changed"
+#: Whether the row is its key's live one.
+LIVE = "live"
 
 
 def _window(key: Sequence[str] = KEY) -> Window:
@@ -121,6 +127,41 @@ def change_set(live: DataFrame | None, snapshot: DataFrame, key: Sequence[str] =
     )
 
 
+def run_versions(known: DataFrame | None, snapshot: DataFrame, run_time: Column, compared: Column | None = None) -> DataFrame:
+    """What one run appends to a change log, and what is live after it, in one pass over the keys.
+
+    ``known`` holds versions of earlier runs, all live ones among them. Rows come back with ``CHANGED``, set for
+    those of the ``change_set`` between live rows and snapshot, and ``LIVE``, set for each key's live row after
+    the run; others are left out. ``compared`` may limit the run to some rows, as a window of days does.
+    """
+    limit = F.lit(True) if compared is None else F.coalesce(compared, F.lit(False))
+    new = snapshot.where(limit).withColumns({DELETED: F.lit(0).cast("bigint"), TIME: run_time, "_known": F.lit(False)})
+    rows = packed(new if known is None else new.unionByName(known.select(*new.columns[:-1]).withColumn("_known", F.lit(True))))
+    same_key = _window()
+    newest_first = same_key.orderBy(F.desc("_known"), F.desc(TIME), F.desc_nulls_last("hash_diff"))
+    rows = rows.withColumn("_number", F.row_number().over(newest_first))
+    was_live = F.col("_known") & (F.col("_number") == 1) & (F.col(DELETED) == 0)
+    before = F.max(F.when(was_live, F.struct("hash_diff"))).over(same_key)
+    rows = rows.withColumns({"_was_live": was_live, "_before": before, "_reported": F.max(~F.col("_known")).over(same_key)})
+    appended = ~F.col("_known") & (F.col("_before").isNull() | ~F.col("_before.hash_diff").eqNullSafe(F.col("hash_diff")))
+    withdrawn = F.col("_was_live") & ~F.col("_reported") & limit
+    rows = rows.withColumns({"_appended": appended, "_withdrawn": withdrawn})
+    # Of several rows appended for a key, the one with the greatest hash (NULL lowest) is live.
+    newest = F.max(F.when(F.col("_appended"), F.struct("hash_diff", "_number"))).over(same_key)
+    rows = rows.withColumn("_newest", newest)
+    stays = F.col("_was_live") & ~F.col("_withdrawn")
+    live = F.when(F.col("_newest").isNull(), stays).otherwise(F.col("_appended") & (F.col("_newest._number") == F.col("_number")))
+    out = rows.withColumns({CHANGED: F.col("_appended") | F.col("_withdrawn"), LIVE: live}).where(F.col(CHANGED) | F.col(LIVE))
+    gone = F.col("_withdrawn")
+    return unpacked(out).select(
+        *snapshot.columns,
+        F.when(gone, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias(DELETED),
+        F.when(gone, run_time).otherwise(F.col(TIME)).alias(TIME),
+        CHANGED,
+        LIVE,
+    )
+
+
 def change_sets(reported: DataFrame, runs: int, compared: Sequence[Column | None] = ()) -> DataFrame:
     """The ``change_set`` of each of several runs into an empty log, in one pass; ``run`` is the run's number.
 
@@ -180,3 +221,8 @@ def merged_versions(reported: DataFrame) -> DataFrame:
 def packed(rows: DataFrame) -> DataFrame:
     """Rows whose ``row_key`` and ``hash_diff`` take half the room on their way through a window; order and equality stay."""
     return rows.withColumns({c: packed_hash(c) for c in ("row_key", "hash_diff")})
+
+
+def unpacked(rows: DataFrame) -> DataFrame:
+    """The rows that ``packed`` packed, with their hashes as text again."""
+    return rows.withColumns({c: unpacked_hash(c) for c in ("row_key", "hash_diff")})

@@ -28,7 +28,7 @@ from ledgerflow.operators.lookups import (
 )
 from ledgerflow.operators.pairing import RUNS
 from ledgerflow.operators.rollup import fingerprint, key_text, rollup_long, rollup_wide, side_key_fields, value_text
-from ledgerflow.operators.versioning import PART, REPORTED
+from ledgerflow.operators.versioning import PART, PARTS_OF_A_DAY, REPORTED
 from ledgerflow.plans.ledger import DEFAULT_AS_OF, Lookups, ledger_of_runs, unified_ledger
 from ledgerflow.sources.schemas import LONG_SIDE, SNAPSHOT_SIDE, WIDE_TYPES
 from ledgerflow.sources.storage import stage, write_snapshot
@@ -57,8 +57,6 @@ SNAPSHOT_KEY = side_key_fields(SNAPSHOT_SIDE) + [("all_retail_mfi_flag", False),
 LONG_KEY = side_key_fields(LONG_SIDE) + [("all_retail_mfi_flag", False), ("transaction_type", False)]
 WIDE_KEY = side_key_fields(LONG_SIDE)
 LONG_MEASURES = ["transaction_amount", "transaction_count"]
-#: Into how many parts the flows of a day are dealt out, so that a large day is no single task's work.
-PARTS_OF_A_DAY = 4
 
 
 def wide_buckets() -> list[tuple[str, F.Column]]:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.columns import as_date, as_instant, utc_instant
-from ledgerflow.operators.versioning import DELETED, TIME, change_set, change_sets, live_version, merged_versions
+from ledgerflow.operators.versioning import CHANGED, DELETED, LIVE, TIME, change_sets, live_version, merged_versions, run_versions
 from ledgerflow.plans.flows import (
     LONG_DIMS,
     LONG_KEY,
@@ -110,17 +110,21 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
 
 def read_live(spark: SparkSession, log_path: str) -> DataFrame | None:
     """The live rows as the newest run left them; ``None`` before the first one."""
-    return _live_after(spark, log_path, _entered_runs(spark, log_path))
+    runs = _entered_runs(spark, log_path)
+    known = _known_after(spark, log_path, runs)
+    return live_version(known) if runs and runs[-1].live is None else known
 
 
-def _live_after(spark: SparkSession, log_path: str, runs: Sequence, without: str | None = None) -> DataFrame | None:
-    """The live rows stored by the newest of these runs, but for the run ``without``."""
+def _known_after(spark: SparkSession, log_path: str, runs: Sequence, without: str | None = None) -> DataFrame | None:
+    """The live rows stored by the newest of these runs, but for the run ``without``; the log's rows if it stored none."""
     stored = [r.live for r in runs if r.run != without]
     if not stored:
         return None
     if stored[-1] is None:
-        return live_version(_attempts(spark, log_path, runs, without))
-    return spark.read.schema(log_schema()).parquet(f"{log_path}_live/{stored[-1]}")
+        return _attempts(spark, log_path, runs, without)
+    rows = spark.read.schema(log_schema().add(LIVE, T.BooleanType())).parquet(f"{log_path}_live/{stored[-1]}")
+    # Tables that hold live rows only may lack the mark.
+    return rows.where(F.coalesce(LIVE, F.lit(True))).drop(LIVE)
 
 
 def append_attempt(changes: DataFrame, log_path: str) -> str:
@@ -161,19 +165,13 @@ def change_log_run(
     newest = max((dt.datetime.fromisoformat(r.run) for r in entered if r.run != run), default=None)
     if newest is not None and newest >= when:
         raise RunOrderError(f"run_time {run} does not follow the stored run {newest.isoformat()}")
-    live = compared = _live_after(spark, log_path, entered, without=run)
-    if window is not None:
-        in_window = F.col("transaction_date").between(F.lit(as_date(window[0])), F.lit(as_date(window[1])))
-        snapshot = snapshot.where(in_window)
-        compared = None if live is None else live.where(in_window)
-    changes = change_set(compared, snapshot).withColumn(TIME, utc_instant(run_time))
-    attempt = append_attempt(changes, log_path)
-    folder = _log_folder(log_path, entered)
-    written = storage.read_table(spark, folder, log_schema().add(ATTEMPT, T.StringType()))
-    written = written.where(F.col(ATTEMPT) == attempt).drop(ATTEMPT)
-    # What is live now is decided among the rows live before and those just written.
-    storage.stage(live_version(written if live is None else live.unionByName(written)), f"{log_path}_live/{attempt}")
-    _enter(spark, log_path, (run, len(entered), attempt, entered[-1].log if entered else None, attempt))
+    in_window = None if window is None else F.col("transaction_date").between(*(F.lit(as_date(d)) for d in window))
+    known = _known_after(spark, log_path, entered, without=run)
+    live = _new_attempt()
+    # Stored once, the rows serve as the table of live rows and give those that the log gets.
+    rows = storage.stage(run_versions(known, snapshot, utc_instant(run_time), in_window), f"{log_path}_live/{live}")
+    attempt = append_attempt(rows.where(CHANGED).select(*log_schema().fieldNames()), log_path)
+    _enter(spark, log_path, (run, len(entered), attempt, entered[-1].log if entered else None, live))
 
 
 def start_log(sums: DataFrame, log_path: str, dates: Sequence, last_window: tuple | None = None) -> None:

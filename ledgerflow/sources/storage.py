@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from ledgerflow.functions.columns import packed_hash, unpacked_hash
 from ledgerflow.operators.joins import null_safe_on
 
 DAY = "transaction_date"
@@ -39,9 +40,11 @@ def _clustered(df: DataFrame, partition: str) -> DataFrame:
 
     Adaptive execution then merges small days into shared tasks (few files per day) and
     splits a large day across several tasks, so no day is funnelled through one task,
-    without a sampling pass over the input.
+    without a sampling pass over the input. Hashes are packed on their way there.
     """
-    return df.hint("rebalance", partition)
+    hashes = [c for c in ("row_key", "hash_diff") if c in df.columns]
+    rows = df.withColumns({c: packed_hash(c) for c in hashes}).hint("rebalance", partition)
+    return rows.withColumns({c: unpacked_hash(c) for c in hashes})
 
 
 def exists(spark: SparkSession, path: str) -> bool:

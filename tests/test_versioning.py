@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.operators.versioning import change_set, change_sets, last_delete_times, live_version, merged_versions
+from ledgerflow.operators.versioning import change_set, change_sets, last_delete_times, live_version, merged_versions, run_versions
 from ledgerflow.plans import flows, jobs
 from ledgerflow.plans import history as hi
 from ledgerflow.plans import marts as mt
@@ -276,6 +276,21 @@ def test_runs_worked_out_together_append_what_each_would(spark, windowed):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
 
 
+@pytest.mark.parametrize("windowed", [False, True])
+def test_a_run_finds_its_changes_and_the_live_rows_in_one_pass(spark, windowed):
+    log = None
+    for i, run in enumerate(reported_by_runs(spark)[1]):
+        outside = F.lit(False) if windowed and i == 2 else None
+        rows = run_versions(log, run, F.lit(RUNS[i]), outside)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1 and "unhex(row_key" in plan
+        changes = change_set(None if log is None else live_version(log), run).withColumn("_insert_time", F.lit(RUNS[i]))
+        changes = changes.where(F.lit(outside is None)).localCheckpoint()
+        log = changes if log is None else log.unionByName(changes).localCheckpoint()
+        assert log_rows(rows.where("changed").select(*changes.columns)) == log_rows(changes)
+        assert log_rows(rows.where("live").select(*changes.columns)) == log_rows(live_version(log))
+
+
 def test_long_table_and_log_share_one_pass_over_the_ledger(spark, small, monkeypatch):
     passes = []
     of_runs = flows.rows_of_runs
