@@ -162,6 +162,14 @@ def run_versions(known: DataFrame | None, snapshot: DataFrame, run_time: Column,
     )
 
 
+def with_live(log: DataFrame) -> DataFrame:
+    """The log with ``LIVE`` set for the rows that ``live_version`` keeps; each day's rows lie in few tasks."""
+    dealt = packed(log).withColumn(PART, F.pmod(F.xxhash64("row_key"), F.lit(PARTS_OF_A_DAY))).repartition("transaction_date", PART)
+    newest_first = Window.partitionBy(PART, *KEY).orderBy(F.desc(TIME), F.desc_nulls_last("hash_diff"))
+    ranked = dealt.withColumn(LIVE, (F.row_number().over(newest_first) == 1) & (F.col(DELETED) == 0))
+    return unpacked(ranked).select(*log.columns, LIVE)
+
+
 def change_sets(reported: DataFrame, runs: int, compared: Sequence[Column | None] = ()) -> DataFrame:
     """The ``change_set`` of each of several runs into an empty log, in one pass; ``run`` is the run's number.
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.columns import as_date, as_instant, utc_instant
-from ledgerflow.operators.versioning import CHANGED, DELETED, LIVE, TIME, change_sets, live_version, merged_versions, run_versions
+from ledgerflow.operators.versioning import CHANGED, DELETED, LIVE, TIME, change_sets, live_version, merged_versions, run_versions, with_live
 from ledgerflow.plans.flows import (
     LONG_DIMS,
     LONG_KEY,
@@ -215,8 +215,10 @@ def compact_log(spark: SparkSession, log_path: str) -> None:
     if log is None:
         return
     name = f"compacted-{uuid.uuid4().hex[:12]}"
-    storage.append_rows(log.withColumn(ATTEMPT, F.lit(COMPACTED)), f"{log_path}_{name}", within=[ATTEMPT])
-    storage.stage(live_version(_attempts(spark, log_path, entered)), f"{log_path}_live/{name}")
+    folder = f"{log_path}_{name}"
+    rows = with_live(log).withColumn(ATTEMPT, F.lit(COMPACTED))
+    storage.append_rows(rows, folder, within=[ATTEMPT], dealt=True)
+    storage.stage(spark.read.schema(rows.schema).parquet(folder).where(LIVE).select(*log.columns), f"{log_path}_live/{name}")
     _enter(spark, log_path, (entered[-1].run, len(entered), COMPACTED, name, name))
 
 

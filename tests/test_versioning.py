@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.operators.versioning import change_set, change_sets, last_delete_times, live_version, merged_versions, run_versions
+from ledgerflow.operators.versioning import change_set, change_sets, last_delete_times, live_version, merged_versions, run_versions, with_live
 from ledgerflow.plans import flows, jobs
 from ledgerflow.plans import history as hi
 from ledgerflow.plans import marts as mt
@@ -301,6 +301,11 @@ def test_long_table_and_log_share_one_pass_over_the_ledger(spark, small, monkeyp
     assert got and got == log_rows(apart)
 
 
+def test_compaction_moves_the_log_once(spark, log_path):
+    plan = with_live(hi.read_log(spark, log_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "unhex(row_key" in plan
+
+
 def test_merging_runs_together_keeps_the_last_row_of_each_value(spark):
     rows = merged_versions(reported_by_runs(spark)[0]).where("row_key in ('shared', 'reverted', 'unpriced')")
     got = {(r.row_key, r.dim, r.hash_diff, r.n, r.first_run, r.last_run) for r in rows.collect()}
