@@ -73,15 +73,18 @@ def rollup_wide(
     dims: Sequence[str],
     buckets: Sequence[tuple[str, Column]],
     amount: str = "transaction_amount",
+    count: str | None = None,
 ) -> DataFrame:
     """Conditional aggregation: a total, then a count and an amount per bucket.
 
     Buckets may overlap. A row outside every bucket adds only to the total; a bucket with
-    no rows shows 0. One aggregation pass, no pivot.
+    no rows shows 0. One aggregation pass, no pivot. ``count`` names how many transactions a
+    row stands for, if they have been summed up before.
     """
     a = F.col(amount)
+    n = F.lit(1) if count is None else F.col(count)
     measures = [F.sum(a).alias("total_amount")]
     for name, cond in buckets:
-        measures.append(F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias(f"{name}_transaction_count"))
+        measures.append(F.sum(F.when(cond, n).otherwise(F.lit(0))).cast("bigint").alias(f"{name}_transaction_count"))
         measures.append(F.sum(F.when(cond, a).otherwise(F.lit(0))).alias(f"{name}_transaction_amount"))
     return rows.groupBy(*dims).agg(*measures)

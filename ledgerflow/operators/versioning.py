@@ -220,10 +220,15 @@ def merged_versions(reported: DataFrame) -> DataFrame:
     ``reported`` is as for ``change_sets``; ``first_run`` and ``last_run`` number the runs that report the value.
     """
     dims = [c for c in reported.columns if c not in (REPORTED, PART)]
-    versions = reported.select(PART, *dims, F.posexplode(REPORTED).alias("_run", "_version")).where("_version is not null")
+    versions = reported.select(PART, *dims, F.posexplode(REPORTED).alias("run", "_version")).where("_version is not null")
+    return merged_runs(versions.select(*dims, PART, "run", "_version.*"))
+
+
+def merged_runs(rows: DataFrame) -> DataFrame:
+    """``merged_versions`` of rows that each belong to one ``run``; a day's rows with equal keys share their ``PART``."""
     same_value = Window.partitionBy(PART, *KEY, "hash_diff")
-    runs = {"first_run": F.min("_run").over(same_value), "last_run": F.max("_run").over(same_value)}
-    return versions.select(*dims, PART, "_run", "_version.*").withColumns(runs).where("_run = last_run").drop("_run", PART)
+    runs = {"first_run": F.min("run").over(same_value), "last_run": F.max("run").over(same_value)}
+    return rows.withColumns(runs).where("run = last_run").drop("run", PART)
 
 
 def packed(rows: DataFrame) -> DataFrame:

@@ -57,6 +57,8 @@ SNAPSHOT_KEY = side_key_fields(SNAPSHOT_SIDE) + [("all_retail_mfi_flag", False),
 LONG_KEY = side_key_fields(LONG_SIDE) + [("all_retail_mfi_flag", False), ("transaction_type", False)]
 WIDE_KEY = side_key_fields(LONG_SIDE)
 LONG_MEASURES = ["transaction_amount", "transaction_count"]
+#: Whether the institution directory lists both sides of a row.
+LISTED = "listed"
 
 
 def wide_buckets() -> list[tuple[str, F.Column]]:
@@ -190,13 +192,14 @@ def daily_flows_snapshots(src: Sources, dates: Sequence) -> DataFrame:
     )
 
 
-def rows_of_runs(src: Sources, dates: Sequence) -> DataFrame:
+def rows_of_runs(src: Sources, dates: Sequence, ledger: DataFrame | None = None) -> DataFrame:
     """Ledger rows of several run dates after the lookup joins, once for each owner flag that they have in any run.
 
-    ``runs`` tells the runs in which a row has its flag, as in ``ledger_of_runs``.
+    ``runs`` tells the runs in which a row has its flag, as in ``ledger_of_runs``, which ``ledger`` holds if it is stored.
     """
     account = account_flags_of_runs(src.deposit_accounts, src.account_links, src.customer_monthly, dates)
-    ledger = ledger_of_runs(src, dates, unused=["transaction_id", "transaction_status"])
+    if ledger is None:
+        ledger = ledger_of_runs(src, dates, unused=["transaction_id", "transaction_status"])
     joined = _join_lookups(ledger, account, institution_directory(src.bsb_directory), "left", "flags")
 
     def having(flag: str | None) -> F.Column:
@@ -205,7 +208,8 @@ def rows_of_runs(src: Sources, dates: Sequence) -> DataFrame:
 
     each = F.filter(F.array(having("Y"), having("N"), having(None)), lambda x: x[RUNS] > 0)
     by_flag = joined.withColumn("_each", F.explode(each))
-    return by_flag.withColumns({"all_retail_mfi_flag": F.col("_each.flag"), RUNS: F.col(f"_each.{RUNS}")})
+    listed = F.col("_src_bsb").isNotNull() & F.col("_dst_bsb").isNotNull()
+    return by_flag.withColumns({"all_retail_mfi_flag": F.col("_each.flag"), RUNS: F.col(f"_each.{RUNS}"), LISTED: listed})
 
 
 def sums_of_runs(src: Sources, dates: Sequence, side_fields: Sequence[str] = SNAPSHOT_SIDE, dims: Sequence[str] = SNAPSHOT_DIMS) -> DataFrame:
@@ -218,6 +222,14 @@ def sums_of_runs(src: Sources, dates: Sequence, side_fields: Sequence[str] = SNA
     )
 
 
+def all_sums_of_runs(src: Sources, dates: Sequence, ledger: DataFrame) -> DataFrame:
+    """``sums_of_runs`` for all three rollups, from the stored ``ledger_of_runs``: flows that are ``listed`` are told apart."""
+    rows = _flow_rows(rows_of_runs(src, dates, ledger), SNAPSHOT_SIDE, RUNS, LISTED)
+    return rows.groupBy(*SNAPSHOT_DIMS, RUNS, LISTED).agg(
+        F.sum("transaction_amount").alias("transaction_amount"), F.count(F.lit(1)).alias("transaction_count")
+    )
+
+
 def flows_of_runs(sums: DataFrame, runs: int, dims: Sequence[str], key_fields: Sequence) -> DataFrame:
     """The flows that any run reports, once each, from ``sums_of_runs``.
 
@@ -248,6 +260,27 @@ def flows_of_runs(sums: DataFrame, runs: int, dims: Sequence[str], key_fields: S
     )
 
 
+def snapshot_of_run(sums: DataFrame, run: int) -> DataFrame:
+    """``daily_flows_snapshot`` of the run with this number, from ``sums_of_runs``; each day's rows lie in few tasks."""
+    known = sums.where(F.col(RUNS).bitwiseAND(F.lit(2**run)) > 0)
+    flows = flows_of_runs(known, run + 1, SNAPSHOT_DIMS, SNAPSHOT_KEY).withColumn("_version", F.get(REPORTED, F.lit(run)))
+    return flows.select("row_key", "_version.hash_diff", *SNAPSHOT_DIMS, *(f"_version.{m}" for m in LONG_MEASURES))
+
+
+def wide_flows_of_runs(sums: DataFrame, runs: int) -> DataFrame:
+    """``daily_flows_wide_run`` of several runs, from ``all_sums_of_runs``; ``run`` is the run's number.
+
+    Flows are dealt out by day and ``PART`` as in ``flows_of_runs``.
+    """
+    matched = sums.where(F.col(LISTED) & F.col("all_retail_mfi_flag").isNotNull())
+    part = F.pmod(F.xxhash64(key_text(WIDE_KEY)), F.lit(PARTS_OF_A_DAY)).cast("int")
+    dealt = matched.select(*LONG_DIMS, *LONG_MEASURES, RUNS, part.alias(PART)).repartition("transaction_date", PART)
+    each = F.array_compact(F.array(*(F.when(F.col(RUNS).bitwiseAND(F.lit(2**i)) > 0, F.lit(i)) for i in range(runs))))
+    wide = rollup_wide(dealt.withColumn("run", F.explode(each)), [PART, "run", *WIDE_DIMS], wide_buckets(), count="transaction_count")
+    amounts = {m: F.col(m).cast("decimal(28,2)") for m in WIDE_MEASURES if m.endswith("_amount")}
+    return _wide_fingerprint(wide.withColumns(amounts), PART, "run")
+
+
 def snapshot_changes(inputs: FlowInputs, changes: DataFrame) -> DataFrame:
     """What added (``change`` 1) and retracted (-1) ledger rows add to each flow of the snapshot.
 
@@ -300,12 +333,16 @@ def daily_flows_long_run(inputs: FlowInputs) -> DataFrame:
 def daily_flows_wide_run(inputs: FlowInputs) -> DataFrame:
     """One run's wide rollup: fully matched transactions only, per-type measures."""
     rows = _flow_rows(_join_lookups(inputs.ledger, inputs.flags(), inputs.directory, "inner"), LONG_SIDE)
-    wide = rollup_wide(rows, WIDE_DIMS, wide_buckets())
+    return _wide_fingerprint(rollup_wide(rows, WIDE_DIMS, wide_buckets()))
+
+
+def _wide_fingerprint(wide: DataFrame, *more: str) -> DataFrame:
     return wide.select(
         sha256_hex(key_text(WIDE_KEY)).alias("row_key"),
         sha256_hex(value_text(WIDE_HASHED)).alias("hash_diff"),
         *WIDE_DIMS,
         *WIDE_MEASURES,
+        *more,
     )
 
 

@@ -24,19 +24,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.columns import as_date, as_instant, utc_instant
-from ledgerflow.operators.versioning import CHANGED, DELETED, LIVE, TIME, change_sets, live_version, merged_versions, run_versions, with_live
+from ledgerflow.operators.versioning import CHANGED, DELETED, LIVE, TIME, change_sets, live_version, merged_runs, merged_versions, run_versions, with_live
 from ledgerflow.plans.flows import (
     LONG_DIMS,
     LONG_KEY,
     LONG_MEASURES,
     SNAPSHOT_DIMS,
     SNAPSHOT_KEY,
+    WIDE_DIMS,
+    WIDE_MEASURES,
     FlowInputs,
     daily_flows_long_run,
     daily_flows_snapshot,
     daily_flows_wide_run,
     flows_of_runs,
     sums_of_runs,
+    wide_flows_of_runs,
 )
 from ledgerflow.sources import storage
 from ledgerflow.sources.schemas import LONG_SIDE
@@ -197,11 +200,20 @@ def start_log(sums: DataFrame, log_path: str, dates: Sequence, last_window: tupl
 def start_merged(sums: DataFrame, path: str, dates: Sequence, keep_first_insert: bool = False) -> DataFrame:
     """Write the long table that a ``merge_run`` for each date would leave, given the runs' flows as ``sums_of_runs`` has them."""
     merged = merged_versions(flows_of_runs(sums, len(dates), LONG_DIMS, LONG_KEY))
+    return _write_merged(merged, path, dates, [*LONG_DIMS, *LONG_MEASURES], keep_first_insert)
+
+
+def start_merged_wide(sums: DataFrame, path: str, dates: Sequence) -> DataFrame:
+    """Write the wide table that a ``merge_run`` for each date would leave, given the runs' flows as ``all_sums_of_runs`` has them."""
+    return _write_merged(merged_runs(wide_flows_of_runs(sums, len(dates))), path, dates, [*WIDE_DIMS, *WIDE_MEASURES])
+
+
+def _write_merged(merged: DataFrame, path: str, dates: Sequence, columns: Sequence[str], keep_first_insert: bool = False) -> DataFrame:
     times = F.array(*(utc_instant(run_time_for(d)) for d in dates))
     stamps = {"_insert_time": F.get(times, F.col("first_run" if keep_first_insert else "last_run")), "_update_time": F.get(times, F.col("last_run"))}
-    stamped = merged.withColumns(stamps).select("row_key", "hash_diff", *LONG_DIMS, *LONG_MEASURES, *stamps)
+    stamped = merged.withColumns(stamps).select("row_key", "hash_diff", *columns, *stamps)
     storage.write_snapshot(stamped, path, dealt=True)
-    return storage.read_table(sums.sparkSession, path, stamped.schema)
+    return storage.read_table(merged.sparkSession, path, stamped.schema)
 
 
 def compact_log(spark: SparkSession, log_path: str) -> None:

@@ -74,6 +74,24 @@ def test_nightly_runs_keep_the_tables_of_separate_jobs(spark, base, tmp_path):
     assert rows_of(hi.read_log(spark, f"{store}/flow_change_log"), *log.columns) == rows_of(log, *log.columns)
 
 
+def test_first_nights_read_the_feeds_once_and_leave_what_single_nights_leave(spark, base, tmp_path, monkeypatch):
+    dates = ["2024-05-01", "2024-07-01"]
+    enriched = []
+    enrich = lg.enriched_deposit_legs
+    monkeypatch.setattr(lg, "enriched_deposit_legs", lambda *args: enriched.append(args) or enrich(*args))
+    together, single = str(tmp_path / "together"), str(tmp_path / "single")
+    current = nightly.nightly_refresh(spark, base, together, dates)
+    assert len(enriched) == 1
+    current = rows_of(current, *current.columns)
+    for as_of in dates:
+        expected = nightly.run_nightly(spark, base, single, as_of)
+    assert current == rows_of(expected, *expected.columns)
+    for name in ("unified_ledger", "daily_flows_snapshot", "flows_long", "flows_wide"):
+        got, wanted = (spark.read.parquet(f"{store}/{name}") for store in (together, single))
+        assert dict(got.dtypes) == dict(wanted.dtypes)
+        assert rows_of(got, *wanted.columns) == rows_of(wanted, *wanted.columns), name
+
+
 def test_failing_rows_are_quarantined_and_clean_ones_reach_the_ledger(spark, base, tmp_path):
     store = str(tmp_path)
     failing = reports.feed_validation(spark, base, store=store)
